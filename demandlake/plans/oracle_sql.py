@@ -82,3 +82,365 @@ FROM cls
 
 DEMAND_CLASSES_SQL = _class_sql(["material", "soldto", "plant", "salesorg"],
                                 {"material": MAT, "soldto": CUST})
+
+SOLDTO = _pad("soldto", 10)
+Q_SALES = "coalesce(sls_qt_so, 0) + coalesce(sls_qt_foc, 0)"
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
+
+
+# Snapshot rows of the latest loads joined to the material master.
+ACT_MAT = f"am AS (SELECT a.*, m.prdh1, m.prdh2, m.prdh3, m.prdh4, m.prdh1_tmd, m.bu2_ea, m.base_uom AS m_uom FROM act_rows a JOIN materials m USING (material))"
+
+DEMAND_QUERY_SQL = f"""
+SELECT salesorg, plant, material, calmonth, versmon, ftype, vtype, base_uom, CAST({STEP} AS INTEGER) AS step,
+       sum(demnd_qty) AS q
+FROM demand_snapshots
+WHERE vtype IN ('010', '060') AND ftype IN ('1', '2') AND calmonth BETWEEN '202301' AND '202412'
+  AND material IN (SELECT material FROM materials WHERE prdh1 IN ('B00', 'B01', 'B02'))
+  AND ((vtype = '060' AND {STEP} BETWEEN 1 AND 24) OR (vtype = '010' AND {STEP} BETWEEN -999 AND 999))
+GROUP BY ALL
+"""
+
+SALES_QUERY_SQL = _with(CURRENT_SALES) + f"""
+SELECT {MAT} AS material, {CUST} AS soldto, plant, salesorg, strftime(calday, '%Y%m') AS calmonth,
+       sum({Q_SALES}) AS q, sum(sls_qt_so) AS sls, sum(sls_qt_ret) AS ret, sum(sls_qt_foc) AS foc,
+       sum(sls_qt_dir) AS dir, sum(sls_qt_ic) AS ics, sum(msqtbuo) AS msl
+FROM cur WHERE calday >= DATE '2024-01-01' AND calday < DATE '2025-01-01' GROUP BY ALL
+"""
+
+MASTER_QUERY_SQL = """
+SELECT * FROM material_sales WHERE salesorg IN ('S100', 'S300')
+  AND material IN (SELECT material FROM materials WHERE prdh1 IN ('B00', 'B03'))
+"""
+
+STOCK_QUERY_SQL = """
+SELECT material, plant, calday, end_q, receipt_q, issued_q, unres_q, blocked_q FROM stock_levels
+WHERE material = '000000000005000001' AND plant = 'P110'
+"""
+
+EXCLUSION_FILTER_SQL = """
+SELECT material, salesorg, plant, cust_hie02, calmonth, versmon, vtype, ftype, demnd_qty FROM demand_snapshots
+WHERE (plant IS NULL OR plant NOT IN ('P330')) AND (salesorg IS NULL OR salesorg NOT IN ('S200'))
+  AND cust_hie02 IS NOT NULL AND trim(cust_hie02) <> ''
+"""
+
+ACTIVITY_FILTER_SQL = """
+SELECT material, customer, plant, salesorg, calday, sls_qt_so, sls_qt_foc, src_file FROM daily_sales
+WHERE calday >= DATE '2022-12-01' AND (coalesce(sls_qt_so, 0) <> 0 OR coalesce(sls_qt_ret, 0) <> 0
+  OR coalesce(sls_qt_foc, 0) <> 0 OR coalesce(sls_qt_dir, 0) <> 0 OR coalesce(sls_qt_pro, 0) <> 0
+  OR coalesce(sls_qt_ic, 0) <> 0 OR coalesce(msqtbuo, 0) <> 0)
+"""
+
+HIERARCHY_DIMENSION_SQL = f"""
+SELECT DISTINCT salesorg, {SOLDTO} AS soldto,
+  trim(CASE WHEN strpos(cust_hie01, '_') > 0 THEN substr(cust_hie01, strpos(cust_hie01, '_') + 1) ELSE cust_hie01 END) AS cust1,
+  trim(cust_hie02) AS cust2, trim(cust_hie03) AS cust3
+FROM customer_master WHERE cust_hie03 IS NOT NULL AND trim(cust_hie03) <> ''
+"""
+
+COMPONENT_CHECK_SQL = """
+SELECT material, plant, calmonth, versmon, vtype, ftype, demnd_qty, bseln_qty, promo_qty,
+       round(demnd_qty - bseln_qty - coalesce(promo_qty, 0), 2) AS gap
+FROM demand_snapshots WHERE round(demnd_qty - bseln_qty - coalesce(promo_qty, 0), 2) <> 0
+"""
+
+ORPHAN_ROWS_SQL = f"""
+SELECT d.material, {CUST.replace('customer', 'd.customer')} AS soldto,
+       d.plant, d.salesorg, d.calday, d.sls_qt_so
+FROM daily_sales d
+WHERE NOT EXISTS (SELECT 1 FROM customer_master c
+                  WHERE {SOLDTO.replace('soldto', 'c.soldto')} = {CUST.replace('customer', 'd.customer')}
+                    AND c.salesorg = d.salesorg AND c.cust_hie03 IS NOT NULL AND trim(c.cust_hie03) <> '')
+"""
+
+CUSTOMER_DEMAND_SQL = f"""
+WITH d AS (SELECT {CUST} AS soldto, salesorg, strftime(calday, '%Y%m') AS calmonth, * EXCLUDE (salesorg) FROM daily_sales),
+c AS (SELECT DISTINCT {SOLDTO} AS soldto, salesorg, cust_hie03 FROM customer_master)
+SELECT d.salesorg, c.cust_hie03, d.calmonth,
+  coalesce(sum(sls_qt_so), 0) AS so, coalesce(sum(sls_qt_ret), 0) AS ret, coalesce(sum(sls_qt_foc), 0) AS foc,
+  coalesce(sum(sls_qt_dir), 0) AS dir, coalesce(sum(sls_qt_pro), 0) AS pro, coalesce(sum(sls_qt_ic), 0) AS ic,
+  coalesce(sum(msqtbuo), 0) AS msl,
+  coalesce(sum(sls_qt_so), 0) + coalesce(sum(sls_qt_foc), 0) + coalesce(sum(sls_qt_dir), 0) + coalesce(sum(sls_qt_ic), 0) AS demand
+FROM d LEFT JOIN c ON d.soldto = c.soldto AND d.salesorg = c.salesorg GROUP BY ALL
+"""
+
+ENRICH_HIERARCHY_SQL = f"""
+WITH mo AS (SELECT {MAT} AS material, {CUST} AS soldto, plant, salesorg, strftime(calday, '%Y%m') AS calmonth,
+                   sum({Q_SALES}) AS q FROM daily_sales GROUP BY ALL)
+SELECT mo.*, m.prdh1, m.prdh2, m.prdh3, m.prdh4, c.cust_hie01, c.cust_hie02, c.cust_hie03, s.prat7
+FROM mo LEFT JOIN materials m USING (material)
+LEFT JOIN customer_master c ON c.soldto = mo.soldto AND c.salesorg = mo.salesorg
+LEFT JOIN material_sales s ON s.material = mo.material AND s.salesorg = mo.salesorg
+"""
+
+MATERIAL_VIEW_SQL = """
+SELECT mp.material, p.salesorg, mp.plant, m.base_uom, ms.prat7,
+       mp.material IN (SELECT material FROM bom_links) AS has_bom
+FROM material_plants mp JOIN plants p USING (plant)
+JOIN material_sales ms ON ms.material = mp.material AND ms.salesorg = p.salesorg
+JOIN materials m ON m.material = mp.material
+"""
+
+EXCLUDE_PROMOTIONS_SQL = """
+SELECT material, salesorg, plant, calmonth, versmon, vtype, ftype, demnd_qty FROM demand_snapshots s
+WHERE EXISTS (SELECT 1 FROM material_sales v WHERE v.material = s.material AND v.salesorg = s.salesorg
+              AND v.prat7 IS NOT NULL AND v.prat7 <> '1')
+"""
+
+BOM_SCOPE_SQL = EXCLUDE_PROMOTIONS_SQL + " AND material NOT IN (SELECT material FROM bom_links)"
+
+SOURCE_RECONCILIATION_SQL = _with(CURRENT_SALES) + f"""
+, a AS (SELECT {MAT} AS material, plant, strftime(calday, '%Y%m') AS calmonth, sum({Q_SALES}) AS qa FROM cur GROUP BY ALL),
+p AS (SELECT {MAT} AS material, plant, substr(trim(period), 1, 6) AS calmonth,
+        trim(is_qt_so) AS so, trim(is_qt_foc) AS foc FROM invoice_sales),
+v AS (SELECT material, plant, calmonth,
+        CASE WHEN regexp_full_match(replace(so, '-', ''), '[0-9]+(\\.[0-9]*)?') THEN
+             CAST(replace(so, '-', '') AS DOUBLE) * (CASE WHEN so LIKE '%-' OR so LIKE '-%' THEN -1 ELSE 1 END) END AS so,
+        CASE WHEN regexp_full_match(replace(foc, '-', ''), '[0-9]+(\\.[0-9]*)?') THEN
+             CAST(replace(foc, '-', '') AS DOUBLE) * (CASE WHEN foc LIKE '%-' OR foc LIKE '-%' THEN -1 ELSE 1 END) END AS foc
+      FROM p),
+b AS (SELECT material, plant, calmonth, sum(coalesce(so, 0) + coalesce(foc, 0)) AS qb FROM v GROUP BY ALL),
+j AS (SELECT coalesce(a.material, b.material) AS material, coalesce(a.plant, b.plant) AS plant,
+             coalesce(a.calmonth, b.calmonth) AS calmonth, coalesce(qa, 0) AS qa, coalesce(qb, 0) AS qb
+      FROM a FULL JOIN b ON a.material IS NOT DISTINCT FROM b.material AND a.plant IS NOT DISTINCT FROM b.plant
+                         AND a.calmonth IS NOT DISTINCT FROM b.calmonth)
+SELECT material, plant, calmonth, qa, qb, qa - qb AS diff, (qa = floor(qa) AND qb = floor(qb)) AS whole
+FROM j WHERE round(qa - qb) <> 0
+"""
+
+AGGREGATE_BY_ATTRIBUTE_SQL = _with(LATEST_SNAP, ACTUALS) + """
+SELECT salesorg || '_' || plant || '_' || coalesce(m.prdh2, 'NA') AS dfu, calmonth, sum(demnd_qty) AS q
+FROM act_rows a JOIN materials m USING (material) GROUP BY ALL
+"""
+
+LEVEL_SALES_SQL = _with(LATEST_SNAP, ACTUALS) + """
+SELECT m.prdh1_tmd AS label, a.salesorg, s.prat7, a.calmonth, sum(demnd_qty) / 1000 AS q
+FROM act_rows a JOIN materials m USING (material)
+LEFT JOIN material_sales s ON s.material = a.material AND s.salesorg = a.salesorg GROUP BY ALL
+"""
+
+SERIES_COMPLETENESS_SQL = _with(LATEST_SNAP, ACTUALS) + f"""
+, mo AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS q FROM act_rows GROUP BY ALL)
+SELECT material, plant, salesorg, min(calmonth) AS first_cm, max(calmonth) AS last_cm,
+  CAST({MONTHS_DIFF.format(a='max(calmonth)', b='min(calmonth)')} + 1 AS BIGINT) AS n_months,
+  CAST({MONTHS_DIFF.format(a='max(calmonth)', b='min(calmonth)')} + 1 - count(q) AS BIGINT) AS n_null,
+  count(*) FILTER (WHERE q = 0) AS n_zero
+FROM mo GROUP BY ALL
+"""
+
+UNIT_SUMMARY_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, u AS (SELECT m.base_uom, count(DISTINCT a.material) AS materials, count(*) AS rows, sum(demnd_qty) AS q,
+               avg(m.bu2_ea) AS mean_ea FROM act_rows a JOIN materials m USING (material) GROUP BY ALL)
+SELECT base_uom, materials, rows, q, mean_ea, CASE WHEN mean_ea > 0 THEN q / mean_ea ELSE 0 END AS q_ea,
+       100 * q / nullif(sum(q) OVER (), 0) AS share FROM u
+"""
+
+_LEVEL_BASE = _with(LATEST_SNAP, ACTUALS, ACT_MAT)
+
+LEVEL_AGGREGATES_SQL = _LEVEL_BASE + """
+SELECT 'material' AS level, prdh1, prdh2, prdh3, prdh4, material, calmonth, sum(demnd_qty) AS q FROM am GROUP BY ALL
+UNION ALL SELECT 'prdh4', prdh1, prdh2, prdh3, prdh4, NULL, calmonth, sum(demnd_qty) FROM am GROUP BY ALL
+UNION ALL SELECT 'prdh3', prdh1, prdh2, prdh3, NULL, NULL, calmonth, sum(demnd_qty) FROM am GROUP BY ALL
+UNION ALL SELECT 'prdh2', prdh1, prdh2, NULL, NULL, NULL, calmonth, sum(demnd_qty) FROM am GROUP BY ALL
+UNION ALL SELECT 'prdh1', prdh1, NULL, NULL, NULL, NULL, calmonth, sum(demnd_qty) FROM am GROUP BY ALL
+"""
+
+NESTED_ROLLUP_SQL = _LEVEL_BASE + """
+SELECT CAST(5 - grouping(prdh1) - grouping(prdh2) - grouping(prdh3) - grouping(prdh4) - grouping(material) AS INTEGER) AS depth,
+       prdh1, prdh2, prdh3, prdh4, material, calmonth, sum(demnd_qty) AS q
+FROM am GROUP BY calmonth, ROLLUP (prdh1, prdh2, prdh3, prdh4, material)
+"""
+
+CROSSED_ROLLUP_SQL = _LEVEL_BASE + """
+SELECT CAST(3 - grouping(prdh1) - grouping(prdh2) - grouping(material) AS INTEGER) AS pdepth,
+       CAST(3 - grouping(cust_hie01) - grouping(cust_hie02) - grouping(cust_hie03) AS INTEGER) AS cdepth,
+       prdh1, prdh2, material, cust_hie01, cust_hie02, cust_hie03, calmonth, sum(demnd_qty) AS q
+FROM am GROUP BY calmonth, ROLLUP (prdh1, prdh2, material), ROLLUP (cust_hie01, cust_hie02, cust_hie03)
+"""
+
+LEVEL_PAIR_MATRIX_SQL = _LEVEL_BASE + " " + " UNION ALL ".join(
+    f"SELECT '{m}|{c}' AS combination, '{m}' AS m_column, '{c}' AS c_column, {m} AS m_value, {c} AS c_value, "
+    f"sum(demnd_qty) AS q FROM am GROUP BY {m}, {c}"
+    for m in ["prdh1", "prdh2", "material"] for c in ["cust_hie01", "cust_hie02", "cust_hie03"])
+
+SNAPSHOT_PIVOT_SQL = _with(LATEST_SNAP) + "SELECT versmon, " + ", ".join(
+    f"coalesce(sum(demnd_qty) FILTER (WHERE calmonth = '2024{m:02d}'), 0) AS m{m:02d}" for m in range(1, 13)) + """
+FROM snap WHERE material = '000000000005000001' AND vtype = '060' AND ftype = '1' AND calmonth LIKE '2024%'
+GROUP BY versmon
+"""
+
+SHARE_OF_TOTAL_SQL = _LEVEL_BASE + """
+, pm AS (SELECT material, prdh1, sum(demnd_qty) AS q FROM am GROUP BY ALL)
+SELECT material, prdh1, q, 100 * q / nullif(sum(q) OVER (PARTITION BY prdh1), 0) AS pct_group,
+       100 * q / nullif(sum(q) OVER (), 0) AS pct_total FROM pm
+"""
+
+VOLUME_WEIGHT_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, sq AS (SELECT material, plant, salesorg, sum(demnd_qty) AS sq FROM act_rows GROUP BY ALL),
+w AS (SELECT *, CASE WHEN sq >= 0 AND max(sq) OVER () > 0 THEN round(sqrt(sq / max(sq) OVER ()), 2) END AS weight FROM sq),
+f AS (SELECT material, plant, salesorg, versmon, calmonth, sum(demnd_qty) AS fct FROM snap
+      WHERE vtype = '060' AND ftype = '1' GROUP BY ALL)
+SELECT f.*, w.weight FROM f LEFT JOIN w USING (material, plant, salesorg)
+"""
+
+SEASONAL_PROFILE_SQL = _with(LATEST_SNAP, ACTUALS) + "SELECT material, plant, salesorg, CAST(substr(calmonth, 1, 4) AS INTEGER) AS year, " + ", ".join(
+    f"sum(demnd_qty) FILTER (WHERE substr(calmonth, 5, 2) = '{m:02d}') AS m{m:02d}" for m in range(1, 13)) + """
+FROM act_rows GROUP BY ALL
+"""
+
+HISTORY_FILTER_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS q FROM act_rows GROUP BY ALL)
+SELECT material, plant, salesorg, calmonth, q FROM mo
+WHERE (material, plant, salesorg) IN (SELECT (material, plant, salesorg) FROM mo GROUP BY ALL HAVING count(*) FILTER (WHERE q > 0) >= 36)
+"""
+
+PARETO_TOP_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, t AS (SELECT material, sum(demnd_qty) AS total FROM act_rows GROUP BY ALL),
+r AS (SELECT material, row_number() OVER (ORDER BY total DESC, material) AS rank,
+             sum(total) OVER (ORDER BY total DESC, material ROWS UNBOUNDED PRECEDING) / sum(total) OVER () AS share FROM t),
+k AS (SELECT material, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 20 AND share < 0.5)
+SELECT k.material, k.rank, a.calmonth, sum(demnd_qty) AS q FROM act_rows a JOIN k USING (material) GROUP BY ALL
+"""
+
+DRILL_DOWN_SQL = f"""
+WITH d AS (SELECT {MAT} AS material, {CUST} AS soldto, {Q_SALES} AS value FROM daily_sales WHERE customer IS NOT NULL),
+b AS (SELECT d.* FROM d WHERE material IN (SELECT material FROM materials WHERE prdh1 = 'B00')),
+m AS (SELECT material, sum(value) AS value FROM b GROUP BY ALL ORDER BY value DESC, material LIMIT 3),
+mr AS (SELECT 'material' AS level, CAST(row_number() OVER (ORDER BY value DESC, material) AS INTEGER) AS rank,
+              material, CAST(NULL AS VARCHAR) AS soldto, value FROM m),
+c AS (SELECT material, soldto, sum(value) AS value FROM b WHERE material = (SELECT material FROM mr WHERE rank = 1)
+      GROUP BY ALL ORDER BY value DESC, soldto LIMIT 6)
+SELECT * FROM mr UNION ALL
+SELECT 'customer', CAST(row_number() OVER (ORDER BY value DESC, soldto) AS INTEGER), material, soldto, value FROM c
+"""
+
+ABC_BY_ROW_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, t AS (SELECT material, plant, salesorg, sum(demnd_qty) AS q FROM act_rows WHERE calmonth LIKE '2024%' GROUP BY ALL),
+c AS (SELECT *, sum(q) OVER (ORDER BY q DESC, material, plant, salesorg ROWS UNBOUNDED PRECEDING) AS cumq,
+             sum(q) OVER () AS tot FROM t)
+SELECT material, plant, salesorg, q, cumq, CASE WHEN tot > 0 THEN cumq / tot END AS fracq,
+  CASE WHEN tot <= 0 THEN 'C' WHEN cumq / tot <= 0.8 THEN 'A' WHEN cumq / tot <= 0.95 THEN 'B' ELSE 'C' END AS abc FROM c
+"""
+
+ERRORS = f"""
+act AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+fct AS (SELECT material, plant, salesorg, versmon, calmonth, sum(demnd_qty) AS fct FROM snap
+        WHERE vtype = '060' AND ftype = '1' GROUP BY ALL),
+j AS (SELECT coalesce(a.material, f.material) AS material, coalesce(a.plant, f.plant) AS plant,
+             coalesce(a.salesorg, f.salesorg) AS salesorg, f.versmon, coalesce(a.calmonth, f.calmonth) AS calmonth,
+             coalesce(act, 0) AS act, coalesce(fct, 0) AS fct
+      FROM act a FULL JOIN fct f ON a.material = f.material AND a.plant = f.plant AND a.salesorg = f.salesorg
+                                 AND a.calmonth = f.calmonth),
+e AS (SELECT *, CAST({STEP} AS INTEGER) AS step, act - fct AS e, (act - fct) * (act - fct) AS e2, abs(act - fct) AS ae,
+             100 * abs(act - fct) / nullif(act, 0) AS ape, 100 - 100 * abs(act - fct) / nullif(act, 0) AS apa,
+             100 * abs(act - fct) / nullif(fct, 0) AS epe, 100 - 100 * abs(act - fct) / nullif(fct, 0) AS epa,
+             100 * (act - fct) / nullif(act, 0) AS apb, 100 * (act - fct) / nullif(fct, 0) AS epb FROM j)
+"""
+
+SNAPSHOT_ACCURACY_SQL = _with(LATEST_SNAP, ACTUALS, ERRORS) + "SELECT * FROM e"
+
+ACCURACY_BY_STEP_SQL = _with(LATEST_SNAP, ACTUALS, ERRORS) + """
+SELECT step, avg(epa) AS epa, avg(apa) AS apa, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, count(*) AS n
+FROM e WHERE step BETWEEN 1 AND 12 GROUP BY step
+"""
+
+MODEL_DELTA_SQL = _with(LATEST_SNAP, ACTUALS) + f"""
+, f AS (SELECT material, versmon, calmonth, sum(demnd_qty) FILTER (WHERE ftype = '1') AS f1,
+               sum(demnd_qty) FILTER (WHERE ftype = '2') AS f2 FROM snap
+        WHERE vtype = '060' AND ftype IN ('1', '2') AND {STEP} = 1 GROUP BY ALL),
+a AS (SELECT material, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+r AS (SELECT f.*, coalesce(a.act, 0) AS act FROM f LEFT JOIN a USING (material, calmonth))
+SELECT material, avg(100 - 100 * abs(act - f1) / nullif(f1, 0)) AS epa_1, avg(100 - 100 * abs(act - f2) / nullif(f2, 0)) AS epa_2,
+       avg(100 - 100 * abs(act - f2) / nullif(f2, 0)) - avg(100 - 100 * abs(act - f1) / nullif(f1, 0)) AS delta
+FROM r GROUP BY material
+"""
+
+HOLDOUT_ACCURACY_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, f AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS fct FROM snap
+        WHERE vtype = '060' AND ftype = '1' AND versmon = '202312' GROUP BY ALL),
+a AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+p AS (SELECT act - fct AS e, act FROM f JOIN a USING (material, plant, salesorg, calmonth))
+SELECT sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, avg(100 * abs(e) / nullif(abs(act), 0)) AS mape, count(*) AS n FROM p
+"""
+
+VERSION_DIFF_SQL = _with(LATEST_SNAP) + """
+, s AS (SELECT material, versmon, calmonth, coalesce(sum(demnd_qty) FILTER (WHERE ftype = '1'), 0) AS a,
+               coalesce(sum(demnd_qty) FILTER (WHERE ftype = '2'), 0) AS b
+        FROM snap WHERE vtype = '060' AND ftype IN ('1', '2') GROUP BY ALL)
+SELECT material, versmon, calmonth, a, b, b - a AS diff, abs(b - a) AS abs_diff, 100 * (b - a) / nullif(a, 0) AS pct
+FROM s WHERE NOT (a = 0 AND b = 0)
+"""
+
+SERIES_EXPORT_SQL = _with(LATEST_SNAP, ACTUALS) + """
+SELECT plant || '_' || material AS unique_id, CAST(strptime(calmonth || '01', '%Y%m%d') AS DATE) AS ds, sum(demnd_qty) AS y
+FROM act_rows GROUP BY ALL
+"""
+
+INGEST_SNAPSHOTS_SQL = _with(LATEST_SNAP) + f"""
+SELECT {MAT} AS material, salesorg, plant, cust_hie01, cust_hie02, cust_hie03, calmonth, versmon,
+       CAST({STEP} AS INTEGER) AS step, vtype, ftype, base_uom, upd_date, demnd_qty, bseln_qty, promo_qty
+FROM snap WHERE (recordmode IS NULL OR recordmode <> 'X')
+  AND (NOT (vtype = '010' AND ftype IN ('1', '2')) OR {STEP} = -1)
+"""
+
+INGEST_STOCK_SQL = f"""
+SELECT {MAT} AS material, plant, calday, strftime(calday, '%Y%m') AS calmonth, end_q, consignment_q, receipt_q,
+       issued_q, unres_q, sub_contr_q, qual_insp_q, transit_q, gr_blocked_q, blocked_q FROM stock_levels
+"""
+
+INGEST_DAILY_SALES_SQL = _with(CURRENT_SALES) + f"""
+SELECT {MAT} AS material, {CUST} AS soldto, plant, salesorg, calday, strftime(calday, '%Y%m') AS calmonth,
+       strftime(calday + INTERVAL 1 MONTH, '%Y%m') AS versmon, CAST(-1 AS INTEGER) AS step, '010' AS vtype, '5' AS ftype,
+       sls_qt_so, sls_qt_ret, sls_qt_foc, sls_qt_dir, sls_qt_pro, sls_qt_ic, msqtbuo FROM cur
+"""
+
+FORECAST_EXPORT_SQL = _with(LATEST_SNAP) + """
+SELECT versmon, '210' AS vtype, ftype, CASE WHEN regexp_full_match(material, '0+') THEN '0' ELSE ltrim(material, '0') END AS material,
+  cust_hie03 AS cl3, cust_hie02 AS cl2, cust_hie01 AS cl1, plant, salesorg, calmonth,
+  CAST(greatest(coalesce(demnd_qty, 0), 0) AS DECIMAL(17,3)) AS demnd_qty,
+  CAST(greatest(coalesce(bseln_qty, 0), 0) AS DECIMAL(17,3)) AS bseln_qty,
+  CAST(greatest(coalesce(promo_qty, 0), 0) AS DECIMAL(17,3)) AS promo_qty,
+  CAST(0 AS DECIMAL(17,3)) AS dmdcp_qty, CAST(0 AS DECIMAL(17,3)) AS prmcp_qty, base_uom AS buom
+FROM snap WHERE vtype = '060' AND ftype = '1' AND calmonth BETWEEN '202401' AND '202412'
+"""
+
+CALENDAR_WINDOWS_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS q FROM act_rows GROUP BY ALL),
+o AS (SELECT strftime(DATE '2023-01-01' + INTERVAL (i) MONTH, '%Y%m') AS versmon FROM range(23) t(i))
+SELECT o.versmon, mo.* FROM mo JOIN o ON mo.calmonth <= o.versmon WHERE mo.calmonth >= '202101'
+"""
+
+FILL_GAPS_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS q FROM act_rows GROUP BY ALL),
+sp AS (SELECT material, plant, salesorg, min(strptime(calmonth, '%Y%m')) AS lo, max(strptime(calmonth, '%Y%m')) AS hi FROM mo GROUP BY ALL),
+g AS (SELECT material, plant, salesorg, strftime(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)), '%Y%m') AS calmonth FROM sp)
+SELECT g.*, CASE WHEN mo.calmonth IS NULL THEN 0 ELSE mo.q END AS q FROM g LEFT JOIN mo USING (material, plant, salesorg, calmonth)
+"""
+
+DISTINCT_COUNTS_SQL = f"""
+SELECT CAST(year(calday) AS INTEGER) AS year, count(DISTINCT {MAT}) AS materials, count(DISTINCT {CUST}) AS customers,
+       count(*) AS rows FROM daily_sales GROUP BY ALL
+"""
+
+TO_PANEL_SQL = _with(CURRENT_SALES) + f"""
+SELECT {MAT} AS material, plant, CAST(date_trunc('week', calday) AS DATE) AS period, sum({Q_SALES}) AS q FROM cur GROUP BY ALL
+"""
+
+HOLDOUT_SPLIT_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS q FROM act_rows GROUP BY ALL),
+cut AS (SELECT min(calmonth) AS c FROM (SELECT DISTINCT calmonth FROM mo ORDER BY calmonth DESC LIMIT 6))
+SELECT mo.*, CASE WHEN calmonth >= (SELECT c FROM cut) THEN 'test' ELSE 'train' END AS part FROM mo
+"""
+
+FITTED_RESIDUALS_SQL = FILL_GAPS_SQL.replace("SELECT g.*, CASE WHEN mo.calmonth IS NULL THEN 0 ELSE mo.q END AS q",
+                                             "SELECT g.*, CASE WHEN mo.calmonth IS NULL THEN 0 ELSE mo.q END AS y")
+FITTED_RESIDUALS_SQL = "WITH f AS (" + FITTED_RESIDUALS_SQL.strip() + """)
+SELECT material, plant, salesorg, calmonth, 100 AS model, y, avg(y) OVER (PARTITION BY material, plant, salesorg) AS fitted,
+       y - avg(y) OVER (PARTITION BY material, plant, salesorg) AS resid FROM f
+UNION ALL
+SELECT material, plant, salesorg, calmonth, 110, y, lag(y) OVER w, y - lag(y) OVER w FROM f
+WINDOW w AS (PARTITION BY material, plant, salesorg ORDER BY calmonth)
+"""
