@@ -444,3 +444,202 @@ UNION ALL
 SELECT material, plant, salesorg, calmonth, 110, y, lag(y) OVER w, y - lag(y) OVER w FROM f
 WINDOW w AS (PARTITION BY material, plant, salesorg ORDER BY calmonth)
 """
+
+_MA_KS = list(range(1, 25)) + [48]
+
+BACKTEST_MOVING_AVERAGE_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT salesorg || '_' || plant || '_' || material AS dfu, calmonth, sum(demnd_qty) AS y FROM act_rows GROUP BY ALL),
+sp AS (SELECT dfu, min(strptime(calmonth, '%Y%m')) AS lo, greatest(max(strptime(calmonth, '%Y%m')), TIMESTAMP '2024-11-01') AS hi
+       FROM mo GROUP BY dfu),
+g AS (SELECT dfu, strftime(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)), '%Y%m') AS calmonth FROM sp),
+p AS (SELECT g.dfu, g.calmonth, mo.y FROM g LEFT JOIN mo USING (dfu, calmonth)),
+st AS (SELECT dfu, calmonth AS versmon, avg(y) OVER (PARTITION BY dfu ORDER BY calmonth ROWS UNBOUNDED PRECEDING) AS m100, """ + \
+    ", ".join(f"avg(y) OVER (PARTITION BY dfu ORDER BY calmonth ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW) AS m{200 + k}"
+              for k in _MA_KS) + """ FROM p),
+models AS (SELECT dfu, versmon, unnest([100, """ + ", ".join(str(200 + k) for k in _MA_KS) + """]) AS model,
+                  unnest([m100, """ + ", ".join(f"m{200 + k}" for k in _MA_KS) + """]) AS fct
+           FROM st WHERE versmon BETWEEN '202301' AND '202411'),
+f AS (SELECT dfu, versmon, model, CAST(h AS INTEGER) AS step,
+             strftime(strptime(versmon, '%Y%m') + to_months(CAST(h AS INTEGER)), '%Y%m') AS calmonth, fct
+      FROM models, range(1, 13) t(h) WHERE fct IS NOT NULL),
+f24 AS (SELECT * FROM f WHERE calmonth LIKE '2024%'),
+a24 AS (SELECT * FROM mo WHERE calmonth LIKE '2024%'),
+j AS (SELECT coalesce(f.dfu, a.dfu) AS dfu, f.versmon, coalesce(f.calmonth, a.calmonth) AS calmonth, f.model, f.step,
+             coalesce(a.y, 0) AS act, coalesce(f.fct, 0) AS fct
+      FROM f24 f FULL JOIN a24 a ON f.dfu = a.dfu AND f.calmonth = a.calmonth)
+SELECT dfu, versmon, calmonth, model, step, act, fct, act - fct AS e, (act - fct) * (act - fct) AS e2, abs(act - fct) AS ae,
+       100 * abs(act - fct) / nullif(act, 0) AS ape, 100 - 100 * abs(act - fct) / nullif(act, 0) AS apa,
+       100 * abs(act - fct) / nullif(fct, 0) AS epe, 100 - 100 * abs(act - fct) / nullif(fct, 0) AS epa,
+       100 * (act - fct) / nullif(act, 0) AS apb, 100 * (act - fct) / nullif(fct, 0) AS epb
+FROM j
+"""
+
+FORECAST_SIMPLE_MODELS_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS y FROM act_rows GROUP BY ALL),
+sp AS (SELECT material, plant, salesorg, min(strptime(calmonth, '%Y%m')) AS lo,
+              greatest(max(strptime(calmonth, '%Y%m')), TIMESTAMP '2024-11-01') AS hi FROM mo GROUP BY ALL),
+g AS (SELECT material, plant, salesorg, strftime(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)), '%Y%m') AS calmonth FROM sp),
+p AS (SELECT g.*, coalesce(mo.y, 0) AS y FROM g LEFT JOIN mo USING (material, plant, salesorg, calmonth)),
+w AS (SELECT *, row_number() OVER s AS t FROM p WINDOW s AS (PARTITION BY material, plant, salesorg ORDER BY calmonth)),
+st AS (SELECT material, plant, salesorg, calmonth AS versmon, y AS yn,
+              count(*) OVER u AS n, first_value(y) OVER u AS y1,
+              regr_slope(y, t) OVER u AS slope, regr_intercept(y, t) OVER u AS icpt,
+              list(y) OVER (PARTITION BY material, plant, salesorg ORDER BY calmonth ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS last12
+       FROM w WINDOW u AS (PARTITION BY material, plant, salesorg ORDER BY calmonth ROWS UNBOUNDED PRECEDING)),
+o AS (SELECT *, CAST(h AS INTEGER) AS step FROM st, range(1, 13) r(h) WHERE versmon BETWEEN '202301' AND '202411')
+SELECT material, plant, salesorg, versmon, model, step,
+       strftime(strptime(versmon, '%Y%m') + to_months(step), '%Y%m') AS calmonth, mean FROM (
+  SELECT *, 110 AS model, yn AS mean FROM o
+  UNION ALL SELECT *, 120, CASE WHEN len(last12) - (12 - step) >= 1 THEN last12[len(last12) - (12 - step)] END FROM o
+  UNION ALL SELECT *, 130, CASE WHEN n > 1 THEN yn + step * (yn - y1) / (n - 1) END FROM o
+  UNION ALL SELECT *, 150, CASE WHEN n > 1 THEN icpt + slope * (n + step) END FROM o)
+"""
+
+_STAGE_FLAGS = """
+valid AS (SELECT DISTINCT material, salesorg FROM material_sales WHERE prat7 IS NOT NULL AND prat7 <> '1'),
+boms AS (SELECT DISTINCT material FROM bom_links),
+ea AS (SELECT DISTINCT material FROM materials WHERE base_uom = 'EA')
+"""
+
+
+def _reach(alias: str) -> str:
+    return f"""CASE WHEN NOT ({alias}.calmonth LIKE '2024%') THEN 1
+      WHEN NOT EXISTS (SELECT 1 FROM valid v WHERE v.material = {alias}.material AND v.salesorg = {alias}.salesorg) THEN 2
+      WHEN {alias}.material IN (SELECT material FROM boms) THEN 3
+      WHEN {alias}.material NOT IN (SELECT material FROM ea) THEN 4 ELSE 5 END"""
+
+
+SCOPE_FUNNEL_SQL = _with(LATEST_SNAP, ACTUALS, _STAGE_FLAGS) + f"""
+, r AS (SELECT a.*, {_reach('a')} AS reach FROM act_rows a),
+t5 AS (SELECT material, coalesce(sum(demnd_qty), 0) AS q FROM r WHERE reach >= 5 GROUP BY material),
+c5 AS (SELECT material, sum(q) OVER (ORDER BY q DESC, material ROWS UNBOUNDED PRECEDING) AS cum, sum(q) OVER () AS tot FROM t5),
+am AS (SELECT material FROM c5 WHERE tot > 0 AND cum / tot <= 0.8),
+r6 AS (SELECT r.*, CASE WHEN reach >= 5 AND material IN (SELECT material FROM am) THEN 6 ELSE reach END AS reach6 FROM r),
+v AS (SELECT CAST(s AS INTEGER) AS stage, coalesce(sum(demnd_qty) FILTER (WHERE reach6 >= s), 0) AS volume
+      FROM r6, range(1, 7) x(s) GROUP BY s)
+SELECT stage, ['all', 'year', 'promotion', 'bom', 'unit', 'a_class'][stage] AS name, volume,
+       100 * volume / nullif(first_value(volume) OVER (ORDER BY stage), 0) AS pct_first,
+       100 * volume / nullif(lag(volume) OVER (ORDER BY stage), 0) AS pct_prev
+FROM v
+"""
+
+ACCURACY_FUNNEL_SQL = _with(LATEST_SNAP, ACTUALS, ERRORS, _STAGE_FLAGS) + f"""
+, r AS (SELECT e.*, {_reach('e')} AS reach FROM e WHERE step BETWEEN 1 AND 12),
+x AS (SELECT r.*, CAST(s AS INTEGER) AS stage FROM r, range(1, 6) y(s) WHERE s <= reach),
+st AS (SELECT stage, step, avg(epa) AS epa, avg(apa) AS apa, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse FROM x GROUP BY ALL),
+vol AS (SELECT stage, coalesce(sum(act) FILTER (WHERE step = 1), 0) AS volume FROM x GROUP BY stage)
+SELECT st.*, vol.volume FROM st JOIN vol USING (stage)
+"""
+
+
+def _abc_level(keys: list[str], name: str) -> str:
+    k = ", ".join(keys)
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in keys)
+    return f"""{name} AS (SELECT {k}, CASE WHEN sum(v) OVER () <= 0 THEN 'C'
+        WHEN sum(v) OVER (ORDER BY v DESC, {order} ROWS UNBOUNDED PRECEDING) / sum(v) OVER () <= 0.8 THEN 'A'
+        WHEN sum(v) OVER (ORDER BY v DESC, {order} ROWS UNBOUNDED PRECEDING) / sum(v) OVER () <= 0.95 THEN 'B' ELSE 'C' END AS {name}
+      FROM (SELECT {k}, sum(v) AS v FROM base GROUP BY ALL))"""
+
+
+ABC_MULTI_LEVEL_SQL = f"""
+WITH base AS (SELECT {MAT} AS material, {CUST} AS soldto, plant, salesorg, sum({Q_SALES}) AS v
+              FROM daily_sales WHERE year(calday) = 2024 GROUP BY ALL),
+{_abc_level(['salesorg'], 'abc_salesorg')},
+{_abc_level(['plant'], 'abc_plant')},
+{_abc_level(['material'], 'abc_material')},
+{_abc_level(['material', 'soldto'], 'abc_matcust')}
+SELECT b.material, b.soldto, b.plant, b.salesorg, s.abc_salesorg, p.abc_plant, m.abc_material, mc.abc_matcust
+FROM base b JOIN abc_salesorg s ON b.salesorg IS NOT DISTINCT FROM s.salesorg
+JOIN abc_plant p ON b.plant IS NOT DISTINCT FROM p.plant
+JOIN abc_material m ON b.material IS NOT DISTINCT FROM m.material
+JOIN abc_matcust mc ON b.material IS NOT DISTINCT FROM mc.material AND b.soldto IS NOT DISTINCT FROM mc.soldto
+"""
+
+POINT_ACCURACY_SQL = _with(LATEST_SNAP, ACTUALS) + f"""
+, a AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+f AS (SELECT material, plant, salesorg, versmon, calmonth, sum(demnd_qty) AS fct FROM snap
+      WHERE vtype = '060' AND ftype = '1' AND {STEP} = 1 GROUP BY ALL),
+p AS (SELECT a.*, f.fct, act - fct AS e FROM a JOIN f USING (material, plant, salesorg, calmonth)),
+stats AS (SELECT material, plant, salesorg, avg(e) AS me, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+                 avg(100 * e / nullif(act, 0)) AS mpe, avg(100 * abs(e) / nullif(act, 0)) AS mape FROM p GROUP BY ALL),
+sp AS (SELECT material, plant, salesorg, min(strptime(calmonth, '%Y%m')) AS lo, max(strptime(calmonth, '%Y%m')) AS hi FROM a GROUP BY ALL),
+g AS (SELECT material, plant, salesorg, strftime(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)), '%Y%m') AS calmonth FROM sp),
+z AS (SELECT g.*, coalesce(a.act, 0) AS y FROM g LEFT JOIN a USING (material, plant, salesorg, calmonth)),
+sc AS (SELECT material, plant, salesorg, avg(d) AS scale FROM (
+         SELECT *, abs(y - lag(y, 12) OVER (PARTITION BY material, plant, salesorg ORDER BY calmonth)) AS d FROM z) GROUP BY ALL)
+SELECT stats.*, CASE WHEN scale > 0 THEN mae / scale END AS mase FROM stats LEFT JOIN sc USING (material, plant, salesorg)
+"""
+
+ERROR_DISTRIBUTION_SQL = _with(LATEST_SNAP, ACTUALS) + f"""
+, a AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+f AS (SELECT material, plant, salesorg, versmon, calmonth, sum(demnd_qty) AS fct FROM snap
+      WHERE vtype = '060' AND ftype = '1' GROUP BY ALL),
+p AS (SELECT CAST({STEP} AS INTEGER) AS step, abs(act - fct) AS ae FROM a JOIN f USING (material, plant, salesorg, calmonth)
+      WHERE {STEP} BETWEEN 1 AND 12),
+r AS (SELECT step, ae, row_number() OVER (PARTITION BY step ORDER BY ae) AS k, count(*) OVER (PARTITION BY step) AS n FROM p),
+h AS (SELECT *, CAST(ceil(n / 2) AS BIGINT) AS hh FROM r)
+SELECT step, n, min(ae) AS min,
+  avg(ae) FILTER (WHERE k IN (floor((1 + hh) / 2), ceil((1 + hh) / 2))) AS lower_hinge,
+  avg(ae) FILTER (WHERE k IN (floor((1 + n) / 2), ceil((1 + n) / 2))) AS median,
+  avg(ae) FILTER (WHERE k IN (floor((n - hh + 1 + n) / 2), ceil((n - hh + 1 + n) / 2))) AS upper_hinge,
+  max(ae) AS max
+FROM h GROUP BY step, n
+"""
+
+_STORED_LEAVES = _with(LATEST_SNAP) + """
+, lf AS (SELECT material, versmon, calmonth, sum(demnd_qty) FILTER (WHERE ftype = '1') AS f1,
+                coalesce(sum(demnd_qty) FILTER (WHERE ftype = '2'), 0) AS f2
+         FROM snap WHERE vtype = '060' AND ftype IN ('1', '2') GROUP BY ALL HAVING count(*) FILTER (WHERE ftype = '1') > 0),
+lv AS (SELECT lf.*, m.prdh1, m.prdh2 FROM lf JOIN materials m USING (material))
+"""
+
+RECONCILE_BOTTOM_UP_SQL = _STORED_LEAVES + """
+SELECT CAST(3 - grouping(prdh1) - grouping(prdh2) - grouping(material) AS INTEGER) AS depth, prdh1, prdh2, material,
+       versmon, calmonth, sum(f1) AS q
+FROM lv GROUP BY versmon, calmonth, ROLLUP (prdh1, prdh2, material)
+"""
+
+RECONCILE_TOP_DOWN_SQL = _STORED_LEAVES + """
+, t0 AS (SELECT versmon, calmonth, sum(f2) AS r FROM lv GROUP BY ALL),
+b1 AS (SELECT versmon, calmonth, prdh1, sum(f2) AS b FROM lv GROUP BY ALL),
+t1 AS (SELECT b1.versmon, b1.calmonth, b1.prdh1,
+              t0.r * CASE WHEN sum(b) OVER s <> 0 THEN b / sum(b) OVER s ELSE 1.0 / count(*) OVER s END AS r
+       FROM b1 JOIN t0 USING (versmon, calmonth) WINDOW s AS (PARTITION BY b1.versmon, b1.calmonth)),
+b2 AS (SELECT versmon, calmonth, prdh1, prdh2, sum(f2) AS b FROM lv GROUP BY ALL),
+t2 AS (SELECT b2.versmon, b2.calmonth, b2.prdh1, b2.prdh2,
+              t1.r * CASE WHEN sum(b) OVER s <> 0 THEN b / sum(b) OVER s ELSE 1.0 / count(*) OVER s END AS r
+       FROM b2 JOIN t1 ON b2.versmon = t1.versmon AND b2.calmonth = t1.calmonth AND b2.prdh1 IS NOT DISTINCT FROM t1.prdh1
+       WINDOW s AS (PARTITION BY b2.versmon, b2.calmonth, b2.prdh1)),
+t3 AS (SELECT lv.versmon, lv.calmonth, lv.prdh1, lv.prdh2, lv.material,
+              t2.r * CASE WHEN sum(f1) OVER s <> 0 THEN f1 / sum(f1) OVER s ELSE 1.0 / count(*) OVER s END AS r
+       FROM lv JOIN t2 ON lv.versmon = t2.versmon AND lv.calmonth = t2.calmonth AND lv.prdh1 IS NOT DISTINCT FROM t2.prdh1
+                       AND lv.prdh2 IS NOT DISTINCT FROM t2.prdh2
+       WINDOW s AS (PARTITION BY lv.versmon, lv.calmonth, lv.prdh1, lv.prdh2))
+SELECT 0 AS depth, NULL AS prdh1, NULL AS prdh2, NULL AS material, versmon, calmonth, r AS q FROM t0
+UNION ALL SELECT 1, prdh1, NULL, NULL, versmon, calmonth, r FROM t1
+UNION ALL SELECT 2, prdh1, prdh2, NULL, versmon, calmonth, r FROM t2
+UNION ALL SELECT 3, prdh1, prdh2, material, versmon, calmonth, r FROM t3
+"""
+
+LEAF_FORECASTS_SQL = _STORED_LEAVES + f"""
+SELECT 'bottom_up' AS method, prdh1, prdh2, material, versmon, CAST({STEP} AS INTEGER) AS step, calmonth, f1 AS q FROM lv
+"""
+
+
+def _num(col: str) -> str:
+    t = f"trim({col})"
+    body = f"regexp_replace(regexp_replace({t}, '-$', ''), '^-', '')"
+    return (f"CASE WHEN regexp_full_match({body}, '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN "
+            f"CAST({body} AS DOUBLE) * (CASE WHEN {t} LIKE '%-' OR {t} LIKE '-%' THEN -1 ELSE 1 END) END")
+
+
+INGEST_INVOICE_SALES_SQL = f"""
+SELECT {MAT} AS material, {CUST} AS soldto, plant, salesorg, CAST(strptime(trim(period), '%Y%m%d') AS DATE) AS calday,
+       strftime(strptime(trim(period), '%Y%m%d'), '%Y%m') AS calmonth,
+       strftime(strptime(trim(period), '%Y%m%d') + INTERVAL 1 MONTH, '%Y%m') AS versmon,
+       CAST(-1 AS INTEGER) AS step, '010' AS vtype, '6' AS ftype,
+       {_num('is_qt_so')} AS sls_qt_so, {_num('is_qt_ret')} AS sls_qt_ret, {_num('is_qt_foc')} AS sls_qt_foc,
+       {_num('is_qt_dir')} AS sls_qt_dir, {_num('is_qt_pro')} AS sls_qt_pro, {_num('is_qt_ic')} AS sls_qt_ic,
+       {_num('msqtbuo')} AS msqtbuo
+FROM invoice_sales
+"""
