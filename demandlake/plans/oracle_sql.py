@@ -643,3 +643,121 @@ SELECT {MAT} AS material, {CUST} AS soldto, plant, salesorg, CAST(strptime(trim(
        {_num('msqtbuo')} AS msqtbuo
 FROM invoice_sales
 """
+
+ONE_HOT_SQL = """
+WITH lv AS (SELECT DISTINCT 'base_uom' AS column_name, base_uom AS level FROM materials WHERE base_uom IS NOT NULL
+            UNION SELECT DISTINCT 'matl_type', matl_type FROM materials WHERE matl_type IS NOT NULL)
+SELECT m.material, lv.column_name, lv.level,
+       CAST(CASE WHEN (lv.column_name = 'base_uom' AND m.base_uom = lv.level)
+                   OR (lv.column_name = 'matl_type' AND m.matl_type = lv.level) THEN 1 ELSE 0 END AS INTEGER) AS value
+FROM materials m CROSS JOIN lv
+"""
+
+
+def _constant_columns_sql(columns: list[str]) -> str:
+    parts = [f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+             f"count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END AS nd FROM materials"
+             for i, c in enumerate(columns)]
+    return "SELECT column_name, position FROM (" + " UNION ALL ".join(parts) + ") WHERE nd <> 1"
+
+
+_MATERIAL_COLUMNS = ["material", "prdh1", "prdh2", "prdh3", "prdh4", "prdh1_tmd", "prdh2_tmd", "prdh3_tmd",
+                     "prdh4_tmd", "txtmd", "base_uom", "matl_type", "matl_group", "lvorm", "bu2_pal", "bu2_ccg",
+                     "bu2_lay", "bu2_cs", "bu2_pac", "bu2_l", "bu2_kg", "bu2_ds", "bu2_cnt", "bu2_ea"]
+DROP_CONSTANT_COLUMNS_SQL = _constant_columns_sql(_MATERIAL_COLUMNS)
+
+INGEST_MASTER_DATA_SQL = f"""
+SELECT {MAT} AS material, prdh1, prdh2, prdh3, prdh4, prdh1_tmd, prdh2_tmd, prdh3_tmd, prdh4_tmd, base_uom,
+       matl_type, matl_group, coalesce(lvorm = 'X', false) AS deleted, bu2_pal, bu2_cs, bu2_ea FROM materials
+"""
+
+RULE_TRANSFORM_SQL = """
+SELECT lpad(trim(material), 18, '0') AS material, lpad(trim(customer), 10, '0') AS soldto, plant, salesorg, calday,
+       strftime(calday, '%Y%m') AS calmonth, '010' AS vtype, '5' AS ftype, CAST(-1 AS INTEGER) AS step,
+       strftime(calday + INTERVAL 1 MONTH, '%Y%m') AS versmon, sls_qt_so, sls_qt_ret, sls_qt_foc, sls_qt_dir,
+       sls_qt_pro, sls_qt_ic, msqtbuo
+FROM daily_sales
+"""
+
+RULES_OVERLAY_SQL = """
+WITH gen AS (
+  SELECT table_name AS ohdest, CAST(100 * ordinal_position AS INTEGER) AS posit, 'CHAR' AS datatype,
+         upper(column_name) AS fldnm_in, 'VARCHAR' AS fieldtp, upper(column_name) AS trnsfrm,
+         upper(column_name) AS fldnm_out, CAST(NULL AS VARCHAR) AS where_clause
+  FROM information_schema.columns
+  WHERE table_name IN ('daily_sales', 'invoice_sales', 'demand_snapshots', 'stock_levels')),
+hand AS (SELECT ohdest, posit, datatype, fldnm_in, fieldtp, trnsfrm, fldnm_out, where_clause FROM transform_rules
+         WHERE ohdest IN ('daily_sales', 'invoice_sales', 'demand_snapshots', 'stock_levels'))
+SELECT * FROM gen WHERE NOT EXISTS (SELECT 1 FROM hand h WHERE h.ohdest = gen.ohdest AND h.posit = gen.posit)
+UNION ALL SELECT * FROM hand
+"""
+
+FORECAST_IMPORT_SQL = "WITH ex AS (" + FORECAST_EXPORT_SQL.strip() + f""")
+SELECT {_pad('material', 18)} AS material, salesorg, plant, cl1 AS cust_hie01, cl2 AS cust_hie02, cl3 AS cust_hie03,
+       calmonth, versmon, CAST({STEP} AS INTEGER) AS step, '060' AS vtype, ftype, vtype AS model,
+       CAST(demnd_qty AS DOUBLE) AS demnd_qty, CAST(bseln_qty AS DOUBLE) AS bseln_qty, CAST(promo_qty AS DOUBLE) AS promo_qty
+FROM ex
+"""
+
+PREDICTION_INTERVALS_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS y FROM act_rows GROUP BY ALL),
+sp AS (SELECT material, plant, salesorg, min(strptime(calmonth, '%Y%m')) AS lo FROM mo GROUP BY ALL),
+g AS (SELECT material, plant, salesorg, strftime(unnest(generate_series(lo, TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)), '%Y%m') AS calmonth
+      FROM sp WHERE lo <= TIMESTAMP '2024-12-01'),
+p AS (SELECT g.*, coalesce(mo.y, 0) AS y FROM g LEFT JOIN mo USING (material, plant, salesorg, calmonth)),
+r AS (SELECT *, y - lag(y) OVER (PARTITION BY material, plant, salesorg ORDER BY calmonth) AS res FROM p),
+s AS (SELECT material, plant, salesorg, arg_max(y, calmonth) AS mean, sqrt(avg(res * res)) AS sigma, count(*) AS n
+      FROM r GROUP BY ALL)
+SELECT material, plant, salesorg, CAST(h AS INTEGER) AS step, mean,
+       CASE WHEN n >= 2 THEN sigma * sqrt(h) END AS sd,
+       mean - 1.2815515655446004 * CASE WHEN n >= 2 THEN sigma * sqrt(h) END AS lower_bound,
+       mean + 1.2815515655446004 * CASE WHEN n >= 2 THEN sigma * sqrt(h) END AS upper_bound
+FROM s, range(1, 13) t(h)
+"""
+
+_MPS_CLASSES = _class_sql(["material", "plant", "salesorg"], {"material": MAT})
+
+PATTERN_BY_LENGTH_SQL = "WITH c AS (" + _MPS_CLASSES.strip() + """),
+g AS (SELECT slen, sbc, count(*) AS series, CAST(sum(n) AS BIGINT) AS months FROM c GROUP BY ALL),
+h AS (SELECT *, 100 * series / sum(series) OVER () AS pct_all, 100 * months / sum(months) OVER (PARTITION BY slen) AS pct_len FROM g)
+SELECT slen, sbc, series, months, pct_len, pct_all, sum(pct_all) OVER (ORDER BY slen, sbc ROWS UNBOUNDED PRECEDING) AS cum_pct FROM h
+"""
+
+PATTERN_SUMMARY_SQL = "WITH c AS (" + DEMAND_CLASSES_SQL.strip() + """)
+SELECT 'MATERIAL' AS math, 'SOLDTO' AS cush,
+  printf('%.1f', round(100.0 * count(*) FILTER (WHERE sbc = 'Smooth') / count(*), 1)) || ' / ' ||
+  printf('%.1f', round(100.0 * count(*) FILTER (WHERE sbc = 'Erratic') / count(*), 1)) || ' / ' ||
+  printf('%.1f', round(100.0 * count(*) FILTER (WHERE sbc = 'Intermittent') / count(*), 1)) || ' / ' ||
+  printf('%.1f', round(100.0 * count(*) FILTER (WHERE sbc = 'Lumpy') / count(*), 1)) AS siel
+FROM c
+"""
+
+
+def _cell(where: str) -> str:
+    def pct(x):
+        return (f"CASE WHEN count(*) FILTER (WHERE {where}) > 0 THEN regexp_replace(printf('%.1f', round(100.0 * "
+                f"count(*) FILTER (WHERE {where} AND xyz = '{x}') / count(*) FILTER (WHERE {where}), 1)), '\\.0$', '') "
+                f"ELSE '0' END || '%'")
+    return "'(' || " + " || ', ' || ".join(pct(x) for x in "XYZ") + " || ')'"
+
+
+CLASS_CROSSTAB_SQL = "WITH c AS (" + _MPS_CLASSES.strip() + """)
+SELECT abc, """ + ", ".join(f"{_cell(f'sbc = {chr(39)}{p}{chr(39)}')} AS {p.lower()}"
+                            for p in ["Smooth", "Erratic", "Intermittent", "Lumpy"]) + f""", {_cell('true')} AS total
+FROM c GROUP BY abc
+"""
+
+RECONCILE_MIDDLE_OUT_SQL = _STORED_LEAVES + """
+, t2 AS (SELECT versmon, calmonth, prdh1, prdh2, sum(f2) AS r FROM lv GROUP BY ALL),
+t1 AS (SELECT versmon, calmonth, prdh1, sum(r) AS r FROM t2 GROUP BY ALL),
+t0 AS (SELECT versmon, calmonth, sum(r) AS r FROM t2 GROUP BY ALL),
+t3 AS (SELECT lv.versmon, lv.calmonth, lv.prdh1, lv.prdh2, lv.material,
+              t2.r * CASE WHEN sum(f1) OVER s <> 0 THEN f1 / sum(f1) OVER s ELSE 1.0 / count(*) OVER s END AS r
+       FROM lv JOIN t2 ON lv.versmon = t2.versmon AND lv.calmonth = t2.calmonth AND lv.prdh1 IS NOT DISTINCT FROM t2.prdh1
+                       AND lv.prdh2 IS NOT DISTINCT FROM t2.prdh2
+       WINDOW s AS (PARTITION BY lv.versmon, lv.calmonth, lv.prdh1, lv.prdh2))
+SELECT 0 AS depth, NULL AS prdh1, NULL AS prdh2, NULL AS material, versmon, calmonth, r AS q FROM t0
+UNION ALL SELECT 1, prdh1, NULL, NULL, versmon, calmonth, r FROM t1
+UNION ALL SELECT 2, prdh1, prdh2, NULL, versmon, calmonth, r FROM t2
+UNION ALL SELECT 3, prdh1, prdh2, material, versmon, calmonth, r FROM t3
+"""
