@@ -128,10 +128,10 @@ def _difference(y: np.ndarray, d: int, seasonal: int) -> np.ndarray:
     return z
 
 
-def _css_arma(z: np.ndarray, p: int, q: int) -> tuple[float, np.ndarray, float, float]:
+def _css_arma(z: np.ndarray, p: int, q: int, with_mean: bool = True) -> tuple[float, np.ndarray, float, float]:
     """AR coefficients by least squares, MA(1) by a grid on the conditional sum of squares."""
     n = len(z)
-    mu = z.mean()
+    mu = z.mean() if with_mean else 0.0
     w = z - mu
     best = (np.inf, np.zeros(p), 0.0, mu)
     thetas = np.linspace(-0.9, 0.9, 19) if q else np.array([0.0])
@@ -167,15 +167,18 @@ def arima(y: np.ndarray, h: int) -> Fit | None:
                 continue
             for p in (0, 1, 2):
                 for q in (0, 1):
-                    sse, phi, th, mu = _css_arma(z, p, q)
+                    # A constant in the differenced series is a level (no difference) or a drift
+                    # (one difference); with two differences it is left out.
+                    with_mean = d + D <= 1
+                    sse, phi, th, mu = _css_arma(z, p, q, with_mean)
                     if not np.isfinite(sse):
                         continue
                     m = len(z) - p
-                    k = p + q + (1 if d + D == 0 else 0)
+                    k = p + q + (1 if with_mean else 0)
                     score = float(_aicc(np.array([sse]), m, k)[0])
                     if best is not None and score >= best.aicc:
                         continue
-                    mean, sd = _arima_forecast(y, z, d, D, phi, th, mu if d + D == 0 else 0.0, sse / max(m - k, 1), h)
+                    mean, sd = _arima_forecast(y, z, d, D, phi, th, mu, sse / max(m - k, 1), h)
                     best = Fit(f"ARIMA({p},{d},{q})({0},{D},{0})[12]", mean, sd, score)
     return best
 
