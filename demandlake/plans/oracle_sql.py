@@ -54,11 +54,12 @@ WITH {CURRENT_SALES},
 keyed AS (SELECT {sel}, CAST(date_trunc('month', calday) AS DATE) AS month,
                  coalesce(sls_qt_so, 0) + coalesce(sls_qt_foc, 0) AS q FROM cur),
 monthly AS (SELECT {k}, month, sum(q) AS q FROM keyed GROUP BY ALL),
-nz AS (SELECT * FROM monthly WHERE q <> 0),
+nz AS (SELECT *, avg(q) OVER (PARTITION BY {k}) AS _m FROM monthly WHERE q <> 0),
 prof AS (
   SELECT {k}, min(month) AS mincm, max(month) AS maxcm,
          CAST(datediff('month', min(month), max(month)) AS BIGINT) AS slen,
-         count(*) AS n, sum(q) AS q, avg(q) AS mu, stddev_samp(q) AS sigma, min(q) AS min,
+         count(*) AS n, sum(q) AS q, avg(q) AS mu,
+         CASE WHEN count(*) > 1 THEN sqrt(sum((q - _m) * (q - _m)) / (count(*) - 1)) END AS sigma, min(q) AS min,
          quantile_cont(q, 0.05) AS q05, quantile_cont(q, 0.25) AS q25, quantile_cont(q, 0.5) AS q50,
          quantile_cont(q, 0.75) AS q75, quantile_cont(q, 0.95) AS q95, max(q) AS max
   FROM nz GROUP BY ALL),
