@@ -7,7 +7,7 @@ time instead of producing NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 S, D, F, I, L, T = StringType(), DateType(), DoubleType(), IntegerType(), LongType(), TimestampType()
@@ -64,4 +64,4 @@ SCHEMAS: dict[str, StructType] = {
 FIELD_TYPES = {"VARCHAR": "string", "FLOAT": "double", "DATE": "date", "INTEGER": "int"}
 
 __all__ = ["SCHEMAS", "FIELD_TYPES", "SALES_QUANTITIES", "INVOICE_QUANTITIES", "STOCK_QUANTITIES",
-           "UNIT_FACTORS", "BooleanType"]
+           "UNIT_FACTORS"]

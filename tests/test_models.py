@@ -4,7 +4,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from demandlake.operators import ts_models as tm
 from demandlake.operators.models import lag_count, origin_statistics, simple_forecasts
