@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..session import checkpoint_dir
 
@@ -142,6 +143,41 @@ def middle_out(nodes: DataFrame, levels: Sequence[str], group: Sequence[str], an
     return below.unionByName(above.select(*group, "depth", *levels, out))
 
 
+def outer_sums(df: DataFrame, group: Sequence[str], a: str, b: str, w: str | None = None,
+               out_i: str = "_a", out_j: str = "_b") -> DataFrame:
+    """``sum_i a_i b_i' / w_i`` per group, from one row per node holding the arrays ``a`` and ``b``.
+
+    Each partition multiplies its rows' stacked arrays once (a dense product in
+    NumPy) and emits one partial matrix per group, so the shuffle carries
+    ``len(a) * len(b)`` cells per partition instead of per node.
+    """
+    group = list(group)
+    schema = StructType([df.schema[g] for g in group] + [
+        StructField(out_i, IntegerType()), StructField(out_j, IntegerType()), StructField("_v", DoubleType())])
+    cols = list(dict.fromkeys([*group, a, b, *([w] if w else [])]))
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for key, sub in pdf.groupby(group, dropna=False, sort=False):
+                left = np.stack(sub[a].to_numpy()).astype(float)
+                right = np.stack(sub[b].to_numpy()).astype(float)
+                if w:
+                    left = left / sub[w].to_numpy(dtype=float)[:, None]
+                prod = left.T @ right
+                acc[key] = acc[key] + prod if key in acc else prod
+        for key, prod in acc.items():
+            keys = key if isinstance(key, tuple) else (key,)
+            i, j = np.meshgrid(np.arange(prod.shape[0]), np.arange(prod.shape[1]), indexing="ij")
+            out = pd.DataFrame({out_i: i.ravel().astype("int32"), out_j: j.ravel().astype("int32"), "_v": prod.ravel()})
+            for g, v in zip(group, keys):
+                out.insert(len(out.columns) - 3, g, v)
+            yield out[[*group, out_i, out_j, "_v"]]
+
+    parts = df.select(*cols).mapInPandas(run, schema)
+    return parts.groupBy(*group, out_i, out_j).agg(F.sum("_v").alias("_v"))
+
+
 def mint(forecasts: DataFrame, residuals: DataFrame, levels: Sequence[str], group: Sequence[str],
          shrink: bool = True, loading: float = 1e-6) -> DataFrame:
     """Minimum-trace reconciliation with a shrunk (or lightly loaded) residual covariance.
@@ -168,13 +204,11 @@ def mint(forecasts: DataFrame, residuals: DataFrame, levels: Sequence[str], grou
         F.sort_array(F.collect_list(F.struct("t", "_x", "e"))).alias("_rows"), F.first("_d").alias("_d"),
         F.sum(F.pow("_x", 4)).alias("_x4"))
     per_node = cut(per_node)
-    xs = F.transform("_rows", lambda s: s["_x"])
     sizes = per_node.groupBy(*group).agg(F.max(F.size("_rows")).alias("_T"), F.count(F.lit(1)).alias("_n"))
-    outer = per_node.select(*group, F.posexplode(F.flatten(F.transform(xs, lambda a: F.transform(xs, lambda b: a * b))))
-                            .alias("_cell", "_g"))
-    G = outer.groupBy(*group, "_cell").agg(F.sum("_g").alias("_g"))
+    xs = per_node.select(*group, F.transform("_rows", lambda s: s["_x"]).alias("_xs"))
+    G = outer_sums(xs, group, "_xs", "_xs").select(*group, "_a", "_b", F.col("_v").alias("_g"))
     stats = G.join(sizes, group)
-    is_diag = (F.col("_cell") % F.col("_T")) == F.floor(F.col("_cell") / F.col("_T"))
+    is_diag = F.col("_a") == F.col("_b")
     lam_parts = stats.groupBy(*group).agg(
         F.sum(F.col("_g") * F.col("_g")).alias("_sumg2"),
         F.sum(F.when(is_diag, F.col("_g") * F.col("_g"))).alias("_diag2"),
@@ -205,10 +239,18 @@ def mint(forecasts: DataFrame, residuals: DataFrame, levels: Sequence[str], grou
     Q = U_long.join(PU.select(*gk, "_col", "_p"), [*gk, "_col"]).withColumn("_q", F.col("_val") - F.col("_p"))
     R = y_long.join(Py.select(*gk, "_col", "_p"), [*gk, "_col"]).withColumn("_rr", F.col("_val") - F.col("_p"))
     u_side = U_long.select(*gk, F.col("_col").alias("_a"), F.col("_val").alias("_u"), "_D")
-    M = (u_side.join(Q.select(*gk, F.col("_col").alias("_b"), "_q"), gk)
-         .groupBy(*group, "_a", "_b").agg(F.sum(F.col("_u") * F.col("_q") / F.col("_D")).alias("_m")))
-    N = (u_side.join(R.select(*gk, F.col("_col").alias("_k"), "_rr"), gk)
-         .groupBy(*group, "_a", "_k").agg(F.sum(F.col("_u") * F.col("_rr") / F.col("_D")).alias("_nv")))
+
+    def arrays(long: DataFrame, value: str, name: str) -> DataFrame:
+        return long.groupBy(*gk).agg(F.sort_array(F.collect_list(F.struct("_col", value))).alias("_s")) \
+            .select(*gk, F.transform("_s", lambda x: x[value]).alias(name))
+
+    per_node_arrays = (nodes_w.select(*gk, "_D", "_U").join(arrays(Q, "_q", "_Q"), gk)
+                       .join(arrays(R, "_rr", "_R"), gk))
+    M = outer_sums(per_node_arrays, group, "_U", "_Q", "_D").withColumnRenamed("_v", "_m")
+    N = (outer_sums(per_node_arrays, group, "_U", "_R", "_D", out_j="_kpos").withColumnRenamed("_v", "_nv"))
+    steps = y_long.select(*group, "_col").distinct()
+    kpos = steps.withColumn("_kpos", (F.row_number().over(Window.partitionBy(*group).orderBy("_col")) - 1).cast("int"))
+    N = N.join(kpos, [*group, "_kpos"]).withColumnRenamed("_col", "_k").drop("_kpos")
     system = (M.select(*group, F.lit("m").alias("_what"), "_a", F.col("_b").alias("_j"), F.col("_m").alias("_v"))
               .unionByName(N.select(*group, F.lit("n").alias("_what"), "_a", F.col("_k").alias("_j"),
                                     F.col("_nv").alias("_v"))))
