@@ -38,6 +38,7 @@ class Fit:
     sd: np.ndarray
     aicc: float
     fitted: np.ndarray | None = None
+    params: dict[str, float] | None = None
 
 
 def _aicc(sse: np.ndarray, n: int, k: int) -> np.ndarray:
@@ -101,7 +102,10 @@ def _ets_form(y: np.ndarray, h: int, trend: str, season: bool) -> Fit | None:
         c = c + ga * (np.arange(1, h) % m == 0)
     var = sigma2 * (1 + np.concatenate([[0.0], np.cumsum(c * c)]))
     name = f"ETS(A,{trend},{'A' if season else 'N'})"
-    return Fit(name, mean, np.sqrt(var), float(scores[best]), fitted[best])
+    params = {"alpha": float(al), "beta": float(be) if trend != "N" else math.nan,
+              "gamma": float(ga) if season else math.nan, "phi": float(ph) if trend == "Ad" else math.nan,
+              "sigma2": float(sigma2)}
+    return Fit(name, mean, np.sqrt(var), float(scores[best]), fitted[best], params)
 
 
 def ets(y: np.ndarray, h: int, forms: tuple[tuple[str, bool], ...] | None = None) -> Fit | None:

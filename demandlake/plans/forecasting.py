@@ -90,6 +90,37 @@ def model_fallback(spark: SparkSession, data_dir: str, primary: str = "arima", f
     return fit_series(actual_panel(spark, data_dir), SERIES, (primary, fallback), horizon)
 
 
+REPORT_PARAMS = ["alpha", "beta", "gamma", "phi", "sigma2"]
+
+
+def model_table(panel: DataFrame, keys: Sequence[str], chain: tuple[str, ...] = ("ets",)) -> DataFrame:
+    """The model each series gets and its fitted parameters: one row per series.
+
+    ``beta``, ``gamma`` and ``phi`` are NULL for forms without trend, season or
+    damping; every parameter is NULL when the series falls back to its mean.
+    """
+    keys = list(keys)
+    schema = (f"{_key_fields(keys)}, model string, n int, " + ", ".join(f"{p} double" for p in REPORT_PARAMS)
+              + ", aicc double")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("idx")
+        y = pdf["y"].to_numpy(dtype=float)
+        fit = tm.with_fallback(y, 1, chain)
+        params = fit.params or {}
+        row = {k: pdf[k].iloc[0] for k in keys} | {"model": fit.model, "n": len(y)}
+        row |= {p: params.get(p, np.nan) for p in REPORT_PARAMS}
+        row["aicc"] = fit.aicc if np.isfinite(fit.aicc) else np.nan
+        return pd.DataFrame([row]).astype({"n": "int32"})
+
+    return panel.select(*keys, "idx", "y").groupBy(*keys).applyInPandas(run, schema)
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen exponential smoothing form, smoothing and damping parameters, variance and AICc per series."""
+    return model_table(actual_panel(spark, data_dir), SERIES)
+
+
 def origin_forecasts(panel: DataFrame, keys: Sequence[str], models: dict[int, tuple[str, ...]],
                      first_origin: int, last_origin: int, horizon: int = 12) -> DataFrame:
     """UDF models refitted at every origin of each series: ``keys, versmon, model, step, calmonth, fct``."""
@@ -171,6 +202,28 @@ def stl_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return component_strengths(stl_components(spark, data_dir), SERIES)
 
 
+def strongest_series(panel: DataFrame, keys: Sequence[str], feature: str = "seasonal_strength") -> DataFrame:
+    """History (``keys, calmonth, q``) of the series with the highest ``feature``; ties all kept.
+
+    ``feature`` is ``seasonal_strength`` or ``trend_strength`` of the robust
+    decomposition. The maximum is a one-row aggregate; the tied series are found
+    by a join on the value and their history by a null-safe join on the keys,
+    so no step gathers the series or their strengths in one place.
+    """
+    keys = list(keys)
+    strengths = component_strengths(decompose(panel, keys), keys)
+    top = strengths.agg(F.max(feature).alias("_top"))
+    best = strengths.join(top, F.col(feature) == F.col("_top")).select(*keys, F.col(feature).alias("strength"))
+    on = [panel[k].eqNullSafe(best[k]) for k in keys]
+    return panel.join(best, on).select(*[panel[k] for k in keys], F.lit(feature).alias("feature"), "strength",
+                                       "calmonth", F.col("y").alias("q"))
+
+
+def most_seasonal_series(spark: SparkSession, data_dir: str, feature: str = "seasonal_strength") -> DataFrame:
+    """Monthly actuals of the series whose decomposition shows the strongest season (or trend)."""
+    return strongest_series(actual_panel(spark, data_dir), SERIES, feature)
+
+
 FEATURES = ["n", "mean", "var", "trend_strength", "seasonal_strength", "spikiness", "linearity", "curvature",
             "x_acf1", "diff1_acf1", "x_pacf2", "kpss", "entropy", "lumpiness", "stability", "flat_spots",
             "crossing_points", "longest_zero_run", "zero_share", "peak_month", "trough_month"]

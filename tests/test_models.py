@@ -71,3 +71,50 @@ def test_export_file_round_trip(spark):
     assert back["202401"].bseln_qty == 2.346 and back["202402"].material == "000000000000000000"
     assert back["202402"].demnd_qty == pytest.approx(1234567.001) and back["202401"].model == "210"
     assert back["202401"].step == 1
+
+
+def _panel(spark, series):
+    from demandlake.functions.calendar import index_to_yyyymm
+    from pyspark.sql import functions as F
+    rows = [(k, 24252 + i, float(v)) for k, ys in series.items() for i, v in enumerate(ys)]
+    df = spark.createDataFrame(rows, "k string, idx int, y double")
+    return df.withColumn("calmonth", index_to_yyyymm(F.col("idx")))
+
+
+def test_model_table_matches_a_direct_fit(spark):
+    from demandlake.plans.forecasting import REPORT_PARAMS, model_table
+    t = np.arange(36)
+    series = {
+        "seasonal": list(100 + 30 * np.sin(2 * np.pi * t / 12) + np.random.default_rng(5).normal(0, 1, 36)),
+        "trend": list(10 + 2.0 * t + np.random.default_rng(6).normal(0, 0.5, 36)),
+        "short": [4.0, 6.0],
+    }
+    got = {r.k: r for r in model_table(_panel(spark, series), ["k"]).collect()}
+    assert set(got) == set(series)
+    for k, ys in series.items():
+        fit = tm.with_fallback(np.array(ys), 1, ("ets",))
+        row = got[k]
+        assert row.model == fit.model and row.n == len(ys)
+        for p in REPORT_PARAMS:
+            want = (fit.params or {}).get(p, float("nan"))
+            if np.isnan(want):
+                assert getattr(row, p) is None
+            else:
+                assert getattr(row, p) == pytest.approx(want)
+    assert got["short"].model == "MEAN" and got["short"].aicc is None
+    assert got["seasonal"].model.endswith("A)") and got["seasonal"].gamma is not None
+
+
+def test_strongest_series_keeps_ties_and_null_keys(spark):
+    from demandlake.plans.forecasting import strongest_series
+    t = np.arange(36)
+    wave = list(50 + 20 * np.sin(2 * np.pi * t / 12))
+    noise = list(50 + np.random.default_rng(9).normal(0, 5, 36))
+    panel = _panel(spark, {"a": wave, "b": noise, "c": wave})
+    # A series with a NULL key and the same seasonal shape ties with "a" and "c".
+    panel = panel.unionByName(_panel(spark, {"x": wave}).selectExpr("CAST(NULL AS string) AS k", "idx", "y", "calmonth"))
+    out = strongest_series(panel, ["k"]).collect()
+    keys = {r.k for r in out}
+    assert keys == {"a", "c", None}
+    assert len(out) == 3 * 36
+    assert len({r.strength for r in out}) == 1
