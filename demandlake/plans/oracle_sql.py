@@ -343,6 +343,16 @@ e AS (SELECT *, CAST({STEP} AS INTEGER) AS step, act - fct AS e, (act - fct) * (
 
 SNAPSHOT_ACCURACY_SQL = _with(LATEST_SNAP, ACTUALS, ERRORS) + "SELECT * FROM e"
 
+_REVIEWED_ERRORS = ERRORS.replace("WHERE vtype = '060' AND ftype = '1'", "WHERE vtype = '060' AND ftype = '2'")
+
+SHORT_HORIZON_ACCURACY_SQL = _with(LATEST_SNAP, ACTUALS, _REVIEWED_ERRORS) + """
+SELECT material, plant, salesorg, versmon, calmonth, step, 'M-' || step AS step_label, 'APA' AS pe_type, apa AS pe
+FROM e WHERE step BETWEEN 1 AND 3
+UNION ALL
+SELECT material, plant, salesorg, versmon, calmonth, step, 'M-' || step AS step_label, 'EPA' AS pe_type, epa AS pe
+FROM e WHERE step BETWEEN 1 AND 3
+"""
+
 ACCURACY_BY_STEP_SQL = _with(LATEST_SNAP, ACTUALS, ERRORS) + """
 SELECT step, avg(epa) AS epa, avg(apa) AS apa, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, count(*) AS n
 FROM e WHERE step BETWEEN 1 AND 12 GROUP BY step
