@@ -20,8 +20,16 @@ from ..sources.tables import Tables
 
 
 def write_partitioned(df: DataFrame, path: str, *partitions: str) -> None:
-    """Write ``df`` partitioned by ``partitions``, replacing only the partitions it holds."""
-    (df.repartition(*partitions).write.mode("overwrite")
+    """Write ``df`` partitioned by ``partitions``, replacing only the partitions it holds.
+
+    Rows are clustered by the partition columns with a rebalance, not a plain
+    repartition: adaptive execution splits a large partition value (a month
+    holding a big share of the rows) over several tasks of the advisory size
+    and merges small ones, so no task writes a whole month and few small files
+    are made. Read the result back with its schema: partition discovery would
+    otherwise type ``yyyyMM`` folder values as integers.
+    """
+    (df.hint("rebalance", *partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
