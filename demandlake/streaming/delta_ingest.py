@@ -59,7 +59,8 @@ def merge_batch(batch: DataFrame, table_path: str) -> None:
     # Cut the lineage: the merged rows are written over the partitions they were read from.
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.repartition("calmonth").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalanced, not repartitioned, so a large month is written by several tasks.
+    (merged.hint("rebalance", "calmonth").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("calmonth").parquet(table_path))
 
 
