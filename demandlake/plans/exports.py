@@ -99,3 +99,16 @@ def series_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_series(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def write_scope(scope: DataFrame, folder: str, name: str = "SCOPE") -> tuple[str, str]:
+    """Write the distinct scope rows and the distinct scope materials as ``;``-separated files with header.
+
+    Returns the two folder paths (``<name>_ROWS`` and ``<name>_MATERIALS``).
+    Each list is written by as many tasks as it has partitions.
+    """
+    rows_path = os.path.join(folder, f"{name}_ROWS")
+    mats_path = os.path.join(folder, f"{name}_MATERIALS")
+    for df, path in ((scope.distinct(), rows_path), (scope.select("material").distinct(), mats_path)):
+        df.write.mode("overwrite").option("sep", ";").option("header", True).csv(path)
+    return rows_path, mats_path

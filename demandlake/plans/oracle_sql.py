@@ -534,6 +534,14 @@ SELECT stage, ['all', 'year', 'promotion', 'bom', 'unit', 'a_class'][stage] AS n
 FROM v
 """
 
+FORECAST_SCOPE_SQL = _with(LATEST_SNAP, ACTUALS, _STAGE_FLAGS) + f"""
+, r AS (SELECT a.*, {_reach('a')} AS reach FROM act_rows a),
+t5 AS (SELECT material, coalesce(sum(demnd_qty), 0) AS q FROM r WHERE reach >= 5 GROUP BY material),
+c5 AS (SELECT material, sum(q) OVER (ORDER BY q DESC, material ROWS UNBOUNDED PRECEDING) AS cum, sum(q) OVER () AS tot FROM t5),
+am AS (SELECT material FROM c5 WHERE tot > 0 AND cum / tot <= 0.8)
+SELECT DISTINCT material, salesorg, plant FROM r WHERE reach >= 5 AND material IN (SELECT material FROM am)
+"""
+
 ACCURACY_FUNNEL_SQL = _with(LATEST_SNAP, ACTUALS, ERRORS, _STAGE_FLAGS) + f"""
 , r AS (SELECT e.*, {_reach('e')} AS reach FROM e WHERE step BETWEEN 1 AND 12),
 x AS (SELECT r.*, CAST(s AS INTEGER) AS stage FROM r, range(1, 6) y(s) WHERE s <= reach),

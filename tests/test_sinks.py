@@ -22,3 +22,19 @@ def test_partitioned_write_round_trips_and_replaces_only_its_months(spark, sf001
     again = spark.read.schema(rows.schema).parquet(path)
     assert again.where(F.col("calmonth") == first).count() == 3
     assert again.where(F.col("calmonth") != first).count() == rows.where(F.col("calmonth") != first).count()
+
+
+def test_scope_lists_round_trip(spark, sf001):
+    from demandlake.plans.accuracy import forecast_scope
+    from demandlake.plans.exports import write_scope
+    scope = forecast_scope(spark, sf001)
+    rows_path, mats_path = write_scope(scope, tempfile.mkdtemp(prefix="scope-"))
+    reader = spark.read.option("sep", ";").option("header", True)
+    rows_back = reader.schema("material string, salesorg string, plant string").csv(rows_path)
+    mats_back = reader.schema("material string").csv(mats_path)
+    want = {tuple(r) for r in scope.collect()}
+    assert want and {tuple(r) for r in rows_back.collect()} == want
+    got_mats = [r.material for r in mats_back.collect()]
+    assert len(got_mats) == len(set(got_mats)) and set(got_mats) == {m for m, _, _ in want}
+    # Leading zeros survive the text files.
+    assert all(len(m) == 18 for m in got_mats if m.isdigit())
