@@ -93,6 +93,21 @@ def pattern_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(pct_all).over(ordered).alias("cum_pct"))
 
 
+def pattern_length_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per series length with, for each demand pattern, its share of all series and its series count.
+
+    Columns ``pot_<pattern>`` (percent of all series) and ``cnt_<pattern>``
+    (series), zero where a length has no series of that pattern. The pivot
+    values are fixed, so Spark plans it without a pass to find them.
+    """
+    grid = pattern_by_length(spark, data_dir)
+    wide = grid.groupBy("slen").pivot("sbc", PATTERNS).agg(F.sum("pct_all").alias("pot"),
+                                                          F.sum("series").alias("cnt"))
+    cols = [F.coalesce(F.col(f"{p}_{m}"), F.lit(0)).cast(t).alias(f"{m}_{p.lower()}")
+            for m, t in (("pot", "double"), ("cnt", "bigint")) for p in PATTERNS]
+    return wide.select("slen", *cols)
+
+
 def _pct_text(value):
     """Percent rounded to one decimal, without a trailing ``.0``."""
     r = F.round(value, 1)

@@ -780,3 +780,9 @@ UNION ALL SELECT 1, prdh1, NULL, NULL, versmon, calmonth, r FROM t1
 UNION ALL SELECT 2, prdh1, prdh2, NULL, versmon, calmonth, r FROM t2
 UNION ALL SELECT 3, prdh1, prdh2, material, versmon, calmonth, r FROM t3
 """
+
+PATTERN_LENGTH_GRID_SQL = "WITH p AS (" + PATTERN_BY_LENGTH_SQL.strip() + ")\nSELECT slen, " + ", ".join(
+    [f"coalesce(sum(pct_all) FILTER (WHERE sbc = '{c}'), 0) AS pot_{c.lower()}" for c in ("Smooth", "Erratic", "Intermittent", "Lumpy")]
+    + [f"coalesce(sum(series) FILTER (WHERE sbc = '{c}'), 0) AS cnt_{c.lower()}" for c in ("Smooth", "Erratic", "Intermittent", "Lumpy")]
+) + " FROM p GROUP BY slen"
+
