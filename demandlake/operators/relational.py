@@ -33,6 +33,26 @@ def not_in_keep_null(c: str, values: Sequence | None) -> Column:
     return F.col(c).isNull() | ~F.col(c).isin(list(values))
 
 
+def matches(c: str | Column, pattern: str) -> Column:
+    """Case-sensitive regular-expression search; a NULL value does not match."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(col.rlike(pattern), F.lit(False))
+
+
+def label_filter(like: dict[str, str] | None = None, not_like: dict[str, str] | None = None) -> Column:
+    """Rows whose columns match every pattern of ``like`` and none of ``not_like``.
+
+    As with a NULL never matching, a NULL value fails ``like`` and passes
+    ``not_like``.
+    """
+    cond = F.lit(True)
+    for c, p in (like or {}).items():
+        cond &= matches(c, p)
+    for c, p in (not_like or {}).items():
+        cond &= ~matches(c, p)
+    return cond
+
+
 def is_blank(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.isNull() | (F.trim(col) == "")

@@ -17,7 +17,7 @@ from ..functions.calendar import months_diff
 from ..functions.keys import customer_id, material_id
 from ..operators.classify import abc_label
 from ..operators.cumulative import running_share
-from ..operators.relational import pivot_months, top_k, with_grand_total
+from ..operators.relational import label_filter, pivot_months, top_k, with_grand_total
 from ..sources.sales import sales_value
 from ..sources.snapshots import SERIES, actual_rows, forecast_rows, monthly_actuals
 from ..sources.tables import Tables
@@ -25,10 +25,12 @@ from ..sources.tables import Tables
 PRODUCT_LEVELS = ["prdh1", "prdh2", "prdh3", "prdh4", "material"]
 
 
-def actuals_with_materials(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Latest-load actual rows inner-joined to the material master."""
+def actuals_with_materials(spark: SparkSession, data_dir: str, columns: Sequence[str] = (),
+                           material_filter: Column | None = None) -> DataFrame:
+    """Latest-load actual rows inner-joined to the material master (optionally filtered first)."""
     t = Tables(spark, data_dir)
-    mats = t.materials.select("material", *[c for c in columns if c not in ("material", "base_uom")])
+    mats = t.materials if material_filter is None else t.materials.where(material_filter)
+    mats = mats.select("material", *[c for c in columns if c not in ("material", "base_uom")])
     return actual_rows(t.demand_snapshots).join(mats, "material")
 
 
@@ -49,10 +51,18 @@ def aggregate_by_attribute(spark: SparkSession, data_dir: str, field: str = "prd
     return rows.groupBy(dfu.alias("dfu"), "calmonth").agg(F.sum("demnd_qty").alias("q"))
 
 
-def level_sales(spark: SparkSession, data_dir: str, level: str = "prdh1_tmd", scale: float = 1000.0) -> DataFrame:
-    """Scaled monthly volume by level label, organisation and promotion flag."""
+def level_sales(spark: SparkSession, data_dir: str, level: str = "prdh1_tmd", scale: float = 1000.0,
+                like: dict[str, str] | None = None, not_like: dict[str, str] | None = None) -> DataFrame:
+    """Scaled monthly volume by level label, organisation and promotion flag.
+
+    ``like`` and ``not_like`` map material-master columns to case-sensitive
+    regular expressions (for example ``{"prdh2_tmd": "Bread"}`` to sum the
+    level labels under the bread groups only); they filter the master before
+    it meets the fact.
+    """
     t = Tables(spark, data_dir)
-    rows = actuals_with_materials(spark, data_dir, [level])
+    cond = label_filter(like, not_like) if (like or not_like) else None
+    rows = actuals_with_materials(spark, data_dir, [level], cond)
     promo = t.material_sales.select("material", "salesorg", "prat7").dropDuplicates(["material", "salesorg"])
     rows = rows.join(promo, ["material", "salesorg"], "left")
     return rows.groupBy(F.col(level).alias("label"), "salesorg", "prat7", "calmonth").agg(

@@ -41,3 +41,28 @@ def test_global_running_share_is_range_partitioned(spark, sf001):
     lines = plan.splitlines()
     single = next(i for i, line in enumerate(lines) if "Exchange SinglePartition" in line)
     assert any("HashAggregate(keys=[_range" in line for line in lines[single:single + 4])
+
+
+def test_label_filter_is_case_sensitive_and_null_safe(spark):
+    from demandlake.operators.relational import label_filter
+    df = spark.createDataFrame([("Elvy Soap",), ("elvy soap",), (None,), ("Calmo Cream",)], "t string")
+    keep = {r.t for r in df.where(label_filter({"t": "Soap"})).collect()}
+    assert keep == {"Elvy Soap"}
+    drop = {r.t for r in df.where(label_filter(not_like={"t": "Soap"})).collect()}
+    assert drop == {"elvy soap", None, "Calmo Cream"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_level_sales_label_patterns_match_a_filtered_master(spark, folder):
+    import os
+    from pyspark.sql import functions as F
+    from conftest import data_root
+    from demandlake.sources.tables import Tables
+    d = os.path.join(data_root(), folder)
+    got = aggregates.level_sales(spark, d, level="prdh2_tmd", like={"prdh2_tmd": "Soap|Cream"},
+                                 not_like={"prdh2_tmd": "^Calmo"})
+    full = aggregates.level_sales(spark, d, level="prdh2_tmd")
+    want = full.where(F.col("label").rlike("Soap|Cream") & ~F.col("label").rlike("^Calmo"))
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+    assert Tables(spark, d).materials.where(F.col("prdh2_tmd").rlike("Soap|Cream")).count() > 0
