@@ -53,6 +53,17 @@ def label_filter(like: dict[str, str] | None = None, not_like: dict[str, str] |
     return cond
 
 
+def present_in(left: DataFrame, right: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """Rows of ``left`` that have a row in ``right``, on keys named differently on each side.
+
+    ``keys`` maps left column names to right column names (one to three keys
+    in practice). A semi-join: a key repeated in ``right`` never repeats a
+    ``left`` row.
+    """
+    cond = [left[a] == right[b] for a, b in keys.items()]
+    return left.join(right, cond, "left_semi")
+
+
 def is_blank(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.isNull() | (F.trim(col) == "")

@@ -786,3 +786,7 @@ PATTERN_LENGTH_GRID_SQL = "WITH p AS (" + PATTERN_BY_LENGTH_SQL.strip() + ")\nSE
     + [f"coalesce(sum(series) FILTER (WHERE sbc = '{c}'), 0) AS cnt_{c.lower()}" for c in ("Smooth", "Erratic", "Intermittent", "Lumpy")]
 ) + " FROM p GROUP BY slen"
 
+SCOPE_PLANTS_SQL = _with(LATEST_SNAP, ACTUALS) + """
+SELECT DISTINCT salesorg, plant FROM act_rows WHERE salesorg IN ('S100', 'S300')
+"""
+

@@ -24,6 +24,7 @@ from ..functions.quantities import parse_signed_text
 from ..operators.relational import is_blank, isin_or_all, not_in_keep_null
 from ..sources.sales import current_sales_rows, sales_value
 from ..sources.schemas import SALES_QUANTITIES
+from ..sources.snapshots import actual_rows
 from ..sources.tables import Tables
 
 
@@ -260,6 +261,12 @@ def enrich_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
                     "prdh4", "cust_hie01", "cust_hie02", "cust_hie03", "prat7"))
 
 
+def scope_plants(spark: SparkSession, data_dir: str, salesorgs: Sequence[str] | None = ("S100", "S300")) -> DataFrame:
+    """Distinct plants that carry actual demand in the given sales organisations (all when None)."""
+    rows = actual_rows(Tables(spark, data_dir).demand_snapshots).where(isin_or_all("salesorg", salesorgs))
+    return rows.select("salesorg", "plant").distinct()
+
+
 def bom_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct materials that head a bill of materials."""
     return Tables(spark, data_dir).bom_links.select("material").distinct()

@@ -50,3 +50,25 @@ def test_delimited_reads_a_latin1_delivery(spark):
     schema = StructType([StructField("soldto", StringType()), StructField("name1", StringType())])
     got = {r.soldto: r.name1 for r in read_delimited(spark, folder, schema, encoding="ISO-8859-1").collect()}
     assert got == {"0000500001": "Müller Großhandel", "0000500002": "Café Ñandú"}
+
+
+def test_extract_filters_projects_caps_and_tags(spark):
+    from pyspark.sql import functions as F
+    from demandlake.sources.tables import extract
+    df = spark.createDataFrame([(i, f"m{i}", i % 3) for i in range(20)], "id int, material string, grp int")
+    out = extract(df, F.col("grp") == 1, ["id", "material"], source="erp")
+    rows = out.collect()
+    assert out.columns == ["id", "material", "source"]
+    assert sorted(r.id for r in rows) == [i for i in range(20) if i % 3 == 1]
+    assert {r.source for r in rows} == {"erp"}
+    assert extract(df, "grp = 1", rowcount=2).count() == 2
+    assert extract(df).columns == df.columns and extract(df).count() == 20
+
+
+def test_present_in_matches_differently_named_keys_without_repeating_rows(spark):
+    from demandlake.operators.relational import present_in
+    left = spark.createDataFrame([("1", "S1", "a"), ("1", "S2", "b"), ("2", "S1", "c"), (None, "S1", "d")],
+                                 "material string, salesorg string, v string")
+    right = spark.createDataFrame([("1", "S1"), ("1", "S1"), ("2", "S9"), (None, "S1")], "matnr string, vkorg string")
+    got = present_in(left, right, {"material": "matnr", "salesorg": "vkorg"}).collect()
+    assert [r.v for r in got] == ["a"]
