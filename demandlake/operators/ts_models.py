@@ -49,11 +49,24 @@ def _aicc(sse: np.ndarray, n: int, k: int) -> np.ndarray:
 
 
 def _ets_form(y: np.ndarray, h: int, trend: str, season: bool) -> Fit | None:
-    n, m = len(y), SEASON
-    if season and n < 2 * m:
-        return None
-    if trend != "N" and n < 4:
-        return None
+    return _ets_form_prefixes(y, h, trend, season, [len(y)])[len(y)]
+
+
+def _ets_form_prefixes(y: np.ndarray, h: int, trend: str, season: bool,
+                       lengths: list[int]) -> dict[int, Fit | None]:
+    """One exponential smoothing form fitted to each prefix ``y[:n]``, ``n`` in ``lengths``.
+
+    The starting states use only the first one or two seasons and the
+    recursion at time ``t`` never looks ahead, so the states and the error sum
+    of a prefix are those of the full run stopped at its end. One pass over the
+    longest prefix therefore yields the exact fit of every prefix (a rolling
+    backtest refits every origin at the cost of one fit).
+    """
+    n_all, m = len(y), SEASON
+    out: dict[int, Fit | None] = {n: None for n in lengths}
+    valid = sorted(n for n in lengths if n <= n_all and not (season and n < 2 * m) and not (trend != "N" and n < 4))
+    if not valid:
+        return out
     # Candidate grid: every combination, vectorised as arrays of length C.
     a = ALPHAS
     b = BETA_SHARE if trend != "N" else np.array([0.0])
@@ -71,13 +84,16 @@ def _ets_form(y: np.ndarray, h: int, trend: str, season: bool) -> Fit | None:
     else:
         s0 = np.zeros(m)
         l0 = y[0]
-        b0 = (y[1] - y[0]) if trend != "N" and n > 1 else 0.0
+        b0 = (y[1] - y[0]) if trend != "N" and n_all > 1 else 0.0
     lvl = np.full(C, l0, dtype=float)
     slope = np.full(C, b0, dtype=float)
     seas = np.tile(s0, (C, 1)).astype(float)
     sse = np.zeros(C)
-    fitted = np.zeros((C, n))
-    for t in range(n):
+    n_run = valid[-1]
+    fitted = np.zeros((C, n_run))
+    snaps = {}
+    wanted = set(valid)
+    for t in range(n_run):
         sidx = t % m
         f = lvl + P * slope + seas[:, sidx]
         e = y[t] - f
@@ -87,35 +103,54 @@ def _ets_form(y: np.ndarray, h: int, trend: str, season: bool) -> Fit | None:
         slope = P * slope + B * e
         if season:
             seas[:, sidx] = seas[:, sidx] + G * e
+        if t + 1 in wanted:
+            snaps[t + 1] = (sse.copy(), lvl.copy(), slope.copy(), seas.copy())
     k = 1 + (trend != "N") + (trend == "Ad") + (1 if season else 0) + 1 + (trend != "N") + (m - 1 if season else 0)
-    scores = _aicc(sse, n, k)
-    best = int(np.argmin(np.where(np.isfinite(sse), scores, np.inf)))
-    if not np.isfinite(scores[best]):
-        return None
-    al, be, ga, ph = A[best], B[best], G[best], P[best]
     steps = np.arange(1, h + 1)
-    damp = np.cumsum(ph ** steps)
-    mean = lvl[best] + damp * slope[best] + seas[best, (n + steps - 1) % m]
-    sigma2 = sse[best] / max(n - k, 1)
-    c = al + be * np.cumsum(ph ** np.arange(1, h))
-    if season:
-        c = c + ga * (np.arange(1, h) % m == 0)
-    var = sigma2 * (1 + np.concatenate([[0.0], np.cumsum(c * c)]))
     name = f"ETS(A,{trend},{'A' if season else 'N'})"
-    params = {"alpha": float(al), "beta": float(be) if trend != "N" else math.nan,
-              "gamma": float(ga) if season else math.nan, "phi": float(ph) if trend == "Ad" else math.nan,
-              "sigma2": float(sigma2)}
-    return Fit(name, mean, np.sqrt(var), float(scores[best]), fitted[best], params)
+    for n in valid:
+        sse_n, lvl_n, slope_n, seas_n = snaps[n]
+        scores = _aicc(sse_n, n, k)
+        best = int(np.argmin(np.where(np.isfinite(sse_n), scores, np.inf)))
+        if not np.isfinite(scores[best]):
+            continue
+        al, be, ga, ph = A[best], B[best], G[best], P[best]
+        damp = np.cumsum(ph ** steps)
+        mean = lvl_n[best] + damp * slope_n[best] + seas_n[best, (n + steps - 1) % m]
+        sigma2 = sse_n[best] / max(n - k, 1)
+        c = al + be * np.cumsum(ph ** np.arange(1, h))
+        if season:
+            c = c + ga * (np.arange(1, h) % m == 0)
+        var = sigma2 * (1 + np.concatenate([[0.0], np.cumsum(c * c)]))
+        params = {"alpha": float(al), "beta": float(be) if trend != "N" else math.nan,
+                  "gamma": float(ga) if season else math.nan, "phi": float(ph) if trend == "Ad" else math.nan,
+                  "sigma2": float(sigma2)}
+        out[n] = Fit(name, mean, np.sqrt(var), float(scores[best]), fitted[best, :n].copy(), params)
+    return out
+
+
+ETS_FORMS = (("N", False), ("A", False), ("Ad", False), ("N", True), ("A", True), ("Ad", True))
 
 
 def ets(y: np.ndarray, h: int, forms: tuple[tuple[str, bool], ...] | None = None) -> Fit | None:
     """Best additive-error exponential smoothing model by corrected AIC."""
     y = np.asarray(y, dtype=float)
-    if len(y) < 3 or not np.all(np.isfinite(y)):
-        return None
-    forms = forms or (("N", False), ("A", False), ("Ad", False), ("N", True), ("A", True), ("Ad", True))
-    fits = [f for f in (_ets_form(y, h, t, s) for t, s in forms) if f is not None]
-    return min(fits, key=lambda f: f.aicc) if fits else None
+    return ets_prefixes(y, h, [len(y)], forms)[len(y)]
+
+
+def ets_prefixes(y: np.ndarray, h: int, lengths: list[int],
+                 forms: tuple[tuple[str, bool], ...] | None = None) -> dict[int, Fit | None]:
+    """:func:`ets` of every prefix ``y[:n]``, ``n`` in ``lengths``, from one pass per form."""
+    y = np.asarray(y, dtype=float)
+    forms = forms or ETS_FORMS
+    finite = np.cumsum(~np.isfinite(y)) == 0
+    ok = [n for n in lengths if n >= 3 and n <= len(y) and finite[n - 1]]
+    per_form = [_ets_form_prefixes(y, h, t, s, ok) for t, s in forms] if ok else []
+    out: dict[int, Fit | None] = {n: None for n in lengths}
+    for n in ok:
+        fits = [f[n] for f in per_form if f[n] is not None]
+        out[n] = min(fits, key=lambda f: f.aicc) if fits else None
+    return out
 
 
 def ses(y: np.ndarray, h: int) -> Fit | None:
@@ -123,6 +158,10 @@ def ses(y: np.ndarray, h: int) -> Fit | None:
     return ets(y, h, (("N", False),))
 
 
+def ses_prefixes(y: np.ndarray, h: int, lengths: list[int]) -> dict[int, Fit | None]:
+    return ets_prefixes(y, h, lengths, (("N", False),))
+
+
 def _difference(y: np.ndarray, d: int, seasonal: int) -> np.ndarray:
     z = y.copy()
     if seasonal:
@@ -266,6 +305,43 @@ def with_fallback(y: np.ndarray, h: int, chain: tuple[str, ...]) -> Fit:
     return mean_model(y, h)
 
 
+PREFIX_MODELS = {"ets": ets_prefixes, "ses": ses_prefixes}
+FIT_ERRORS = (FloatingPointError, np.linalg.LinAlgError, ValueError)
+
+
+def fallback_prefixes(y: np.ndarray, h: int, chain: tuple[str, ...], lengths: list[int]) -> dict[int, Fit]:
+    """:func:`with_fallback` of every prefix ``y[:n]``, ``n`` in ``lengths``.
+
+    Models with a prefix form (exponential smoothing) fit all prefixes in one
+    pass; the others are fitted prefix by prefix.
+    """
+    y = np.asarray(y, dtype=float)
+    pending = sorted(set(lengths))
+    out: dict[int, Fit] = {}
+    for name in chain:
+        if not pending:
+            break
+        fits: dict[int, Fit | None] = {}
+        if name in PREFIX_MODELS:
+            try:
+                fits = PREFIX_MODELS[name](y, h, pending)
+            except FIT_ERRORS:
+                fits = {}
+        for n in pending:
+            if n not in fits:
+                try:
+                    fits[n] = MODELS[name](y[:n], h)
+                except FIT_ERRORS:
+                    fits[n] = None
+        for n, fit in fits.items():
+            if fit is not None and np.all(np.isfinite(fit.mean)):
+                out[n] = fit
+        pending = [n for n in pending if n not in out]
+    for n in pending:
+        out[n] = mean_model(y[:n], h)
+    return out
+
+
 def _loess_trend(y: np.ndarray, w: np.ndarray, span: int) -> np.ndarray:
     n = len(y)
     half = span // 2

@@ -132,12 +132,14 @@ def origin_forecasts(panel: DataFrame, keys: Sequence[str], models: dict[int, tu
         idx = pdf["idx"].to_numpy()
         y = pdf["y"].to_numpy(dtype=float)
         rows = []
-        for origin in range(max(first_origin, int(idx[0])), last_origin + 1):
-            train = y[idx <= origin]
-            if len(train) < 3:
-                continue
-            for code, chain in models.items():
-                fit = tm.with_fallback(train, horizon, chain)
+        # Training length per origin; origins with fewer than three months are skipped.
+        lengths = {o: int(np.searchsorted(idx, o, side="right"))
+                   for o in range(max(first_origin, int(idx[0])), last_origin + 1)}
+        lengths = {o: n for o, n in lengths.items() if n >= 3}
+        fits = {code: tm.fallback_prefixes(y, horizon, chain, list(lengths.values())) for code, chain in models.items()}
+        for origin, n in lengths.items():
+            for code in models:
+                fit = fits[code][n]
                 for s in range(horizon):
                     rows.append((_yyyymm(origin), code, s + 1, _yyyymm(origin + s + 1), float(fit.mean[s])))
         out = pd.DataFrame(rows, columns=["versmon", "model", "step", "calmonth", "fct"])

@@ -196,9 +196,13 @@ def _origin_fits(panel: DataFrame, levels: Sequence[str], chain_by_depth: dict[i
         depth = int(pdf["depth"].iloc[0])
         chain = chain_by_depth.get(depth, ("ets",))
         rows = []
-        for origin in range(max(first, int(idx[0]) + 2), last + 1):
-            train = y[idx <= origin]
-            fit = tm.with_fallback(train, horizon, chain)
+        origins = list(range(max(first, int(idx[0]) + 2), last + 1))
+        # Training length per origin; all origins of the node are fitted in one pass.
+        lengths = {o: int(np.searchsorted(idx, o, side="right")) for o in origins}
+        fits = tm.fallback_prefixes(y, horizon, chain, list(lengths.values()))
+        for origin in origins:
+            train = y[:lengths[origin]]
+            fit = fits[lengths[origin]]
             fitted = fit.fitted if fit.fitted is not None else np.full(len(train), float(np.mean(train)))
             v = f"{origin // 12:04d}{origin % 12 + 1:02d}"
             rows += [(v, "f", s + 1, float(fit.mean[s]), float(fit.sd[s]), fit.model) for s in range(horizon)]

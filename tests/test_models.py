@@ -118,3 +118,21 @@ def test_strongest_series_keeps_ties_and_null_keys(spark):
     assert keys == {"a", "c", None}
     assert len(out) == 3 * 36
     assert len({r.strength for r in out}) == 1
+
+
+@pytest.mark.parametrize("chain", [("ets",), ("ses",), ("arima", "ets"), ("snaive", "ets")])
+def test_prefix_fits_equal_a_refit_of_every_prefix(chain):
+    rng = np.random.default_rng(4)
+    t = np.arange(40)
+    shapes = [100 + 30 * np.sin(2 * np.pi * t / 12) + rng.normal(0, 3, 40), 5 + 0.8 * t + rng.normal(0, 2, 40),
+              np.where(rng.random(40) < 0.6, 0.0, rng.gamma(2, 10, 40)), np.zeros(40)]
+    for y in shapes:
+        lengths = list(range(1, 41))
+        pre = tm.fallback_prefixes(y, 12, chain, lengths)
+        for n in lengths:
+            one = tm.with_fallback(y[:n], 12, chain)
+            assert pre[n].model == one.model
+            assert np.array_equal(pre[n].mean, one.mean)
+            assert np.array_equal(pre[n].sd, one.sd, equal_nan=True)
+            if one.fitted is not None:
+                assert np.array_equal(pre[n].fitted, one.fitted)
