@@ -58,7 +58,11 @@ def leaf_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_forecasts(leaves: DataFrame, levels: Sequence[str], groups: Sequence[str], cut_idx: int,
                      horizon: int, methods: Sequence[str] = METHODS) -> DataFrame:
-    """Reconciled forecasts of one design at material-customer grain: ``groups, grain, method, step, fct``."""
+    """Reconciled forecasts of one design at material-customer grain: ``groups, grain, method, step, fct``.
+
+    ``groups`` index independent trees (a design, a group subset and a group
+    value); all of them are fitted, reconciled and split in the same passes.
+    """
     levels, groups = list(levels), list(groups)
     train = leaves.where(F.col("idx") < cut_idx)
     nodes = rec.node_rollup(train, levels, [*groups, "idx"], {"y": F.sum("y"), "leaves": F.count(F.lit(1))})
@@ -92,40 +96,64 @@ def design_forecasts(leaves: DataFrame, levels: Sequence[str], groups: Sequence[
                          F.col("f.method"), F.col("f.step"), (F.col("f.r") * F.col("s._share")).alias("fct"))
 
 
+DESIGN_KEYS = ["design", "group_cols", "_group"]
+
+
+def stacked_designs(leaves: DataFrame, designs: dict[str, list[str]], subsets: Sequence[Sequence[str]]) -> dict[int, DataFrame]:
+    """The leaf panel once per design and group subset, stacked by tree depth.
+
+    A design's levels become generic columns ``l1..lk``; ``design``,
+    ``group_cols`` and the group value ``_group`` mark which tree a row belongs
+    to. Designs of the same depth then share one fit and one set of
+    reconciliation passes.
+    """
+    stacks: dict[int, DataFrame] = {}
+    for design, levels in designs.items():
+        for groups in subsets:
+            value = F.to_json(F.array(*[F.col(g).cast("string") for g in groups])) if groups else F.lit("[]")
+            part = leaves.select(F.lit(design).alias("design"), F.lit("+".join(groups) or "none").alias("group_cols"),
+                                 value.alias("_group"),
+                                 *[F.col(c).alias(f"l{i + 1}") for i, c in enumerate(levels)],
+                                 *GRAIN, "idx", "y")
+            k = len(levels)
+            stacks[k] = part if k not in stacks else stacks[k].unionByName(part)
+    return stacks
+
+
 def _runs(spark: SparkSession, data_dir: str, test_periods: int, group_options: Sequence[str],
-          max_group_cols: int):
-    leaves = leaf_panel(spark, data_dir)
-    leaves = rec.cut(leaves)
+          max_group_cols: int, designs: dict[str, list[str]] | None = None):
+    """Holdout forecasts of every design and group subset: ``design, group_cols, grain, method, step, fct``."""
+    leaves = rec.cut(leaf_panel(spark, data_dir))
     last = leaves.agg(F.max("idx")).first()[0]
     cut_idx = last - test_periods + 1
     subsets = [list(c) for k in range(min(max_group_cols, len(group_options)) + 1)
                for c in combinations(group_options, k)]
-    for design, levels in DESIGNS.items():
-        for groups in subsets:
-            fc = design_forecasts(leaves, levels, groups, cut_idx, test_periods)
-            # Forecasts of a design built within groups are summed back to the common grain.
-            fc = fc.groupBy(*GRAIN, "method", "step").agg(F.sum("fct").alias("fct"))
-            yield design, "+".join(groups) or "none", fc, leaves, cut_idx
+    out = None
+    for k, stacked in stacked_designs(leaves, designs or DESIGNS, subsets).items():
+        fc = design_forecasts(stacked, [f"l{i + 1}" for i in range(k)], DESIGN_KEYS, cut_idx, test_periods)
+        out = fc if out is None else out.unionByName(fc)
+    # Forecasts of a design built within groups are summed back to the common grain.
+    fc = out.groupBy("design", "group_cols", *GRAIN, "method", "step").agg(F.sum("fct").alias("fct"))
+    return fc, leaves, cut_idx
 
 
 def compare_hierarchies(spark: SparkSession, data_dir: str, test_periods: int = 6,
                         group_options: Sequence[str] = ("salesorg",), max_group_cols: int = 3) -> DataFrame:
-    """RMSE, MAE and MAPE per design, group subset and method on the holdout months."""
-    scores = None
-    for design, subset, fc, leaves, cut_idx in _runs(spark, data_dir, test_periods, group_options, max_group_cols):
-        actual = (leaves.where(F.col("idx") >= cut_idx).groupBy(*GRAIN, "idx").agg(F.sum("y").alias("act"))
-                  .withColumn("step", (F.col("idx") - cut_idx + 1).cast("int")))
-        on = [F.col(f"a.{c}").eqNullSafe(F.col(f"f.{c}")) for c in GRAIN] + [F.col("a.step") == F.col("f.step")]
-        paired = actual.alias("a").join(fc.alias("f"), on, "left").select(
-            F.col("f.method").alias("method"), F.col("a.act").alias("act"),
-            (F.col("a.act") - F.coalesce(F.col("f.fct"), F.lit(0.0))).alias("e"))
-        score = paired.where(F.col("method").isNotNull()).groupBy("method").agg(
-            F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg(F.abs("e")).alias("mae"),
-            F.avg(F.try_divide(100 * F.abs("e"), F.abs("act"))).alias("mape"), F.count(F.lit(1)).alias("n"))
-        score = score.select(F.lit(design).alias("design"), F.lit(subset).alias("group_cols"), "method",
-                             "rmse", "mae", "mape", "n")
-        scores = score if scores is None else scores.unionByName(score)
-    return scores
+    """RMSE, MAE and MAPE per design, group subset and method on the holdout months.
+
+    Each actual of the holdout at material-customer grain is paired with the
+    forecast every design and method made for it.
+    """
+    fc, leaves, cut_idx = _runs(spark, data_dir, test_periods, group_options, max_group_cols)
+    actual = (leaves.where(F.col("idx") >= cut_idx).groupBy(*GRAIN, "idx").agg(F.sum("y").alias("act"))
+              .withColumn("step", (F.col("idx") - cut_idx + 1).cast("int")))
+    on = [F.col(f"a.{c}").eqNullSafe(F.col(f"f.{c}")) for c in GRAIN] + [F.col("a.step") == F.col("f.step")]
+    paired = actual.alias("a").join(fc.alias("f"), on).select(
+        "f.design", "f.group_cols", "f.method", F.col("a.act").alias("act"),
+        (F.col("a.act") - F.col("f.fct")).alias("e"))
+    return paired.groupBy("design", "group_cols", "method").agg(
+        F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg(F.abs("e")).alias("mae"),
+        F.avg(F.try_divide(100 * F.abs("e"), F.abs("act"))).alias("mape"), F.count(F.lit(1)).alias("n"))
 
 
 def select_hierarchy(spark: SparkSession, data_dir: str, test_periods: int = 6,
@@ -136,10 +164,10 @@ def select_hierarchy(spark: SparkSession, data_dir: str, test_periods: int = 6,
                                                      F.avg("mape").alias("mape"))
     # Designs times methods: a dozen rows.
     best = ranked.orderBy("rmse", "design", "method").first()
-    for design, subset, fc, leaves, cut_idx in _runs(spark, data_dir, test_periods, (), 0):
-        if design == best["design"]:
-            chosen = fc.where(F.col("method") == best["method"])
-            return chosen.select(F.lit(best["design"]).alias("design"), "method", *GRAIN, "step",
-                                 index_to_yyyymm(F.lit(cut_idx - 1) + F.col("step")).alias("calmonth"),
-                                 F.col("fct").alias("mean"), F.lit(best["rmse"]).alias("design_rmse"))
-    raise ValueError("no design was scored")
+    if best is None:
+        raise ValueError("no design was scored")
+    fc, _, cut_idx = _runs(spark, data_dir, test_periods, (), 0, {best["design"]: DESIGNS[best["design"]]})
+    chosen = fc.where(F.col("method") == best["method"])
+    return chosen.select(F.lit(best["design"]).alias("design"), "method", *GRAIN, "step",
+                         index_to_yyyymm(F.lit(cut_idx - 1) + F.col("step")).alias("calmonth"),
+                         F.col("fct").alias("mean"), F.lit(best["rmse"]).alias("design_rmse"))

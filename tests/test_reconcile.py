@@ -98,3 +98,33 @@ def test_distributed_mint_shrink_matches_dense(spark):
     for i, k in enumerate(keys):
         for s in range(h):
             assert got[(*k[1:], s + 1)] == pytest.approx(dense[i, s], rel=1e-7)
+
+
+def test_stacked_designs_equal_each_design_run_alone(spark, sf0001):
+    from pyspark.sql import functions as F
+    from demandlake.operators import reconcile as rec
+    from demandlake.plans import hierarchy_design as hd
+    leaves = rec.cut(hd.leaf_panel(spark, sf0001))
+    cut_idx = leaves.agg(F.max("idx")).first()[0] - 5
+    stacks = hd.stacked_designs(leaves, hd.DESIGNS, [[], ["salesorg"]])
+    stacked = hd.design_forecasts(stacks[3], ["l1", "l2", "l3"], hd.DESIGN_KEYS, cut_idx, 6)
+    stacked = (stacked.where((F.col("design") == "customer") & (F.col("group_cols") == "salesorg"))
+               .groupBy(*hd.GRAIN, "method", "step").agg(F.sum("fct").alias("fct")))
+    alone = hd.design_forecasts(leaves, hd.DESIGNS["customer"], ["salesorg"], cut_idx, 6)
+    alone = alone.groupBy(*hd.GRAIN, "method", "step").agg(F.sum("fct").alias("fct"))
+    key = lambda r: (r.material, r.cust_hie03 or "", r.method, r.step)
+    a, b = sorted(stacked.collect(), key=key), sorted(alone.collect(), key=key)
+    assert len(a) == len(b) > 0
+    for x, y in zip(a, b):
+        assert key(x) == key(y) and x.fct == pytest.approx(y.fct, rel=1e-9, abs=1e-9)
+
+
+def test_design_scores_cover_every_design_and_selection_takes_the_best(spark, sf0001):
+    from demandlake.plans import hierarchy_design as hd
+    scores = hd.compare_hierarchies(spark, sf0001).toPandas()
+    assert len(scores) == len(hd.DESIGNS) * 2 * len(hd.METHODS)
+    assert scores["n"].nunique() == 1 and (scores["rmse"] >= 0).all()
+    best = scores.groupby(["design", "method"])["rmse"].mean().reset_index().sort_values(["rmse", "design", "method"]).iloc[0]
+    chosen = hd.select_hierarchy(spark, sf0001).toPandas()
+    assert set(chosen["design"]) == {best["design"]} and set(chosen["method"]) == {best["method"]}
+    assert chosen["design_rmse"].iloc[0] == pytest.approx(best["rmse"])
