@@ -228,14 +228,18 @@ def mint(forecasts: DataFrame, residuals: DataFrame, levels: Sequence[str], grou
     y_long = forecasts.select(*node, "_node", F.col("step").alias("_col"), F.col("y").alias("_val"))
     weights = nodes_w.select(*gk, "_D")
 
-    def project(long: DataFrame, kind: str) -> DataFrame:
-        tagged = long.drop("_D").join(weights, gk).withColumn("_kind", F.lit(kind))
+    def project(long: DataFrame) -> DataFrame:
+        """WLS projection of every (kind, column) vector of ``long`` in one set of level passes."""
+        tagged = long.drop("_D").join(weights, gk)
         rec = wls(tagged.select(*node, "_kind", "_col", "_val", "_D"), levels, [*group, "_kind", "_col"],
                   y="_val", w="_D", out="_p")
         return rec.withColumn("_node", nid)
 
-    PU = cut(project(U_long, "u"))
-    Py = cut(project(y_long, "y"))
+    # The columns of U and the base forecasts are independent problems: projected together.
+    P = cut(project(U_long.drop("_D").withColumn("_kind", F.lit("u"))
+                    .unionByName(y_long.withColumn("_kind", F.lit("y")))))
+    PU = P.where(F.col("_kind") == "u")
+    Py = P.where(F.col("_kind") == "y")
     Q = U_long.join(PU.select(*gk, "_col", "_p"), [*gk, "_col"]).withColumn("_q", F.col("_val") - F.col("_p"))
     R = y_long.join(Py.select(*gk, "_col", "_p"), [*gk, "_col"]).withColumn("_rr", F.col("_val") - F.col("_p"))
     u_side = U_long.select(*gk, F.col("_col").alias("_a"), F.col("_val").alias("_u"), "_D")
@@ -278,5 +282,5 @@ def mint(forecasts: DataFrame, residuals: DataFrame, levels: Sequence[str], grou
     Uz = u_side.join(z, [*group, "_a"]).groupBy(*gk, "_k").agg(F.sum(F.col("_u") * F.col("_z")).alias("_uz"))
     adj = (y_long.join(Uz.withColumnRenamed("_k", "_col"), [*gk, "_col"], "left")
            .select(*node, "_node", "_col", (F.col("_val") - F.coalesce("_uz", F.lit(0.0))).alias("_val")))
-    final = project(adj, "f")
+    final = project(adj.withColumn("_kind", F.lit("f")))
     return final.select(*node, F.col("_col").cast("int").alias("step"), F.col("_p").alias("r"))
