@@ -184,12 +184,14 @@ def _css_arma(z: np.ndarray, p: int, q: int, with_mean: bool = True) -> tuple[fl
     target = w[p:]
     phi = np.linalg.lstsq(X, target, rcond=None)[0] if p else np.zeros(0)
     ar_res = target - (X @ phi if p else 0.0)
-    for th in thetas:
-        e = np.zeros_like(ar_res)
-        prev = 0.0
-        for t in range(len(ar_res)):
-            e[t] = ar_res[t] - th * prev
-            prev = e[t]
+    # The MA recursion e_t = r_t - theta e_(t-1) runs for every grid value at once.
+    E = np.empty((len(thetas), len(ar_res)))
+    prev = np.zeros(len(thetas))
+    for t in range(len(ar_res)):
+        prev = ar_res[t] - thetas * prev
+        E[:, t] = prev
+    for j, th in enumerate(thetas):
+        e = E[j]
         sse = float(e @ e)
         if sse < best[0]:
             best = (sse, phi, float(th), mu)

@@ -136,3 +136,24 @@ def test_prefix_fits_equal_a_refit_of_every_prefix(chain):
             assert np.array_equal(pre[n].sd, one.sd, equal_nan=True)
             if one.fitted is not None:
                 assert np.array_equal(pre[n].fitted, one.fitted)
+
+
+def test_arima_grid_recursion_matches_a_per_value_loop():
+    # The MA(1) grid runs as one vector recursion; each value must equal its own scalar loop.
+    rng = np.random.default_rng(8)
+    z = np.cumsum(rng.normal(0, 1, 40))
+    sse, phi, th, mu = tm._css_arma(z, 1, 1)
+    w = z - z.mean()
+    X = w[:-1, None]
+    phi1 = np.linalg.lstsq(X, w[1:], rcond=None)[0]
+    r = w[1:] - X @ phi1
+    best = (np.inf, None)
+    for cand in np.linspace(-0.9, 0.9, 19):
+        e, prev = np.zeros_like(r), 0.0
+        for t in range(len(r)):
+            e[t] = r[t] - cand * prev
+            prev = e[t]
+        s = float(e @ e)
+        if s < best[0]:
+            best = (s, float(cand))
+    assert sse == best[0] and th == best[1] and np.array_equal(phi, phi1)
