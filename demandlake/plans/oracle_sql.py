@@ -790,3 +790,28 @@ SCOPE_PLANTS_SQL = _with(LATEST_SNAP, ACTUALS) + """
 SELECT DISTINCT salesorg, plant FROM act_rows WHERE salesorg IN ('S100', 'S300')
 """
 
+
+def _profile_part(name: str, kind: str, table: str) -> str:
+    """One column's profile: distinct count (NULL one value), rows per value, ten smallest values."""
+    value = f"(CASE WHEN {name} = 0 THEN 0.0 ELSE {name} END)" if kind == "double" else name
+    order = f"CAST({value} AS DOUBLE)" if kind == "double" else name
+    text = f"CAST({value} AS VARCHAR)"
+    return f"""SELECT '{name.upper()}' AS fldnm,
+  count(DISTINCT {name}) + max(CASE WHEN {name} IS NULL THEN 1 ELSE 0 END) AS ucount,
+  count(*) AS n_rows,
+  (SELECT string_agg(v, '/' ORDER BY o) FROM (SELECT DISTINCT {order} AS o, {text} AS v FROM {table}
+     WHERE {name} IS NOT NULL ORDER BY o LIMIT 10)) AS examp0
+FROM {table}"""
+
+
+def column_profile_sql(table: str = "demand_snapshots") -> str:
+    """Reference SQL of the per-column profile, built from the table's declared schema."""
+    from ..sources.schemas import SCHEMAS
+    parts = [_profile_part(f.name, f.dataType.typeName(), table) for f in SCHEMAS[table].fields]
+    return ("WITH p AS (" + "\nUNION ALL\n".join(parts) + """)
+SELECT fldnm, CAST(ucount AS BIGINT) AS ucount, CAST(round(n_rows / ucount) AS BIGINT) AS ratio,
+       coalesce(CASE WHEN starts_with(examp0, '/') THEN '#' || examp0 ELSE examp0 END, '') AS examp FROM p""")
+
+
+COLUMN_PROFILE_SQL = column_profile_sql()
+

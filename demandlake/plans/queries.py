@@ -177,8 +177,12 @@ def column_profile(spark: SparkSession, data_dir: str, table: str = "demand_snap
     parts = []
     for f in df.schema.fields:
         kind = f.dataType.typeName()
-        num = F.col(f.name).cast("double") if kind in ("double", "float", "integer", "long") else F.lit(None).cast("double")
-        txt = F.col(f.name).cast("string")
+        col = F.col(f.name)
+        if kind in ("double", "float"):
+            # -0.0 and 0.0 are one value: count and print it once, as 0.0.
+            col = F.when(col == 0, F.lit(0.0).cast(f.dataType)).otherwise(col)
+        num = col.cast("double") if kind in ("double", "float", "integer", "long") else F.lit(None).cast("double")
+        txt = col.cast("string")
         parts.append(df.select(F.lit(f.name).alias("name"), F.lit(kind).alias("kind"),
                                num.alias("num"), txt.alias("txt")))
     long = parts[0]
