@@ -815,3 +815,40 @@ SELECT fldnm, CAST(ucount AS BIGINT) AS ucount, CAST(round(n_rows / ucount) AS B
 
 COLUMN_PROFILE_SQL = column_profile_sql()
 
+_SERIES_KEYS = "material, plant, salesorg"
+
+
+def _acf_cte(name: str, src: str, lags: list[int]) -> str:
+    """Per series of ``src`` (keys, calmonth, y): ``ss`` and the lagged cross sums ``s<k>``."""
+    leads = ", ".join(f"d * lead(d, {k}) OVER w AS p{k}" for k in lags)
+    sums = ", ".join(f"sum(p{k}) AS s{k}" for k in lags)
+    return f"""{name} AS (SELECT {_SERIES_KEYS}, sum(d * d) AS ss, {sums} FROM (
+  SELECT {_SERIES_KEYS}, d, {leads} FROM (
+    SELECT {_SERIES_KEYS}, calmonth, y - avg(y) OVER (PARTITION BY {_SERIES_KEYS}) AS d FROM {src})
+  WINDOW w AS (PARTITION BY {_SERIES_KEYS} ORDER BY calmonth)) GROUP BY ALL)"""
+
+
+def _diff_cte(name: str, src: str) -> str:
+    return f"""{name} AS (SELECT * FROM (SELECT {_SERIES_KEYS}, calmonth,
+  y - lag(y) OVER (PARTITION BY {_SERIES_KEYS} ORDER BY calmonth) AS y FROM {src}) WHERE y IS NOT NULL)"""
+
+
+def _r(alias: str, k: int) -> str:
+    return f"{alias}.s{k} / nullif({alias}.ss, 0)"
+
+
+def _sumsq(alias: str) -> str:
+    return " + ".join(f"({_r(alias, k)}) * ({_r(alias, k)})" for k in range(1, 11))
+
+
+ACF_FEATURES_SQL = ("WITH f AS (" + FILL_GAPS_SQL.strip() + "),\n"
+                    + f"y0 AS (SELECT {_SERIES_KEYS}, calmonth, q AS y FROM f),\n"
+                    + _diff_cte("y1", "y0") + ",\n" + _diff_cte("y2", "y1") + ",\n"
+                    + _acf_cte("x", "y0", list(range(1, 11)) + [12]) + ",\n"
+                    + _acf_cte("a", "y1", list(range(1, 11))) + ",\n"
+                    + _acf_cte("b", "y2", list(range(1, 11))) + f"""
+SELECT {_SERIES_KEYS}, {_r("x", 1)} AS x_acf1, {_sumsq("x")} AS x_acf10,
+       {_r("a", 1)} AS diff1_acf1, {_sumsq("a")} AS diff1_acf10,
+       {_r("b", 1)} AS diff2_acf1, {_sumsq("b")} AS diff2_acf10, {_r("x", 12)} AS seas_acf1
+FROM x LEFT JOIN a USING ({_SERIES_KEYS}) LEFT JOIN b USING ({_SERIES_KEYS})""")
+
