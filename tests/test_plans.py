@@ -66,3 +66,38 @@ def test_level_sales_label_patterns_match_a_filtered_master(spark, folder):
     key = lambda r: tuple((v is None, str(v)) for v in r)
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
     assert Tables(spark, d).materials.where(F.col("prdh2_tmd").rlike("Soap|Cream")).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pca_loadings_match_a_dense_eigendecomposition(spark, folder):
+    import os
+    import numpy as np
+    from conftest import data_root
+    from demandlake.plans.features import NUMERIC, pca_loadings
+    from demandlake.sources.tables import Tables
+    d = os.path.join(data_root(), folder)
+    got = pca_loadings(spark, d).toPandas()
+    m = Tables(spark, d).materials.select(*NUMERIC, "base_uom", "matl_type").toPandas().dropna(subset=NUMERIC)
+    cols = {c: m[c].astype(float) for c in NUMERIC}
+    for cat in ("base_uom", "matl_type"):
+        for v in sorted(m[cat].dropna().unique()):
+            cols[f"{cat}_{v}"] = (m[cat] == v).astype(float)
+    names = [c for c in cols if cols[c].std(ddof=1) > 0]
+    X = np.column_stack([(cols[c] - cols[c].mean()) / cols[c].std(ddof=1) for c in names])
+    vals, vecs = np.linalg.eigh(np.cov(X, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    assert sorted(set(got["variable"])) <= sorted(names)
+    # A component is defined only up to its eigenspace: one-hot columns of a
+    # category sum to one, so zero (or repeated) eigenvalues leave a basis of
+    # free choice. Compare the components whose eigenvalue stands alone.
+    gaps = np.abs(vals[:, None] - vals[None, :]) + np.eye(len(vals))
+    alone = [k for k in range(len(vals)) if vals[k] > 1e-9 and gaps[k].min() > 1e-6]
+    assert len(alone) >= len(vals) - len(["base_uom", "matl_type"]) - 1
+    for k in alone:
+        v = vecs[:, k]
+        v = -v if v[np.abs(v).argmax()] < 0 else v
+        top = sorted(range(len(v)), key=lambda i: (-v[i], names[i]))[:5]
+        rows = got[got["component"] == k + 1].sort_values("rank")
+        assert list(rows["variable"]) == [names[i] for i in top]
+        assert np.allclose(rows["loading"].to_numpy(), v[top], atol=1e-6)
