@@ -90,3 +90,30 @@ def test_backtest_models_scores_every_model_on_the_year(spark, sf0001):
     assert out["calmonth"].str.startswith("2024").all()
     assert np.allclose(out["e"], out["act"] - out["fct"], atol=1e-9)
     assert out["step"].between(1, 12).all()
+
+
+def test_models_by_level_follow_each_depths_chain(spark, sf0001):
+    out = hierarchy.models_by_level(spark, sf0001).toPandas()
+    allowed = {0: ("ARIMA", "ETS", "SNAIVE", "MEAN"), 1: ("ARIMA", "ETS", "SNAIVE", "MEAN"),
+               2: ("ETS", "SNAIVE", "MEAN"), 3: ("SNAIVE", "MEAN")}
+    for depth, models in out.groupby("depth")["model"]:
+        assert all(m.startswith(allowed[depth]) for m in models), depth
+    nodes = out.groupby(["depth", *hierarchy.LEVELS], dropna=False)
+    assert nodes["step"].apply(lambda s: sorted(s) == list(range(1, 13))).all()
+    # Seasonal naive at a leaf repeats the last twelve months of its history.
+    panel = hierarchy.node_panel(spark, sf0001).where("depth = 3").toPandas().sort_values("idx")
+    leaf = out[(out["depth"] == 3) & (out["model"] == "SNAIVE")].iloc[0]
+    hist = panel[panel["material"] == leaf["material"]]["y"].to_numpy()
+    got = out[(out["depth"] == 3) & (out["material"] == leaf["material"])].sort_values("step")["mean"].to_numpy()
+    assert np.allclose(got, hist[-12:])
+
+
+def test_accuracy_by_level_scores_base_and_reconciled_forecasts(spark, sf0001):
+    out = hierarchy.accuracy_by_level(spark, sf0001).toPandas()
+    assert set(out["method"]) == {"ets", "mint_shrink"}
+    assert set(out["depth"]) == {0, 1, 2, 3}
+    assert (out["rmse"] >= out["mae"] - 1e-9).all() and (out["mae"] >= 0).all()
+    # Both methods score the same nodes per origin and depth.
+    nodes = out.pivot_table(index=["versmon", "depth"], columns="method", values="nodes")
+    assert (nodes["ets"] == nodes["mint_shrink"]).all()
+    assert out.loc[out["depth"] == 0, "nodes"].eq(1).all()
