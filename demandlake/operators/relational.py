@@ -64,6 +64,23 @@ def present_in(left: DataFrame, right: DataFrame, keys: dict[str, str]) -> DataF
     return left.join(right, cond, "left_semi")
 
 
+def apply_per_group(df: DataFrame, keys: Sequence[str], fn, schema) -> DataFrame:
+    """``df.groupBy(keys).applyInPandas(fn, schema)`` with the groups spread over every shuffle partition.
+
+    Adaptive execution merges small shuffle partitions by their bytes. Grouped
+    model fits are small in bytes but heavy in compute, so merged partitions
+    would run many fits in one task. The groups are hashed to a bucket and
+    repartitioned to the configured count on it; a repartition with an explicit
+    count is not merged, and grouping by bucket and keys reuses it without
+    another shuffle. ``fn`` sees an extra ``_bucket`` column.
+    """
+    keys = list(keys)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
+    spread = df.withColumn("_bucket", bucket).repartition(n, "_bucket")
+    return spread.groupBy("_bucket", *keys).applyInPandas(fn, schema)
+
+
 def is_blank(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.isNull() | (F.trim(col) == "")

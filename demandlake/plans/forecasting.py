@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.errors import ERROR_COLUMNS, error_columns
 from ..operators import ts_models as tm
 from ..operators.models import DRIFT, MEAN, NAIVE, SNAIVE, TREND, lag_count, origin_statistics, simple_forecasts
+from ..operators.relational import apply_per_group
 from ..sources.snapshots import SERIES, monthly_actuals
 from ..sources.tables import Tables
 from .panels import _idx, actual_panel
@@ -66,7 +67,7 @@ def fit_series(panel: DataFrame, keys: Sequence[str], chain: tuple[str, ...], ho
         out["upper_bound"] = fit.mean + z * fit.sd
         return out
 
-    return panel.select(*keys, "idx", "y").groupBy(*keys).applyInPandas(run, _forecast_schema(keys))
+    return apply_per_group(panel.select(*keys, "idx", "y"), keys, run, _forecast_schema(keys))
 
 
 def forecast_ets(spark: SparkSession, data_dir: str, horizon: int = 12, level: float = 95.0) -> DataFrame:
@@ -113,7 +114,7 @@ def model_table(panel: DataFrame, keys: Sequence[str], chain: tuple[str, ...] =
         row["aicc"] = fit.aicc if np.isfinite(fit.aicc) else np.nan
         return pd.DataFrame([row]).astype({"n": "int32"})
 
-    return panel.select(*keys, "idx", "y").groupBy(*keys).applyInPandas(run, schema)
+    return apply_per_group(panel.select(*keys, "idx", "y"), keys, run, schema)
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def origin_forecasts(panel: DataFrame, keys: Sequence[str], models: dict[int, tu
             out.insert(0, k, pdf[k].iloc[0])
         return out[[*keys, "versmon", "model", "step", "calmonth", "fct"]].astype({"model": "int32", "step": "int32"})
 
-    return panel.select(*keys, "idx", "y").groupBy(*keys).applyInPandas(run, schema)
+    return apply_per_group(panel.select(*keys, "idx", "y"), keys, run, schema)
 
 
 def backtest_models(spark: SparkSession, data_dir: str, first_origin: str = "202301", last_origin: str = "202411",
@@ -182,7 +183,7 @@ def decompose(panel: DataFrame, keys: Sequence[str], trend_window: int = 7) -> D
         out["adjusted"] = y - season
         return out
 
-    return panel.select(*keys, "idx", "y").groupBy(*keys).applyInPandas(run, schema)
+    return apply_per_group(panel.select(*keys, "idx", "y"), keys, run, schema)
 
 
 def stl_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +301,7 @@ def feature_table(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
         row = {k: pdf[k].iloc[0] for k in keys} | {f: feats.get(f, np.nan) for f in FEATURES}
         return pd.DataFrame([row])
 
-    return panel.select(*keys, "idx", "y").groupBy(*keys).applyInPandas(run, schema)
+    return apply_per_group(panel.select(*keys, "idx", "y"), keys, run, schema)
 
 
 def series_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from ..functions.calendar import index_to_yyyymm, month_index, months_diff
 from ..operators import reconcile as rec
 from ..operators import ts_models as tm
 from ..operators.panel import fill_gaps, with_index
+from ..operators.relational import apply_per_group
 from ..sources.snapshots import actual_rows, latest_loads
 from ..sources.tables import Tables
 from .panels import _idx
@@ -213,7 +214,7 @@ def _origin_fits(panel: DataFrame, levels: Sequence[str], chain_by_depth: dict[i
             out.insert(1 + i, c, pdf[c].iloc[0])
         return out.astype({"depth": "int32", "pos": "int32"})
 
-    return panel.groupBy("depth", *levels).applyInPandas(run, schema)
+    return apply_per_group(panel, ["depth", *levels], run, schema)
 
 
 def hierarchical_backtest(spark: SparkSession, data_dir: str, first_origin: str = "202301",
