@@ -101,3 +101,13 @@ def test_pca_loadings_match_a_dense_eigendecomposition(spark, folder):
         rows = got[got["component"] == k + 1].sort_values("rank")
         assert list(rows["variable"]) == [names[i] for i in top]
         assert np.allclose(rows["loading"].to_numpy(), v[top], atol=1e-6)
+
+
+def test_grouped_fits_read_an_explicit_count_bucket_exchange(spark, sf0001):
+    from demandlake.plans import forecasting
+    plan = _plan(forecasting.forecast_ets(spark, sf0001))
+    # One explicit-count exchange on the bucket feeds the grouped fit; no second shuffle on the keys.
+    assert plan.count("hashpartitioning(_bucket") == 1 and "REPARTITION_BY_NUM" in plan
+    fit = plan[plan.index("FlatMapGroupsInPandas"):]
+    first_exchange = fit[fit.index("Exchange"):].split("\n")[0]
+    assert "_bucket" in first_exchange, first_exchange
