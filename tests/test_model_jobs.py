@@ -117,3 +117,32 @@ def test_accuracy_by_level_scores_base_and_reconciled_forecasts(spark, sf0001):
     nodes = out.pivot_table(index=["versmon", "depth"], columns="method", values="nodes")
     assert (nodes["ets"] == nodes["mint_shrink"]).all()
     assert out.loc[out["depth"] == 0, "nodes"].eq(1).all()
+
+
+@pytest.mark.parametrize("job,weight", [("reconcile_ols", None), ("reconcile_wls_struct", "leaves")])
+def test_least_squares_reconciliation_equals_a_dense_solve(spark, sf0001, job, weight):
+    levels = hierarchy.LEVELS
+    tree = hierarchy.stored_forecast_tree(spark, sf0001).toPandas()
+    got = getattr(hierarchy, job)(spark, sf0001).toPandas()
+    key = ["depth", *levels]
+
+    def node_key(r):
+        return (int(r["depth"]), *[None if pd.isna(r[c]) else r[c] for c in levels])
+
+    checked = 0
+    for (v, m), nodes in tree.groupby(["versmon", "calmonth"]):
+        nodes = nodes.sort_values(key, na_position="first").reset_index(drop=True)
+        leaves = nodes[nodes["depth"] == len(levels)].reset_index(drop=True)
+        # Summing matrix: a node covers a leaf when the leaf's first `depth` levels equal the node's.
+        S = np.array([[float(all(lf[c] == nd[c] for c in levels[:int(nd["depth"])])) for _, lf in leaves.iterrows()]
+                      for _, nd in nodes.iterrows()])
+        w = nodes[weight].to_numpy(dtype=float) if weight else np.ones(len(nodes))
+        Wi = np.diag(1 / w)
+        yhat = nodes["y"].to_numpy(dtype=float)
+        want = S @ np.linalg.solve(S.T @ Wi @ S, S.T @ Wi @ yhat)
+        part = got[(got["versmon"] == v) & (got["calmonth"] == m)]
+        gmap = {node_key(r): r["q"] for _, r in part.iterrows()}
+        for i, (_, nd) in enumerate(nodes.iterrows()):
+            assert gmap[node_key(nd)] == pytest.approx(want[i], rel=1e-7, abs=1e-6)
+        checked += 1
+    assert checked == tree.groupby(["versmon", "calmonth"]).ngroups > 0
