@@ -119,12 +119,20 @@ def test_accuracy_by_level_scores_base_and_reconciled_forecasts(spark, sf0001):
     assert out.loc[out["depth"] == 0, "nodes"].eq(1).all()
 
 
-@pytest.mark.parametrize("job,weight", [("reconcile_ols", None), ("reconcile_wls_struct", "leaves")])
+@pytest.mark.parametrize("job,weight", [("reconcile_ols", None), ("reconcile_wls_struct", "leaves"),
+                                        ("reconcile_wls_var", "mse")])
 def test_least_squares_reconciliation_equals_a_dense_solve(spark, sf0001, job, weight):
     levels = hierarchy.LEVELS
     tree = hierarchy.stored_forecast_tree(spark, sf0001).toPandas()
     got = getattr(hierarchy, job)(spark, sf0001).toPandas()
     key = ["depth", *levels]
+    if weight == "mse":
+        # Mean squared stored one-step error per node; the leaf count where a node has none.
+        res = hierarchy.stored_residuals(spark, sf0001).toPandas()
+        res["e2"] = res["e"] ** 2
+        mse = res.groupby(key, dropna=False)["e2"].mean().rename("mse").reset_index()
+        tree = tree.merge(mse, on=key, how="left")
+        tree["mse"] = np.maximum(tree["mse"].fillna(tree["leaves"]), 1e-9)
 
     def node_key(r):
         return (int(r["depth"]), *[None if pd.isna(r[c]) else r[c] for c in levels])
