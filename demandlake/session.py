@@ -33,15 +33,15 @@ def build_session(app_name: str = "demandlake", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names.
+    """Return the shared folder for checkpoints and intermediate tables.
 
-    Jobs that cut lineage write there. The folder comes from
-    ``spark.checkpoint.dir``; a job never invents a machine-local one.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a
+    folder inside the warehouse is used, which all executors share as well; a
+    job never falls back to a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
