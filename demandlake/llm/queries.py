@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_id, mixing, near_dedup, token_store, url_filter, warc
+from . import decontaminate, embedding_dedup, language_id, line_templates, mixing, near_dedup, token_store, url_filter, warc
 from .scratch import new_folder
 
 
@@ -63,3 +63,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, data_dir, "pages"), folder)
     return (warc.read_archives(spark, folder, payload=False)
             .select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate class of every embedding."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.without_boilerplate(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it."""
+    return decontaminate.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
