@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, embedding_dedup, language_id, line_templates, mixing, near_dedup, token_store, url_filter, warc
+from . import decontaminate, embedding_dedup, language_id, line_templates, mixing, near_dedup, pii, token_store, url_filter, warc
 from .scratch import new_folder
 
 
@@ -78,3 +78,9 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it."""
     return decontaminate.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document, by patterns and a tagger trained on passages they label."""
+    docs = _table(spark, data_dir, "documents")
+    return pii.find_personal_data(docs, pii.fit(pii.labelled_passages(docs))).withColumnRenamed("id", "doc_id")
