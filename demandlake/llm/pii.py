@@ -23,7 +23,7 @@ from .sequence_tagger import WINDOW, Tagger, symbols
 KINDS = ("email", "ip", "card", "phone")
 STRIDE = WINDOW // 2
 #: The tagger is trained on about this many labelled passages.
-SAMPLE, EPOCHS = 800, 12
+SAMPLE, EPOCHS = 500, 12
 WINDOWS_AT_ONCE = 256
 
 Span = tuple[str, int, int]

@@ -96,7 +96,7 @@ class Tagger:
             grads["input"][d] = chosen @ d_gates[:, d].reshape(-1, 4 * HIDDEN)
         return loss, {k: g / n for k, g in grads.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, epochs: int, batch: int = 64, rate: float = 0.02) -> Tagger:
+    def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, epochs: int, batch: int = 100, rate: float = 0.02) -> Tagger:
         """Train on symbol rows ``x`` and their tags ``y``."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square, step = {k: np.zeros_like(v) for k, v in self.weights.items()}, 0
