@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from io import BytesIO
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from .shingles import mix
 
 CACHED_WORDS = 700_000
-WORDS_AT_ONCE = 2_000
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 2_000, 64
 SLOTS_PER_KEY = 1.3
 _PUNCTUATION = b".,;:!?"
 
@@ -68,15 +69,14 @@ class WordEncoder(dict):
     def learn(self, words: set[bytes]) -> None:
         """Encode words not seen so far, single letter runs many at a time."""
         self[b""] = b""
-        cores = {self._core(w) for w in words}
-        ends = {w[len(self._core(w)):] for w in words}
-        plain, other = [], []
-        for w in self._new(cores | ends):
-            text = w.decode()
-            (plain if text.isalpha() else other).append((w, text))
+        cores = {w: self._core(w) for w in words}
+        wanted = list(self._new({*cores.values(), *(w[len(core):] for w, core in cores.items())}))
+        texts = b"\n".join(wanted).decode().split("\n") if wanted else []
+        plain = [x for x in zip(wanted, texts) if x[1].isalpha()]
+        other = [x for x in zip(wanted, texts) if not x[1].isalpha()]
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at:at + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(" ".join(t for _, t in part), add_special_tokens=False).ids, dtype=self.dtype)
+            ids = np.array(self.tokenizer.encode(" ".join([t for _, t in part]), add_special_tokens=False).ids, dtype=self.dtype)
             stops = np.flatnonzero(self.closes[ids]) + 1
             if len(stops) != len(part) or stops[-1] != len(ids):
                 other += part
@@ -89,19 +89,26 @@ class WordEncoder(dict):
             part = other[at:at + WORDS_AT_ONCE]
             for (w, _), e in zip(part, self.tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False)):
                 self[w] = self._bytes(e.ids)
-        for w in self._new(words):
-            core = self._core(w)
-            self[w] = self[core] + self[w[len(core):]]
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-            self.learn(self._new(words))
-            return b"".join(map(self.__getitem__, words))
+        for w, core in cores.items():
+            if w not in self:
+                self[w] = self[core] + self[w[len(core):]]
+
+    def encode_all(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """Ids of each text.
+
+        The distinct words of ``TEXTS_AT_ONCE`` texts are looked up once, into a
+        table small enough for the processor's cache.
+        """
+        texts = iter(texts)
+        while part := [t.split() for t in islice(texts, TEXTS_AT_ONCE)]:
+            known = {w: self.get(w) for w in set().union(*part)}
+            if new := {w for w, ids in known.items() if ids is None}:
+                if len(self) > CACHED_WORDS:
+                    self.clear()
+                self.learn(new)
+                known.update((w, self[w]) for w in new)
+            for words in part:
+                yield b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -222,8 +229,8 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, i
             for batch in batches:
                 keys.append(batch.column(0))
                 texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
-                for value in texts:
-                    data = encoder.encode(value.as_py()) + end
+                for ids in encoder.encode_all(value.as_py() for value in texts):
+                    data = ids + end
                     out.write(data)
                     sizes.append(len(data) // width)
         if not sizes:
