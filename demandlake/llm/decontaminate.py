@@ -19,7 +19,8 @@ BROADCAST_WINDOWS = 1_000_000
 
 NUMBER, NAME, UNIT = "ᴺ", "ᴬ", "ᵁ"
 _NUMBERS = r"\p{N}+(?:[.,:/]\p{N}+)*"
-_NAMES = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}+"
+#: A capitalised word within a sentence.
+_NAMES = r"\p{Lu}(?<=[\p{Ll}\p{N},;] .)\p{Ll}+"
 #: Units of measure and money that follow a number.
 _UNITS = (f"(?<={NUMBER} )(?:mm|cm|m|km|inches|feet|miles|mg|g|kg|tons|pounds|ml|l|litres|liters|seconds|minutes|hours|days|weeks|months|years|"
           r"dollars|euros|cents|percent|degrees)\b")
@@ -43,9 +44,10 @@ def windows(texts: DataFrame, id: str, text: str) -> DataFrame:
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = texts.select(F.col(id).alias("id"), template(whole).alias("tokens"), _tokens(whole).alias("raw")).where(F.size("tokens") >= WINDOW)
-    hashes = F.transform(F.sequence(F.lit(1), F.size("tokens") - WINDOW + 1), lambda i: F.xxhash64(F.slice("tokens", i, WINDOW)))
-    return (rows.select("id", "raw", F.posexplode(hashes).alias("at", "window"))
-            .select("id", "at", "window", F.slice("raw", F.col("at") + 1, WINDOW).alias("words")))
+    keyed = rows.select("id", "raw", F.transform("tokens", lambda t: F.xxhash64(t)).alias("keys"))
+    window = F.xxhash64(*[F.get("keys", F.col("at") + k) for k in range(WINDOW)])
+    return (keyed.select("id", "raw", "keys", F.explode(F.sequence(F.lit(0), F.size("keys") - WINDOW)).alias("at"))
+            .select("id", "at", window.alias("window"), F.slice("raw", F.col("at") + 1, WINDOW).alias("words")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
