@@ -8,7 +8,7 @@ from demandlake.plans.classification import classify_demand
 from demandlake.plans.oracle_sql import DEMAND_CLASSES_SQL
 from demandlake.sources.sales import current_sales_rows
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 
 def _monthly(spark, series):

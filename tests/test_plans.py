@@ -56,7 +56,7 @@ def test_label_filter_is_case_sensitive_and_null_safe(spark):
 def test_level_sales_label_patterns_match_a_filtered_master(spark, folder):
     import os
     from pyspark.sql import functions as F
-    from conftest import data_root
+    from table_checks import data_root
     from demandlake.sources.tables import Tables
     d = os.path.join(data_root(), folder)
     got = aggregates.level_sales(spark, d, level="prdh2_tmd", like={"prdh2_tmd": "Soap|Cream"},
@@ -72,7 +72,7 @@ def test_level_sales_label_patterns_match_a_filtered_master(spark, folder):
 def test_pca_loadings_match_a_dense_eigendecomposition(spark, folder):
     import os
     import numpy as np
-    from conftest import data_root
+    from table_checks import data_root
     from demandlake.plans.features import NUMERIC, pca_loadings
     from demandlake.sources.tables import Tables
     d = os.path.join(data_root(), folder)

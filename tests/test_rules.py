@@ -9,7 +9,7 @@ from demandlake.sources.tables import Tables
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_output_columns_follow_the_rules(spark, folder):
     import os
-    from conftest import data_root
+    from table_checks import data_root
     d = os.path.join(data_root(), folder)
     rules = load_rules(Tables(spark, d).transform_rules, "daily_sales")
     expected = []
