@@ -20,6 +20,8 @@ DOCUMENTS = 5
 #: Share of the lines of a leaf that fixes a token, and of tokens a line must share.
 FIXED, FITS = 0.5, 0.6
 FIELD = "<*>"
+#: A broadcast of this many leaves takes about 50 MB; more are joined by a shuffle.
+BROADCAST_LEAVES = 1_000_000
 
 
 def without_boilerplate(docs: DataFrame, id: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:
@@ -33,16 +35,18 @@ def without_boilerplate(docs: DataFrame, id: str = "doc_id", text: str = "text",
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
     keyed = lines.select("_id", "_at", leaf.alias("leaf"), F.xxhash64("tokens").alias("same"), "tokens")
 
-    # Equal token rows are summed first, so that a line found everywhere weighs one row.
-    kinds = written(keyed.groupBy("leaf", "same").agg(F.count("*").alias("n"), F.min("_id").alias("low"), F.max("_id").alias("high"), F.first("tokens").alias("tokens")), "lines")
-    seen = kinds.groupBy("leaf").agg(F.sum("n").alias("lines"), F.min("low").alias("low"), F.max("high").alias("high")).where(f"lines >= {documents} and low <> high")
-    shared = kinds.join(seen.select("leaf", "lines"), "leaf")
+    # Only hashes of all lines are shuffled; tokens follow for leaves that several documents share.
+    keys = written(keyed.select("_id", "_at", "leaf", "same"), "lines")
+    seen = written(keys.groupBy("leaf").agg(F.count("*").alias("lines"), F.min("_id").alias("low"), F.max("_id").alias("high"))
+                   .where(f"lines >= {documents} and low <> high").select("leaf", "lines"), "leaves")
+    leaves = F.broadcast(seen) if seen.count() <= BROADCAST_LEAVES else seen
+    shared = written(keyed.join(leaves, "leaf").groupBy("leaf", "lines", "same").agg(F.count("*").alias("n"), F.first("tokens").alias("tokens")), "kinds")
     fixed = (shared.select("leaf", "lines", "n", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "lines", "place", "token").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= FIXED * F.col("lines")).select("leaf", "place", "token"))
     own = shared.select("leaf", "same", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
     fitting = own.join(fixed, ["leaf", "place", "token"]).groupBy("leaf", "same", "size").count().where(F.col("count") >= FITS * F.col("size")).select("leaf", "same")
 
-    places = written(keyed.select("_id", "_at", "leaf", "same").join(fitting, ["leaf", "same"]).select("leaf", "_id", "_at"), "places")
+    places = written(keys.join(fitting, ["leaf", "same"]).select("leaf", "_id", "_at"), "places")
     templates = places.select("leaf", "_id").distinct().groupBy("leaf").count().where(F.col("count") >= documents).select("leaf")
     dropped = places.join(templates, "leaf").groupBy("_id").agg(F.collect_set("_at").alias("_drop"))
 
