@@ -40,18 +40,15 @@ class Tables:
 
 
 def extract(df: DataFrame, where: str | Column | None = None, fields: Sequence[str] | None = None,
-            rowcount: int | None = None, source: str | None = None) -> DataFrame:
+            source: str | None = None) -> DataFrame:
     """A filtered, projected extract of any Spark source, tagged with where it came from.
 
-    No ``fields`` keeps every column. ``rowcount`` caps the extract, as a
-    sample pull from a source system does; without it every matching row is
-    kept. The filter and projection reach the scan of a file source.
+    No ``fields`` keeps every column; every matching row is kept. The filter and
+    projection reach the scan of a file source.
     """
     out = df if where is None else df.where(where)
     if fields:
         out = out.select(*fields)
-    if rowcount is not None:
-        out = out.limit(rowcount)
     if source is not None:
         out = out.withColumn("source", F.lit(source))
     return out

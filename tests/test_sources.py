@@ -61,7 +61,6 @@ def test_extract_filters_projects_caps_and_tags(spark):
     assert out.columns == ["id", "material", "source"]
     assert sorted(r.id for r in rows) == [i for i in range(20) if i % 3 == 1]
     assert {r.source for r in rows} == {"erp"}
-    assert extract(df, "grp = 1", rowcount=2).count() == 2
     assert extract(df).columns == df.columns and extract(df).count() == 20
 
 
