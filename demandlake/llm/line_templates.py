@@ -3,8 +3,9 @@
 A line's leaf is given by its number of tokens and its first ``DEPTH`` tokens,
 with tokens that hold digits generalised. Within a leaf, the template keeps at
 each place the token that most lines share and leaves the other places open.
-Lines that fit their leaf's template, seen in enough documents, are boilerplate
-and are dropped everywhere. Everything is DataFrame work.
+A line that does not fit it but recurs token for token is a template of its own.
+Lines whose template is seen in enough documents are boilerplate and are dropped
+everywhere. Everything is DataFrame work.
 """
 
 from __future__ import annotations
@@ -46,9 +47,11 @@ def without_boilerplate(docs: DataFrame, id: str = "doc_id", text: str = "text",
     own = shared.select("leaf", "same", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
     fitting = own.join(fixed, ["leaf", "place", "token"]).groupBy("leaf", "same", "size").count().where(F.col("count") >= FITS * F.col("size")).select("leaf", "same")
 
-    places = written(keys.join(fitting, ["leaf", "same"]).select("leaf", "_id", "_at"), "places")
-    templates = places.select("leaf", "_id").distinct().groupBy("leaf").count().where(F.col("count") >= documents).select("leaf")
-    dropped = places.join(templates, "leaf").groupBy("_id").agg(F.collect_set("_at").alias("_drop"))
+    kinds = (shared.select("leaf", "same", "n").join(fitting.withColumn("fits", F.lit(True)), ["leaf", "same"], "left").where(f"fits or n >= {documents}")
+             .select("leaf", "same", F.when(F.col("fits"), F.col("leaf")).otherwise(F.col("same")).alias("template")))
+    places = written(keys.join(kinds, ["leaf", "same"]).select("template", "_id", "_at"), "places")
+    templates = places.select("template", "_id").distinct().groupBy("template").count().where(F.col("count") >= documents).select("template")
+    dropped = places.join(templates, "template").groupBy("_id").agg(F.collect_set("_at").alias("_drop"))
 
     found = docs.join(dropped, docs[id] == F.col("_id"), "left")
     drop = F.coalesce("_drop", F.array().cast("array<int>"))

@@ -127,3 +127,11 @@ def test_recurring_line_templates_are_dropped(spark):
     got = {r.doc_id: r for r in line_templates.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
     assert all(got[i].text == f"{b}\n\nend {b}" and (got[i].n_lines, got[i].n_dropped) == (4, 1) for i, b in enumerate(body))
     assert got[50].text is None and got[51].text == "" and re.match("Copyright", got[None].text)
+
+
+def test_a_line_repeated_word_for_word_is_dropped_among_many_that_begin_like_it(spark):
+    rng = random.Random(11)
+    rows = [(i, f"we met again in {words(rng, 9)}", "s", "x") for i in range(40)]
+    rows += [(i, "we met again in order to thank all partners who sponsor this page", "s", "x") for i in range(40, 46)]
+    got = {r.doc_id: r.n_dropped for r in line_templates.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: int(i >= 40) for i in range(46)}
