@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.calendar import index_to_yyyymm
+from ..sources.snapshots import SERIES
 from ..sources.tables import Tables
+from .accuracy import filled_actuals
 
 MAX_LEVELS = 1000
 
@@ -38,11 +41,32 @@ def one_hot_wide(df: DataFrame, columns: Sequence[str], levels: dict[str, list[s
 def one_hot(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("base_uom", "matl_type")) -> DataFrame:
     """One-hot levels of the material master in long form: material, column, level, 0/1."""
     m = Tables(spark, data_dir).materials
-    levels = levels_of(m, columns)
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("level"),
-                               F.coalesce((F.col(c) == v).cast("int"), F.lit(0)).alias("value"))
-                      for c in columns for v in levels[c]])
-    return m.select("material", F.explode(cells).alias("_c")).select("material", "_c.*")
+    own = m.select("material", F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("own")) for c in columns])).alias("_c"))
+    own = own.select("material", "_c.*")
+    levels = own.where("own is not null").select("column_name", F.col("own").alias("level")).distinct()
+    return own.join(levels, "column_name").select("material", "column_name", "level", F.coalesce((F.col("own") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
+
+
+def shift_features(spark: SparkSession, data_dir: str, width: int = 12) -> DataFrame:
+    """Largest shift in level and in variance of each monthly series, and its month.
+
+    Every month with ``width`` months before it and ``width`` from it on is a
+    candidate; the earliest of equal shifts (to six decimals) wins. Shorter
+    series have nulls.
+    """
+    series = Window.partitionBy(*SERIES).orderBy("idx")
+    before, after = series.rowsBetween(-width, -1), series.rowsBetween(0, width - 1)
+    whole = (F.count("y").over(before) == width) & (F.count("y").over(after) == width)
+
+    def shift(measure):
+        size = F.round(F.abs(measure("y").over(after) - measure("y").over(before)), 6)
+        return F.when(whole, F.struct(size.alias("size"), (-F.col("idx")).alias("first")))
+
+    found = (filled_actuals(Tables(spark, data_dir).demand_snapshots).select(*SERIES, shift(F.avg).alias("level"), shift(F.var_samp).alias("var"))
+             .groupBy(*SERIES).agg(F.max("level").alias("level"), F.max("var").alias("var")))
+    month = lambda c: F.when(F.col(c).isNotNull(), index_to_yyyymm(-F.col(f"{c}.first")))
+    return found.select(*SERIES, F.col("level.size").alias("level_shift"), month("level").alias("level_month"),
+                        F.col("var.size").alias("var_shift"), month("var").alias("var_month"))
 
 
 NUMERIC = ["bu2_pal", "bu2_cs", "bu2_lay", "bu2_kg"]

@@ -852,3 +852,53 @@ SELECT {_SERIES_KEYS}, {_r("x", 1)} AS x_acf1, {_sumsq("x")} AS x_acf10,
        {_r("b", 1)} AS diff2_acf1, {_sumsq("b")} AS diff2_acf10, {_r("x", 12)} AS seas_acf1
 FROM x LEFT JOIN a USING ({_SERIES_KEYS}) LEFT JOIN b USING ({_SERIES_KEYS})""")
 
+
+CATALOG_TEXT_JOIN_SQL = """
+SELECT c.tabname, posit, c.fieldnm, txtsh, txtlg, infoarea, keyflag, datatype, leng
+FROM field_catalog c LEFT JOIN field_texts t ON t.tabname = c.tabname AND t.fieldnm = c.fieldnm AND langu = 'EN'
+WHERE infoarea IN ('SALES', 'MASTER')
+"""
+
+CATALOG_PROJECTION_SQL = """
+WITH cells AS (
+  UNPIVOT (SELECT soldto AS k1, salesorg AS k2, * FROM customer_master)
+  ON soldto, salesorg, cust_hie01, cust_hie02, cust_hie03, cust_hie04, distr_chan, name1 INTO NAME f VALUE v),
+grid AS (
+  SELECT soldto, salesorg, fieldnm FROM customer_master,
+    (SELECT DISTINCT upper(fieldnm) AS fieldnm FROM field_catalog WHERE tabname = 'customer_master' AND relevant = 'YES'
+       AND lower(fieldnm) IN ('soldto', 'salesorg', 'cust_hie01', 'cust_hie02', 'cust_hie03', 'cust_hie04', 'distr_chan', 'name1')))
+SELECT soldto, salesorg, fieldnm, v AS value
+FROM grid LEFT JOIN cells ON k1 = soldto AND k2 = salesorg AND upper(f) = fieldnm
+"""
+
+VALID_MASTER_JOIN_SQL = """
+SELECT * FROM material_sales
+WHERE material IN (SELECT material FROM materials) AND material IN (SELECT material FROM material_plants)
+"""
+
+CUSTOM_MEASURES_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, a AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+f AS (SELECT material, plant, salesorg, versmon, calmonth, sum(demnd_qty) AS fct FROM snap WHERE vtype = '060' AND ftype = '1' GROUP BY ALL),
+p AS (SELECT *, abs(act - fct) AS ae FROM a JOIN f USING (material, plant, salesorg, calmonth)),
+m AS (SELECT material, plant, salesorg, sqrt(avg(ae * ae)) AS rmse, avg(100 * ae / nullif(act, 0)) AS ape, avg(100 * ae / nullif(fct, 0)) AS epe FROM p GROUP BY ALL)
+SELECT material, plant, salesorg, 'RMSE' AS measure, rmse AS value FROM m
+UNION ALL SELECT material, plant, salesorg, 'APE', ape FROM m
+UNION ALL SELECT material, plant, salesorg, 'APA', 100 - ape FROM m
+UNION ALL SELECT material, plant, salesorg, 'EPE', epe FROM m
+UNION ALL SELECT material, plant, salesorg, 'EPA', 100 - epe FROM m
+"""
+
+SHIFT_FEATURES_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, a AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+sp AS (SELECT material, plant, salesorg, min(strptime(calmonth, '%Y%m')) AS lo, max(strptime(calmonth, '%Y%m')) AS hi FROM a GROUP BY ALL),
+g AS (SELECT material, plant, salesorg, strftime(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)), '%Y%m') AS calmonth FROM sp),
+z AS (SELECT g.*, coalesce(act, 0) AS y FROM g LEFT JOIN a USING (material, plant, salesorg, calmonth)),
+s AS (SELECT material, plant, salesorg, calmonth, count(*) OVER b = 12 AND count(*) OVER f = 12 AS whole,
+             round(abs(avg(y) OVER f - avg(y) OVER b), 6) AS l, round(abs(var_samp(y) OVER f - var_samp(y) OVER b), 6) AS v
+      FROM z WINDOW b AS (PARTITION BY material, plant, salesorg ORDER BY calmonth ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING),
+                    f AS (PARTITION BY material, plant, salesorg ORDER BY calmonth ROWS BETWEEN CURRENT ROW AND 11 FOLLOWING)),
+best AS (SELECT material, plant, salesorg, max(l) FILTER (whole) AS level_shift, max(v) FILTER (whole) AS var_shift FROM s GROUP BY ALL)
+SELECT material, plant, salesorg, level_shift, min(calmonth) FILTER (whole AND l = level_shift) AS level_month,
+       var_shift, min(calmonth) FILTER (whole AND v = var_shift) AS var_month
+FROM best JOIN s USING (material, plant, salesorg) GROUP BY ALL
+"""

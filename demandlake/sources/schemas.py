@@ -58,6 +58,10 @@ SCHEMAS: dict[str, StructType] = {
     "transform_rules": _schema(
         ("ohdest", S), ("posit", I), ("datatype", S), ("fldnm_in", S), ("fieldtp", S),
         ("trnsfrm", S), ("fldnm_out", S), ("where_clause", S)),
+    "field_catalog": _schema(
+        ("tabname", S), ("fieldnm", S), ("posit", I), ("infoarea", S), ("keyflag", S),
+        ("datatype", S), ("leng", I), ("relevant", S)),
+    "field_texts": _schema(("tabname", S), ("fieldnm", S), ("langu", S), ("txtsh", S), ("txtlg", S)),
 }
 
 # Rule-table type names and the Spark types they map to.
