@@ -198,33 +198,54 @@ def _css_arma(z: np.ndarray, p: int, q: int, with_mean: bool = True) -> tuple[fl
     return best
 
 
+def kpss(x: np.ndarray) -> float:
+    """KPSS statistic of stationarity around a level; above 0.463 it is rejected at 5%."""
+    n, e = len(x), x - np.mean(x)
+    lags = int(4 * (n / 100) ** 0.25)
+    spread = e @ e + 2 * sum((1 - k / (lags + 1)) * (e[k:] @ e[:-k]) for k in range(1, lags + 1))
+    return float(np.sum(np.cumsum(e) ** 2) / (n * spread)) if spread > 0 else 0.0
+
+
+def differencing(y: np.ndarray) -> tuple[int, int]:
+    """Plain and seasonal differences a series needs, whatever its units.
+
+    A seasonal difference is taken when the season explains over 64% of the
+    detrended variance, a plain one when the rest is not stationary.
+    """
+    D = 0
+    if len(y) >= 2 * SEASON + 6:
+        _, season, rest = stl(y, 7)
+        D = int(np.var(season + rest) > 0 and 1 - np.var(rest) / np.var(season + rest) > 0.64)
+    return int(kpss(_difference(y, 0, D)) > 0.463), D
+
+
 def arima(y: np.ndarray, h: int) -> Fit | None:
-    """Automatic ARIMA over a small order grid, chosen by corrected AIC."""
+    """Automatic ARIMA: differences by tests, then the other orders by corrected AIC."""
     y = np.asarray(y, dtype=float)
     n = len(y)
     if n < 6 or not np.all(np.isfinite(y)) or np.ptp(y) == 0:
         return None
+    d, D = differencing(y)
+    z = _difference(y, d, D)
+    if len(z) < 8:
+        return None
+    # A constant in the differenced series is a level (no difference) or a drift
+    # (one difference); with two differences it is left out.
+    with_mean = d + D <= 1
     best: Fit | None = None
-    for D in ([0, 1] if n >= 2 * SEASON + 6 else [0]):
-        for d in (0, 1):
-            z = _difference(y, d, D)
-            if len(z) < 8:
+    for p in (0, 1, 2):
+        for q in (0, 1):
+            sse, phi, th, mu = _css_arma(z, p, q, with_mean)
+            if not np.isfinite(sse):
+                continue
+            m = len(z) - p
+            k = p + q + (1 if with_mean else 0)
+            # All orders are scored on the same number of months, so units don't matter.
+            score = float(_aicc(np.array([sse * len(z) / m]), len(z), k)[0])
+            if best is not None and score >= best.aicc:
                 continue
-            for p in (0, 1, 2):
-                for q in (0, 1):
-                    # A constant in the differenced series is a level (no difference) or a drift
-                    # (one difference); with two differences it is left out.
-                    with_mean = d + D <= 1
-                    sse, phi, th, mu = _css_arma(z, p, q, with_mean)
-                    if not np.isfinite(sse):
-                        continue
-                    m = len(z) - p
-                    k = p + q + (1 if with_mean else 0)
-                    score = float(_aicc(np.array([sse]), m, k)[0])
-                    if best is not None and score >= best.aicc:
-                        continue
-                    mean, sd = _arima_forecast(y, z, d, D, phi, th, mu, sse / max(m - k, 1), h)
-                    best = Fit(f"ARIMA({p},{d},{q})({0},{D},{0})[12]", mean, sd, score)
+            mean, sd = _arima_forecast(y, z, d, D, phi, th, mu, sse / max(m - k, 1), h)
+            best = Fit(f"ARIMA({p},{d},{q})({0},{D},{0})[12]", mean, sd, score)
     return best
 
 

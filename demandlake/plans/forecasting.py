@@ -133,10 +133,9 @@ def origin_forecasts(panel: DataFrame, keys: Sequence[str], models: dict[int, tu
         idx = pdf["idx"].to_numpy()
         y = pdf["y"].to_numpy(dtype=float)
         rows = []
-        # Training length per origin; origins with fewer than three months are skipped.
+        # Training length per origin.
         lengths = {o: int(np.searchsorted(idx, o, side="right"))
                    for o in range(max(first_origin, int(idx[0])), last_origin + 1)}
-        lengths = {o: n for o, n in lengths.items() if n >= 3}
         fits = {code: tm.fallback_prefixes(y, horizon, chain, list(lengths.values())) for code, chain in models.items()}
         for origin, n in lengths.items():
             for code in models:

@@ -2,6 +2,8 @@
 have the promised shape and bounds, reconciled trees are coherent, and a
 per-series fit equals a direct NumPy fit of the same history."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,8 @@ from demandlake.plans import forecasting, hierarchy
 from demandlake.plans.panels import actual_panel
 from demandlake.sources.snapshots import SERIES
 
+from table_checks import data_root
+
 
 def _histories(spark, data_dir):
     pdf = actual_panel(spark, data_dir).toPandas().sort_values([*SERIES, "idx"])
@@ -154,3 +158,9 @@ def test_least_squares_reconciliation_equals_a_dense_solve(spark, sf0001, job, w
             assert gmap[node_key(nd)] == pytest.approx(want[i], rel=1e-7, abs=1e-6)
         checked += 1
     assert checked == tree.groupby(["versmon", "calmonth"]).ngroups > 0
+
+
+def test_every_backtest_model_scores_the_same_origins_of_short_series(spark):
+    errors = forecasting.backtest_models(spark, os.path.join(data_root(), "odd"))
+    rows = {r.model: r["count"] for r in errors.where("model in (100, 140, 160)").groupBy("model").count().collect()}
+    assert rows[100] == rows[140] == rows[160]

@@ -157,3 +157,15 @@ def test_arima_grid_recursion_matches_a_per_value_loop():
         if s < best[0]:
             best = (s, float(cand))
     assert sse == best[0] and th == best[1] and np.array_equal(phi, phi1)
+
+
+def test_arima_orders_do_not_depend_on_units_and_noise_is_not_differenced():
+    rng = np.random.default_rng(5)
+    series = rng.normal(50, 5, (40, 48))
+    noise = [tm.arima(y, 12).model for y in series]
+    assert noise == [tm.arima(100 * y, 12).model for y in series]
+    assert sum(",0," in m.split("(")[1] and "(0,0,0)[12]" in m for m in noise) >= 34
+    walks = np.cumsum(rng.normal(0, 5, (40, 48)), axis=1)
+    assert sum(tm.differencing(y)[0] for y in walks) >= 28
+    season = np.tile(np.arange(12.0) * 10, 4)
+    assert all(tm.differencing(season + rng.normal(0, 5, 48))[1] == 1 for _ in range(10))
