@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,28 +36,36 @@ def _grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Languages and, per known word or n-gram, one log frequency for each."""
+    """Languages, and the row of each known word and n-gram in a table of log frequencies per language.
+
+    The rows of the words come first, in order.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    words: dict[str, int]
+    grams: dict[int, dict[str, int]]
+    scores: np.ndarray
 
-    def score_word(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def gram_rows(self, word: str) -> list[int]:
+        """Rows of the longest n-grams of an unseen word that are known."""
         for n, table in self.grams.items():
             found = [table[g] for g in _grams(word, n) if g in table]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return found
+        return []
 
 
-def _log_shares(counts: dict[str, np.ndarray], smooth: float) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
+def _log_shares(counts: dict[str, np.ndarray], smooth: float) -> np.ndarray:
     rows = np.stack(list(counts.values())) + smooth
-    return dict(zip(counts, np.log(rows / rows.sum(axis=0)).astype(np.float32)))
+    return np.log(rows / rows.sum(axis=0)).astype(np.float32)
+
+
+def _model(languages: list[str], by_word: dict[str, np.ndarray], by_gram: dict[int, dict[str, np.ndarray]]) -> LanguageModel:
+    tables = [t for t in (by_word, *by_gram.values()) if t]
+    starts = np.cumsum([0, len(by_word), *map(len, by_gram.values())]).tolist()
+    words, *grams = ({key: at + i for i, key in enumerate(t)} for at, t in zip(starts, (by_word, *by_gram.values())))
+    scores = np.concatenate([_log_shares(t, 0.5) for t in tables]) if tables else np.zeros((0, 0), dtype=np.float32)
+    return LanguageModel(languages, words, dict(zip(by_gram, grams)), scores)
 
 
 def fit(texts: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE_TEXTS) -> LanguageModel:
@@ -81,23 +90,37 @@ def fit(texts: DataFrame, text: str = "text", lang: str = "lang", sample: int =
         for n in GRAMS:
             for g in _grams(r.word, n):
                 by_gram[n][g][place[r.lang]] += r.n
-    return LanguageModel(languages, _log_shares(by_word, 0.5), {n: _log_shares(t, 0.5) for n, t in by_gram.items()})
+    return _model(languages, by_word, by_gram)
 
 
 class _WordRows(dict):
-    """Row number of each word in a table of scores; new words are scored once."""
+    """Row of each word in a table of scores; new words wait until ``sums`` scores them together."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self.model, self.table = model, np.zeros((1024, len(model.languages)), dtype=np.float32)
+        super().__init__(model.words)
+        self.model, self.table = model, model.scores[:len(model.words)]
+        self.waiting: list[list[int]] = []
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.model.score_word(word)
-        self[word] = row
+        self[word] = row = len(self)
+        self.waiting.append(self.model.gram_rows(word))
         return row
 
+    def sums(self, words: list[str]) -> np.ndarray:
+        """Scores of all words of a text, summed per language."""
+        places = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        if len(self) > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((len(self), self.table.shape[1]), dtype=np.float32)])
+        if self.waiting:
+            counts = np.array([len(rows) for rows in self.waiting])
+            new = np.arange(len(self) - len(counts), len(self))[counts > 0]
+            counts = counts[counts > 0]
+            if len(counts):
+                rows = self.model.scores[np.fromiter(chain.from_iterable(self.waiting), dtype=np.int64, count=counts.sum())]
+                self.table[new] = np.add.reduceat(rows, np.cumsum(counts) - counts) / counts[:, None]
+            self.waiting = []
+        return self.table[places].sum(axis=0, dtype=np.float64)
+
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text", lang_out: str = "lang_pred", score_out: str = "score") -> DataFrame:
     """Add the predicted language and its probability to every row.
@@ -122,10 +145,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", lang_out:
                     continue
                 if len(rows) > CACHED_WORDS:
                     rows = _WordRows(model)
-                places = np.fromiter(map(rows.__getitem__, words), dtype=np.int64, count=len(words))
-                total = np.bincount(places, minlength=1)
-                seen = np.flatnonzero(total) if len(total) < 4 * len(places) else None
-                sums = (total[seen] @ rows.table[seen] if seen is not None else rows.table[places].sum(axis=0, dtype=np.float64))
+                sums = rows.sums(words)
                 best = int(sums.argmax())
                 names.append(model.languages[best])
                 scores.append(float(1 / np.exp(sums - sums[best]).sum()))
