@@ -29,6 +29,17 @@ CACHED_WORDS = 400_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> list[str]:
+    """Runs of letters of a text; most are whole blank-separated tokens, which need no pattern."""
+    words = []
+    for token in text.split():
+        if token.isalpha():
+            words.append(token)
+        else:
+            words += _WORD.findall(token)
+    return words
+
+
 def _grams(word: str, n: int) -> list[str]:
     padded = f" {word} " if n > 1 else word
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
@@ -49,7 +60,7 @@ class LanguageModel:
     def gram_rows(self, word: str) -> list[int]:
         """Rows of the longest n-grams of an unseen word that are known."""
         for n, table in self.grams.items():
-            found = [table[g] for g in _grams(word, n) if g in table]
+            found = [row for row in map(table.get, _grams(word, n)) if row is not None]
             if found:
                 return found
         return []
@@ -138,7 +149,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", lang_out:
             names, scores = [], []
             for value in batch.column(others.index(text)):
                 value = value.as_py()
-                words = _WORD.findall(value.lower()) if value else []
+                words = _words(value.lower()) if value else []
                 if not words or not model.languages or not any(map(str.isalpha, words)):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
