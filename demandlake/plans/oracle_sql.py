@@ -506,6 +506,49 @@ SELECT material, plant, salesorg, versmon, model, step,
   UNION ALL SELECT *, 150, CASE WHEN n > 1 THEN icpt + slope * (n + step) END FROM o)
 """
 
+MODEL_STEP_MATRIX_SQL = _with(LATEST_SNAP, ACTUALS) + """
+, mo AS (SELECT material, plant, salesorg, calmonth, coalesce(sum(demnd_qty), 0) AS y FROM act_rows GROUP BY ALL),
+sp AS (SELECT material, plant, salesorg, min(strptime(calmonth, '%Y%m')) AS lo FROM mo GROUP BY ALL),
+g AS (SELECT material, plant, salesorg,
+             strftime(unnest(generate_series(lo, TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)), '%Y%m') AS calmonth FROM sp),
+p AS (SELECT g.*, coalesce(mo.y, 0) AS y FROM g LEFT JOIN mo USING (material, plant, salesorg, calmonth)),
+o AS (SELECT DISTINCT calmonth AS versmon FROM p WHERE calmonth BETWEEN '202301' AND '202411'),
+h AS (SELECT versmon, material, plant, salesorg, list(y ORDER BY calmonth) AS ys,
+             regr_slope(y, t) AS slope, regr_intercept(y, t) AS icpt
+      FROM (SELECT *, row_number() OVER (PARTITION BY material, plant, salesorg ORDER BY calmonth) AS t FROM p)
+      JOIN o ON calmonth <= versmon GROUP BY ALL),
+f AS (SELECT *, len(ys) AS n, CAST(k AS INTEGER) AS step,
+             strftime(strptime(versmon, '%Y%m') + to_months(CAST(k AS INTEGER)), '%Y%m') AS calmonth FROM h, range(1, 13) r(k)),
+m AS (
+  SELECT material, plant, salesorg, calmonth, step, '100' AS model, list_avg(ys) AS fct FROM f
+  UNION ALL SELECT material, plant, salesorg, calmonth, step, '110', ys[n] FROM f
+  UNION ALL SELECT material, plant, salesorg, calmonth, step, '120', ys[n + step - 12] FROM f WHERE n + step > 12
+  UNION ALL SELECT material, plant, salesorg, calmonth, step, '130', ys[n] + step * (ys[n] - ys[1]) / (n - 1) FROM f WHERE n > 1
+  UNION ALL SELECT material, plant, salesorg, calmonth, step, '150', icpt + slope * (n + step) FROM f WHERE n > 1
+  UNION ALL SELECT material, plant, salesorg, calmonth, step, '212', list_avg(ys[greatest(n - 11, 1):n]) FROM f
+  UNION ALL SELECT material, plant, salesorg, calmonth,
+                   date_diff('month', strptime(versmon, '%Y%m'), strptime(calmonth, '%Y%m')) AS step, 'F' || ftype, sum(demnd_qty)
+            FROM snap WHERE vtype = '060' AND ftype IN ('1', '2') AND versmon BETWEEN '202301' AND '202411'
+            GROUP BY material, plant, salesorg, calmonth, versmon, ftype),
+e AS (SELECT model, step, 100 - 100 * abs(coalesce(y, 0) - fct) / CASE WHEN abs(fct) >= 0.001 THEN fct END AS epa
+      FROM m LEFT JOIN mo USING (material, plant, salesorg, calmonth)
+      WHERE calmonth BETWEEN '202401' AND '202412' AND step BETWEEN 1 AND 12)
+SELECT model,
+       avg(epa) FILTER (step = 1) AS st_01,
+       avg(epa) FILTER (step = 2) AS st_02,
+       avg(epa) FILTER (step = 3) AS st_03,
+       avg(epa) FILTER (step = 4) AS st_04,
+       avg(epa) FILTER (step = 5) AS st_05,
+       avg(epa) FILTER (step = 6) AS st_06,
+       avg(epa) FILTER (step = 7) AS st_07,
+       avg(epa) FILTER (step = 8) AS st_08,
+       avg(epa) FILTER (step = 9) AS st_09,
+       avg(epa) FILTER (step = 10) AS st_10,
+       avg(epa) FILTER (step = 11) AS st_11,
+       avg(epa) FILTER (step = 12) AS st_12
+FROM e GROUP BY model
+"""
+
 _STAGE_FLAGS = """
 valid AS (SELECT DISTINCT material, salesorg FROM material_sales WHERE prat7 IS NOT NULL AND prat7 <> '1'),
 boms AS (SELECT DISTINCT material FROM bom_links),

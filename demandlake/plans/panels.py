@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from ..functions.calendar import week_start
 from ..functions.errors import ERROR_COLUMNS, error_columns
 from ..functions.keys import material_id
-from ..operators.models import (MA_WINDOWS, NAIVE, SNAIVE, DRIFT, TREND, lag_count, moving_average_forecasts,
+from ..operators.models import (MA_WINDOWS, MEAN, NAIVE, SNAIVE, DRIFT, TREND, lag_count, moving_average_forecasts,
                                 origin_statistics, simple_forecasts)
 from ..operators.panel import fill_gaps, last_distinct_months, origin_copies, with_index
 from ..sources.sales import current_sales_rows, sales_value
-from ..sources.snapshots import SERIES, actual_rows, monthly_actuals
+from ..sources.snapshots import SERIES, actual_rows, forecast_rows, monthly_actuals
 from ..sources.tables import Tables
 
 
@@ -120,6 +120,35 @@ def model_step_matrix(errors: DataFrame, measure: str = "epa", horizon: int = 12
     return labelled.groupBy("model").pivot("_st", cols).agg(F.avg(measure)).orderBy("model")
 
 
+def compare_with_stored(spark: SparkSession, data_dir: str, first_origin: str = "202301", last_origin: str = "202411",
+                        year: int = 2024, horizon: int = 12) -> DataFrame:
+    """Mean accuracy by model and step: candidate models beside the stored forecasts before (F1) and after (F2) review.
+
+    Forecasts below a thousandth count as zero and have no accuracy. A month
+    without actuals counts as zero demand.
+    """
+    snap = Tables(spark, data_dir).demand_snapshots
+    span = F.col("versmon").between(first_origin, last_origin) & F.col("calmonth").between(f"{year}01", f"{year}12")
+    monthly = with_index(monthly_actuals(snap, value="y").withColumn("y", F.coalesce("y", F.lit(0.0))))
+    panel = fill_gaps(monthly, SERIES, "y", end_idx=_idx(last_origin))
+    stats = origin_statistics(panel, SERIES, "y", moving=(12,), lags=lag_count(horizon))
+    stats = stats.where(F.col("idx").between(_idx(first_origin), _idx(last_origin)))
+    keys = [*SERIES, "versmon", "calmonth", "model", "step"]
+    candidates = (simple_forecasts(stats, SERIES, horizon, (MEAN, NAIVE, SNAIVE, DRIFT, TREND)).withColumnRenamed("mean", "fct")
+                  .unionByName(moving_average_forecasts(stats, SERIES, (12,), horizon).where(F.col("model") != MEAN))
+                  .withColumn("model", F.col("model").cast("string")))
+    stored = [forecast_rows(snap, ftype).where(span & F.col("step").between(1, horizon))
+              .groupBy(*SERIES, "versmon", "calmonth", "step").agg(F.sum("demnd_qty").alias("fct"))
+              .withColumn("model", F.lit(f"F{ftype}")) for ftype in ("1", "2")]
+    forecasts = candidates.where(span).select(*keys, "fct")
+    for part in stored:
+        forecasts = forecasts.unionByName(part.select(*keys, "fct"))
+    fct = F.when(F.abs("fct") < 0.001, F.lit(0.0)).otherwise(F.col("fct"))
+    scored = forecasts.join(monthly.select(*SERIES, "calmonth", "y"), [*SERIES, "calmonth"], "left")
+    return model_step_matrix(scored.select("model", "step", error_columns(F.coalesce("y", F.lit(0.0)), fct)["epa"].alias("epa")),
+                             horizon=horizon)
+
+
 def write_backtest(errors: DataFrame, path: str, matrix_path: str) -> None:
     """Persist the error table and its model-by-step side table."""
     errors.write.mode("overwrite").parquet(path)
