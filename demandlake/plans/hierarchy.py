@@ -19,7 +19,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import index_to_yyyymm, month_index, months_diff
@@ -36,6 +36,14 @@ VERSION = ["versmon", "calmonth"]
 OUT = ["depth", *LEVELS, "versmon", "calmonth", "q"]
 
 
+def _leaf_forecasts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unreviewed (``f1``) and reviewed (``f2``, 0 when missing) sums of the materials with unreviewed forecasts."""
+    return rows.where(F.col("ftype").isin("1", "2")).groupBy("material", *keys).agg(
+        F.sum(F.when(F.col("ftype") == "1", F.col("demnd_qty"))).alias("f1"),
+        F.coalesce(F.sum(F.when(F.col("ftype") == "2", F.col("demnd_qty"))), F.lit(0.0)).alias("f2"),
+        F.count(F.when(F.col("ftype") == "1", 1)).alias("_n1")).where("_n1 > 0").drop("_n1")
+
+
 def stored_forecast_tree(spark: SparkSession, data_dir: str, levels: Sequence[str] = LEVELS) -> DataFrame:
     """Nodes per version and target month with base ``y``, leaf count and leaf sums.
 
@@ -43,13 +51,9 @@ def stored_forecast_tree(spark: SparkSession, data_dir: str, levels: Sequence[st
     sum of their leaves' reviewed forecasts (0 when there are none).
     """
     t = Tables(spark, data_dir)
-    rows = latest_loads(t.demand_snapshots).where((F.col("vtype") == "060") & F.col("ftype").isin("1", "2"))
-    leaves = rows.groupBy("material", *VERSION).agg(
-        F.sum(F.when(F.col("ftype") == "1", F.col("demnd_qty"))).alias("f1"),
-        F.coalesce(F.sum(F.when(F.col("ftype") == "2", F.col("demnd_qty"))), F.lit(0.0)).alias("f2"),
-        F.count(F.when(F.col("ftype") == "1", 1)).alias("_n1"))
+    rows = latest_loads(t.demand_snapshots).where(F.col("vtype") == "060")
     mats = t.materials.select("material", *[c for c in levels if c != "material"])
-    leaves = leaves.where(F.col("_n1") > 0).join(mats, "material")
+    leaves = _leaf_forecasts(rows, VERSION).join(mats, "material")
     nodes = rec.node_rollup(leaves, levels, VERSION, {"f1": F.sum("f1"), "f2": F.sum("f2"),
                                                       "leaves": F.count(F.lit(1)).cast("double")})
     return nodes.withColumn("y", F.when(F.col("depth") == len(levels), F.col("f1")).otherwise(F.col("f2")))
@@ -88,18 +92,21 @@ def reconcile_wls_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_residuals(spark: SparkSession, data_dir: str, levels: Sequence[str] = LEVELS) -> DataFrame:
-    """One-step errors of the stored unreviewed forecasts per node and month: ``depth, levels, idx, e``."""
+    """One-step errors of each node's own base forecast: ``depth, levels, idx, e``.
+
+    Base forecasts are those of ``stored_forecast_tree``: unreviewed at the
+    leaves, reviewed above. Only months in which a node has both an actual and a
+    forecast count.
+    """
     t = Tables(spark, data_dir)
-    snap = t.demand_snapshots
-    act = actual_rows(snap).groupBy("material", "calmonth").agg(F.sum("demnd_qty").alias("act"))
-    fct = (latest_loads(snap).where((F.col("vtype") == "060") & (F.col("ftype") == "1")
-                                    & (months_diff("calmonth", "versmon") == 1))
-           .groupBy("material", "calmonth").agg(F.sum("demnd_qty").alias("fct")))
-    both = act.join(fct, ["material", "calmonth"], "full").select(
-        "material", "calmonth", (F.coalesce("act", F.lit(0.0)) - F.coalesce("fct", F.lit(0.0))).alias("e"))
+    act = actual_rows(t.demand_snapshots).groupBy("material", "calmonth").agg(F.sum("demnd_qty").alias("act"))
+    rows = latest_loads(t.demand_snapshots).where((F.col("vtype") == "060") & (months_diff("calmonth", "versmon") == 1))
+    both = act.join(_leaf_forecasts(rows, ["calmonth"]), ["material", "calmonth"], "full")
     mats = t.materials.select("material", *[c for c in levels if c != "material"])
     leaves = both.join(mats, "material").withColumn("idx", month_index("calmonth"))
-    return rec.node_rollup(leaves, levels, ["idx"], {"e": F.sum("e")})
+    nodes = rec.node_rollup(leaves, levels, ["idx"], {c: F.sum(c) for c in ("act", "f1", "f2")})
+    base = F.when(F.col("depth") == len(levels), F.col("f1")).otherwise(F.col("f2"))
+    return nodes.select("depth", *levels, "idx", (F.col("act") - base).alias("e")).where("e is not null")
 
 
 def reconcile_wls_var(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +273,7 @@ def accuracy_by_level(spark: SparkSession, data_dir: str, first_origin: str = "2
 
     Methods: the base exponential smoothing forecasts and their shrinkage
     reconciliation, scored against each node's actuals; MASE scales by the
-    node's mean seasonal difference.
+    node's mean seasonal difference up to the origin.
     """
     panel = node_panel(spark, data_dir)
     fits = rec.cut(_origin_fits(panel, LEVELS, {}, _idx(first_origin), _idx(last_origin), horizon))
@@ -280,11 +287,10 @@ def accuracy_by_level(spark: SparkSession, data_dir: str, first_origin: str = "2
     nid = F.to_json(F.array(F.col("depth").cast("string"), *[F.col(c) for c in LEVELS]))
     actual = panel.withColumn("_node", nid).select("_node", "idx", F.col("y").alias("act"))
     scored = both.withColumn("_node", nid).join(actual, ["_node", "idx"])
-    from pyspark.sql import Window
-    w = Window.partitionBy("_node").orderBy("idx")
-    scale = (panel.withColumn("_node", nid).withColumn("_d", F.abs(F.col("y") - F.lag("y", season).over(w)))
-             .groupBy("_node").agg(F.avg("_d").alias("_scale")))
-    scored = scored.join(scale, "_node", "left").withColumn("e", F.col("act") - F.col("y"))
+    by_month = Window.partitionBy("_node").orderBy("idx")
+    scale = (panel.withColumn("_node", nid).withColumn("_d", F.abs(F.col("y") - F.lag("y", season).over(by_month)))
+             .select("_node", index_to_yyyymm("idx").alias("versmon"), F.avg("_d").over(by_month).alias("_scale")))
+    scored = scored.join(scale, ["_node", "versmon"], "left").withColumn("e", F.col("act") - F.col("y"))
     per_node = scored.groupBy("versmon", "method", "depth", "_node").agg(
         F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg(F.abs("e")).alias("mae"),
         F.avg(F.try_divide(100 * F.abs("e"), F.abs("act"))).alias("mape"),

@@ -123,6 +123,28 @@ def test_accuracy_by_level_scores_base_and_reconciled_forecasts(spark, sf0001):
     assert out.loc[out["depth"] == 0, "nodes"].eq(1).all()
 
 
+def _mean_squared_errors(data_dir, levels):
+    """Per node, the mean squared one-step error of its own base forecast, straight from the tables."""
+    snap = pd.read_parquet(f"{data_dir}/demand_snapshots.parquet")
+    snap = snap[snap["upd_date"] == snap.groupby("versmon")["upd_date"].transform("max")]
+    month = lambda c: snap[c].str[:4].astype(int) * 12 + snap[c].str[4:].astype(int)
+    ahead = month("calmonth") - month("versmon")
+    total = lambda rows: snap[rows].groupby(["material", "calmonth"])["demnd_qty"].sum(min_count=1)
+    forecast = (snap["vtype"] == "060") & (ahead == 1)
+    f1 = total(forecast & (snap["ftype"] == "1"))
+    f2 = total(forecast & (snap["ftype"] == "2")).reindex(f1.index).fillna(0.0)
+    act = total((snap["vtype"] == "010") & (snap["ftype"] == "1") & (ahead == -1))
+    leaves = pd.concat({"act": act, "f1": f1, "f2": f2}, axis=1).reset_index()
+    leaves = leaves.merge(pd.read_parquet(f"{data_dir}/materials.parquet")[levels], on="material")
+    parts = []
+    for depth in range(len(levels) + 1):
+        sums = leaves.groupby([*levels[:depth], "calmonth"], dropna=False)[["act", "f1", "f2"]].sum(min_count=1).reset_index()
+        sums["mse"] = (sums["act"] - sums["f1" if depth == len(levels) else "f2"]) ** 2
+        sums["depth"] = depth
+        parts.append(sums.reindex(columns=["depth", *levels, "mse"]).groupby(["depth", *levels], dropna=False)["mse"].mean().reset_index())
+    return pd.concat([p.astype({c: object for c in levels}) for p in parts])
+
+
 @pytest.mark.parametrize("job,weight", [("reconcile_ols", None), ("reconcile_wls_struct", "leaves"),
                                         ("reconcile_wls_var", "mse")])
 def test_least_squares_reconciliation_equals_a_dense_solve(spark, sf0001, job, weight):
@@ -131,10 +153,9 @@ def test_least_squares_reconciliation_equals_a_dense_solve(spark, sf0001, job, w
     got = getattr(hierarchy, job)(spark, sf0001).toPandas()
     key = ["depth", *levels]
     if weight == "mse":
-        # Mean squared stored one-step error per node; the leaf count where a node has none.
-        res = hierarchy.stored_residuals(spark, sf0001).toPandas()
-        res["e2"] = res["e"] ** 2
-        mse = res.groupby(key, dropna=False)["e2"].mean().rename("mse").reset_index()
+        # The leaf count stands in where a node has no error.
+        mse = _mean_squared_errors(sf0001, levels)
+        mse[levels] = mse[levels].where(mse[levels].notna(), None)
         tree = tree.merge(mse, on=key, how="left")
         tree["mse"] = np.maximum(tree["mse"].fillna(tree["leaves"]), 1e-9)
 
