@@ -22,7 +22,7 @@ _NUMBERS = r"\p{N}+(?:[.,:/]\p{N}+)*"
 #: A capitalised word within a sentence.
 _NAMES = r"\p{Lu}(?<=[\p{Ll}\p{N},;] .)\p{Ll}+"
 #: Units of measure and money that follow a number.
-_UNITS = (f"(?<={NUMBER} )(?:mm|cm|m|km|inches|feet|miles|mg|g|kg|tons|pounds|ml|l|litres|liters|seconds|minutes|hours|days|weeks|months|years|"
+_UNITS = (f"(?<={NUMBER} {{1,3}})(?:mm|cm|m|km|inches|feet|miles|mg|g|kg|tons|pounds|ml|l|litres|liters|seconds|minutes|hours|days|weeks|months|years|"
           r"dollars|euros|cents|percent|degrees)\b")
 _TOKEN = r"[\p{L}\p{M}]+|" + _NUMBERS
 
@@ -32,8 +32,12 @@ def _tokens(text: Column) -> Column:
 
 
 def template(text: Column) -> Column:
-    """Template tokens of a text, one for each of its words and numbers."""
-    typed = F.lower(F.regexp_replace(F.regexp_replace(text, _NAMES, NAME), _NUMBERS, NUMBER))
+    """Template tokens of a text, one for each of its words and numbers.
+
+    A placeholder stands exactly where its word or number does: numbers are set
+    apart from letters that touch them, as in 'mp3', which is two tokens.
+    """
+    typed = F.lower(F.regexp_replace(F.regexp_replace(text, _NAMES, NAME), _NUMBERS, f" {NUMBER} "))
     return _tokens(F.regexp_replace(typed, _UNITS, UNIT))
 
 

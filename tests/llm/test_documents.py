@@ -119,6 +119,20 @@ def test_benchmark_found_with_other_values(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, None}
 
 
+def test_benchmark_found_after_words_that_hold_digits(spark):
+    question = "Tom has 12 apples and gives 5 apples to his sister how many of the 12 apples are left"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"the 2nd {word} was here {question}", "s", "x") for i, word in enumerate(["mp3", "3kg", "b2b", "x"])], DOCS)
+    assert {r.doc_id for r in decontaminate.contaminated(docs, items).collect()} == {0, 1, 2, 3}
+
+
+def test_template_has_a_token_for_each_word_and_number(spark):
+    odd = ["an mp3 of 3kg, 3 kg or 1.5m² by McDonald", "İstanbul and İzmir 2nd", "e\u0301te\u0301 in Jose\u0301 4x4", "", "½kg Ⅷth Ⓐ1a ᴺ km", "a Bc1De 12:30h"]
+    texts = spark.createDataFrame([(t,) for t in odd], "text string")
+    got = texts.select(decontaminate.template(F.col("text")).alias("a"), decontaminate._tokens(F.col("text")).alias("b")).collect()
+    assert [len(r.a) for r in got] == [len(r.b) for r in got]
+
+
 def test_recurring_line_templates_are_dropped(spark):
     rng = random.Random(9)
     body = [words(rng, 12) for _ in range(12)]
