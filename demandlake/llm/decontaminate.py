@@ -2,18 +2,20 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 the rest into lower-case words. Windows of template tokens are matched by hash.
-A document holds an item if windows on one alignment cover enough of the item
-and the slots are filled consistently: what is one value in the item must be
-one value in the document. Everything is DataFrame work.
+A document holds an item if windows on neighbouring alignments cover enough of
+it and each alignment fills the slots consistently: what is one value in the
+item must be one value in the document. Everything is DataFrame work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 8
-COVERED = 0.5
+#: A document holds an item from this share of its tokens on, or from a passage of
+#: this many: ordinary texts hardly ever share 13 words in a row.
+COVERED, PASSAGE = 0.5, 13
 #: A broadcast of this many windows takes about 100 MB; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -54,13 +56,20 @@ def windows(texts: DataFrame, id: str, text: str) -> DataFrame:
             .select("id", "at", window.alias("window"), F.slice("raw", F.col("at") + 1, WINDOW).alias("words")))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``(id, item, covered)``: documents that hold a benchmark item.
+def _tokens_of(starts: Column) -> Column:
+    """Places of the tokens that windows with these starts cover, each once."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (WINDOW - 1)))))
+
 
-    ``covered`` is the largest share of the item's windows found on one
-    alignment. Items of fewer than ``WINDOW`` tokens are too short to be told
-    from ordinary text and never match, nor do windows of mostly placeholders.
-    Null texts and rows without an id match nothing.
+def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``(id, item, covered)``: documents that hold a benchmark item or a long passage of one.
+
+    ``covered`` is the largest share of the item's tokens that matching windows
+    cover at one place of the document. Words put in, left out or changed shift
+    or interrupt the match, so alignments at most ``WINDOW`` tokens apart count
+    together; slots are checked on each. Items of fewer than ``WINDOW`` tokens
+    are too short to be told from ordinary text and never match, nor do windows
+    of mostly placeholders. Null texts and rows without an id match nothing.
     """
     items = windows(benchmark.where(F.col(item).isNotNull()), item, item_text)
     slots = benchmark.select(F.col(item).alias("id"), template(F.coalesce(F.col(item_text).cast("string"), F.lit(""))).alias("tokens"))
@@ -68,17 +77,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     items = (items.join(slots, "id").withColumn("slots", F.transform(F.slice("tokens", F.col("at") + 1, WINDOW), is_slot))
              .where(F.size(F.filter("slots", lambda s: s)) <= WINDOW // 2)
              .select("window", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("words").alias("item_words"), "slots").distinct())
-    sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("n_windows"))
+    sizes = items.groupBy("item").agg(F.size(_tokens_of(F.collect_set("item_at"))).alias("n_tokens"))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     values = F.transform(F.filter(F.arrays_zip("slots", "item_words", "words"), lambda z: z["slots"]),
                          lambda z: F.struct(z["item_words"].alias("item"), z["words"].alias("doc")))
     found = (windows(docs.where(F.col(id).isNotNull()), id, text).join(items, "window")
              .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-             .agg(F.countDistinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
+             .agg(F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
-    covered = F.col("n") / F.col("n_windows")
-    return (found.join(sizes, "item").where(consistent & (covered >= COVERED))
+    by_shift = Window.partitionBy("id", "item").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > WINDOW, F.lit(False))
+    places = (found.where(consistent).select("id", "item", "shift", "starts", apart.cast("int").alias("apart"))
+              .withColumn("place", F.sum("apart").over(by_shift))
+              .groupBy("id", "item", "place").agg(F.size(_tokens_of(F.array_distinct(F.flatten(F.collect_set("starts"))))).alias("n")))
+    covered = F.col("n") / F.col("n_tokens")
+    return (places.join(sizes, "item").where((covered >= COVERED) | (F.col("n") >= PASSAGE))
             .groupBy(F.col("id").alias(id), F.col("item").alias(item)).agg(F.max(covered).alias("covered")))
 
 

@@ -126,6 +126,21 @@ def test_benchmark_found_after_words_that_hold_digits(spark):
     assert {r.doc_id for r in decontaminate.contaminated(docs, items).collect()} == {0, 1, 2, 3}
 
 
+def test_benchmark_found_in_near_copies_and_long_passages(spark):
+    """Every place where one word is changed, left out or put in, for short and long items."""
+    rng = random.Random(12)
+    items = {n: words(rng, n).split() for n in (16, 18, 22, 59)}
+    copies = []
+    for n, w in items.items():
+        for k in range(n):
+            copies += [(n, [*w[:k], "other", *w[k + 1:]]), (n, [*w[:k], *w[k + 1:]]), (n, [*w[:k], "other", *w[k:]])]
+    copies += [(59, items[59][20:40]), (59, [*items[59][:9], "other", *items[59][9:18]]), (None, items[59][30:40]), (None, items[22][:8])]
+    docs = spark.createDataFrame([(i, f"{words(rng, 20)} {' '.join(w)} {words(rng, 20)}", "s", "x") for i, (_, w) in enumerate(copies)], DOCS)
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    got = {r.doc_id: r.item_id for r in decontaminate.contaminated(docs, benchmark).collect()}
+    assert got == {i: n for i, (n, _) in enumerate(copies) if n}
+
+
 def test_template_has_a_token_for_each_word_and_number(spark):
     odd = ["an mp3 of 3kg, 3 kg or 1.5m² by McDonald", "İstanbul and İzmir 2nd", "e\u0301te\u0301 in Jose\u0301 4x4", "", "½kg Ⅷth Ⓐ1a ᴺ km", "a Bc1De 12:30h"]
     texts = spark.createDataFrame([(t,) for t in odd], "text string")
