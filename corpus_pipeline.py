@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.llm import decontaminate, language_id, mixing, near_dedup, token_store
-from demandlake.llm.scratch import new_folder, written
+from demandlake.llm.scratch import new_folder, written, written_order
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,9 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token ids to a binary store; returns each document's place, length and checksum in it."""
+    """Write token ids to a binary store; returns each document's place, length and checksum in it.
+
+    The store keeps the training order, which is that of the files ``docs`` is read from.
+    """
     folder = new_folder(spark, "tokens")
-    token_store.write_store(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    token_store.write_store(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=written_order())
     return token_store.read_store(spark, folder).withColumnRenamed("key", "doc_id")
 
 

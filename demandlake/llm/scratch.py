@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -26,6 +26,11 @@ def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_order() -> list[Column]:
+    """Sorts a table read from Parquet files as it was when written; reading alone doesn't keep that order."""
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+
 def drop_folder(spark: SparkSession, path: str) -> None:
     """Delete an intermediate folder that this run made and no longer reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,7 +10,8 @@ A store is a folder with, per shard,
   fingerprint per slot that turns away nearly all foreign keys unread.
 
 ``manifest`` is a Parquet table with one row per shard. Shards are ranges of
-the key in ascending order, so the whole store reads as one sequence.
+the key, or of another order such as that of training, in ascending order, so
+the whole store reads as one sequence.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from io import BytesIO
 from itertools import islice
@@ -27,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shingles import mix
@@ -206,12 +207,14 @@ class Shard:
                 yield np.frombuffer(f.read(n * self.dtype.itemsize), self.dtype)
 
 
-def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, id: str = "doc_id", text: str = "text") -> DataFrame:
+def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, id: str = "doc_id", text: str = "text",
+                order: Sequence[Column] = ()) -> DataFrame:
     """Encode whole texts and write them as a store into the new ``folder``.
 
-    Returns the manifest. Null and empty texts hold the end id only. Rows that
-    repeat a key are all written; the index leads to the first of them. Rows
-    with a null key come first and can't be looked up. A task writes under a
+    Returns the manifest. Documents follow one another by ``order``, or by key
+    with nulls first if there is none; the index is by key either way. Null and
+    empty texts hold the end id only. Rows that repeat a key are all written;
+    the index leads to the first of them. Rows with a null key can't be looked up. A task writes under a
     name of its own and then renames, so a repeated task leaves whole files.
     """
     spark = docs.sparkSession
@@ -244,11 +247,14 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, i
             out.write(index_bytes(numbers, known, starts, width))
         for kind in ("ids", "index"):
             files.move(f"{own}.{kind}", f"{path}/{name}.{kind}")
-        low, high = (int(numbers[known][k]) if known.any() else None for k in (0, -1))
+        low, high = (int(end(numbers[known])) if known.any() else None for end in (np.min, np.max))
         yield pa.RecordBatch.from_pylist([{"shard": name, "first_key": low, "last_key": high, "documents": len(sizes), "ids": int(starts[-1])}])
 
-    rows = docs.select(F.col(id).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    ranged = rows.repartitionByRange(shards, F.col("key").asc_nulls_first()).sortWithinPartitions(F.col("key").asc_nulls_first())
+    key = F.col(id).cast("long")
+    places = {f"place_{k}": c for k, c in enumerate(order or [key])}
+    by = [F.col(c).asc_nulls_first() for c in places]
+    rows = docs.select(key.alias("key"), F.col(text).cast("string").alias("text"), *[c.alias(name) for name, c in places.items()])
+    ranged = rows.repartitionByRange(shards, *by).sortWithinPartitions(*by).select("key", "text")
     manifest = ranged.mapInArrow(work, "shard string, first_key long, last_key long, documents long, ids long")
     manifest.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")

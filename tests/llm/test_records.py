@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from demandlake.llm import embedding_dedup, pii, token_store, url_filter, warc
-from demandlake.llm.scratch import new_folder
+import corpus_pipeline
+from demandlake.llm import embedding_dedup, mixing, pii, token_store, url_filter, warc
+from demandlake.llm.scratch import new_folder, written, written_order
 
 
 def test_embedding_links_match_all_pairs(spark):
@@ -49,6 +50,22 @@ def test_token_store_round_trip(spark):
     assert token_store.lookup(spark, folder, 5) is None
 
 
+def test_token_files_keep_the_training_order(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, " ".join(["word"] * (i * 7 % 40 + 1)), "abc"[i % 3]) for i in range(300)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "70")
+    try:
+        docs = written(mixed, "mixed")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    want = [r.doc_id for r in mixed.collect()]
+    assert len(docs.inputFiles()) > 1 and want != sorted(want)
+    assert [r.doc_id for r in sorted(corpus_pipeline.encode(spark, docs, "").collect(), key=lambda r: r.start)] == want
+    token_store.write_store(docs, folder := new_folder(spark, "tokens"), path, order=written_order())
+    assert all(len(token_store.lookup(spark, folder, i)) == i * 7 % 40 + 2 for i in (want[0], want[-1], min(want), max(want)))
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(2).choice(10**9, 5_000, replace=False).astype(np.uint64)
     assert sorted(token_store.PerfectHash.build(keys).find(keys)) == list(range(5_000))
