@@ -18,13 +18,34 @@ from .scratch import written
 DEPTH = 4
 #: A template is boilerplate when this many documents hold it.
 DOCUMENTS = 5
-#: Share of the lines of a leaf that fixes a token, and of tokens a line must share.
+#: Share of the lines of a branch that fixes a token, and of the tokens after the first ``DEPTH`` that a line must share.
 FIXED, FITS = 0.5, 0.6
 FIELD = "<*>"
 #: A broadcast of this many leaves takes about 50 MB; more are joined by a shuffle.
 BROADCAST_LEAVES = 1_000_000
 
 
+def _templates(kinds: DataFrame, documents: int) -> DataFrame:
+    """``(leaf, same, template)`` for the distinct lines ``(leaf, branch, lines, same, n, tokens)`` that fit one.
+
+    A template needs at least as many fixed words as numbers and open places,
+    so rows of numbers are none.
+    """
+    own = kinds.select("branch", "lines", "same", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+    counts = (own.groupBy("branch", "lines", "place", "token").agg(F.sum("n").alias("shared"))
+              .where((F.col("shared") >= documents) | (F.col("shared") >= FIXED * F.col("lines"))).drop("lines"))
+    fixed, later = F.col("shared") >= FIXED * F.col("lines"), F.col("place") >= DEPTH
+    judged = (own.join(counts, ["branch", "place", "token"]).groupBy("branch", "same", "size")
+              .agg(F.count_if(fixed & later).alias("fitting"), F.count_if(fixed & F.col("token").rlike(r"\p{L}")).alias("words"),
+                   F.count_if(fixed & (F.col("token") != FIELD)).alias("plain")))
+    fits = (F.col("fitting") >= FITS * (F.col("size") - DEPTH)) & (F.col("words") >= F.col("size") - F.col("plain"))
+    judged = written(kinds.join(judged.select("branch", "same", fits.alias("fits")), ["branch", "same"]), "judged")
+    fitting = judged.where("fits").select("leaf", "same", F.col("branch").alias("template"))
+    numbers, words = F.filter("tokens", lambda t: t == FIELD), F.filter("tokens", lambda t: t.rlike(r"\p{L}"))
+    alone = judged.where(~F.col("fits") & (F.col("n") >= documents) & (F.size(words) >= F.size(numbers)))
+    return fitting.unionByName(alone.select("leaf", "same", F.col("same").alias("template")))
+
+
 def without_boilerplate(docs: DataFrame, id: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:
     """All rows with ``text`` stripped of boilerplate lines, plus ``n_lines`` and ``n_dropped``.
 
@@ -42,13 +63,7 @@ def without_boilerplate(docs: DataFrame, id: str = "doc_id", text: str = "text",
                    .where(f"lines >= {documents} and low <> high").select("leaf", "lines"), "leaves")
     leaves = F.broadcast(seen) if seen.count() <= BROADCAST_LEAVES else seen
     shared = written(keyed.join(leaves, "leaf").groupBy("leaf", "lines", "same").agg(F.count("*").alias("n"), F.first("tokens").alias("tokens")), "kinds")
-    fixed = (shared.select("leaf", "lines", "n", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "lines", "place", "token").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= FIXED * F.col("lines")).select("leaf", "place", "token"))
-    own = shared.select("leaf", "same", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
-    fitting = own.join(fixed, ["leaf", "place", "token"]).groupBy("leaf", "same", "size").count().where(F.col("count") >= FITS * F.col("size")).select("leaf", "same")
-
-    kinds = (shared.select("leaf", "same", "n").join(fitting.withColumn("fits", F.lit(True)), ["leaf", "same"], "left").where(f"fits or n >= {documents}")
-             .select("leaf", "same", F.when(F.col("fits"), F.col("leaf")).otherwise(F.col("same")).alias("template")))
+    kinds = _templates(shared.withColumn("branch", F.col("leaf")), documents)
     places = written(keys.join(kinds, ["leaf", "same"]).select("template", "_id", "_at"), "places")
     templates = places.select("template", "_id").distinct().groupBy("template").count().where(F.col("count") >= documents).select("template")
     dropped = places.join(templates, "template").groupBy("_id").agg(F.collect_set("_at").alias("_drop"))

@@ -164,3 +164,10 @@ def test_a_line_repeated_word_for_word_is_dropped_among_many_that_begin_like_it(
     rows += [(i, "we met again in order to thank all partners who sponsor this page", "s", "x") for i in range(40, 46)]
     got = {r.doc_id: r.n_dropped for r in line_templates.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == {i: int(i >= 40) for i in range(46)}
+
+
+def test_ordinary_short_lines_and_rows_of_numbers_stay(spark):
+    rng = random.Random(14)
+    texts = [f"it was one of {'abcdefghijkl'[i]}s\nthis is how we {'abcdefghijkl'[i]}o {'abcdefghijkl'[i]}a\n{i}\n{i} 2.5 {i * 7}\n| {i} | {i + 3} |\nPage {i}\n---" for i in range(12)]
+    got = line_templates.without_boilerplate(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.text for r in got} == {i: "\n".join(t.split("\n")[:5]) for i, t in enumerate(texts)}
