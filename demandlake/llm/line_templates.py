@@ -3,8 +3,8 @@
 A line's leaf is given by its number of tokens and its first ``DEPTH`` tokens,
 with tokens that hold digits generalised. Within a leaf, the template keeps at
 each place the token that most lines share and leaves the other places open.
-A line that does not fit it but recurs token for token is a template of its own.
-Lines whose template is seen in enough documents are boilerplate and are dropped
+Lines that do not fit it branch by the most frequent token that sets them apart,
+and each branch has a template again, until no token recurs. Lines whose template is seen in enough documents are boilerplate and are dropped
 everywhere. Everything is DataFrame work.
 """
 
@@ -31,19 +31,26 @@ def _templates(kinds: DataFrame, documents: int) -> DataFrame:
     A template needs at least as many fixed words as numbers and open places,
     so rows of numbers are none.
     """
-    own = kinds.select("branch", "lines", "same", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
-    counts = (own.groupBy("branch", "lines", "place", "token").agg(F.sum("n").alias("shared"))
-              .where((F.col("shared") >= documents) | (F.col("shared") >= FIXED * F.col("lines"))).drop("lines"))
-    fixed, later = F.col("shared") >= FIXED * F.col("lines"), F.col("place") >= DEPTH
-    judged = (own.join(counts, ["branch", "place", "token"]).groupBy("branch", "same", "size")
-              .agg(F.count_if(fixed & later).alias("fitting"), F.count_if(fixed & F.col("token").rlike(r"\p{L}")).alias("words"),
-                   F.count_if(fixed & (F.col("token") != FIELD)).alias("plain")))
-    fits = (F.col("fitting") >= FITS * (F.col("size") - DEPTH)) & (F.col("words") >= F.col("size") - F.col("plain"))
-    judged = written(kinds.join(judged.select("branch", "same", fits.alias("fits")), ["branch", "same"]), "judged")
-    fitting = judged.where("fits").select("leaf", "same", F.col("branch").alias("template"))
-    numbers, words = F.filter("tokens", lambda t: t == FIELD), F.filter("tokens", lambda t: t.rlike(r"\p{L}"))
-    alone = judged.where(~F.col("fits") & (F.col("n") >= documents) & (F.size(words) >= F.size(numbers)))
-    return fitting.unionByName(alone.select("leaf", "same", F.col("same").alias("template")))
+    found = None
+    while True:
+        own = kinds.select("branch", "lines", "same", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+        counts = (own.groupBy("branch", "lines", "place", "token").agg(F.sum("n").alias("shared"))
+                  .where((F.col("shared") >= documents) | (F.col("shared") >= FIXED * F.col("lines"))).drop("lines"))
+        fixed, later = F.col("shared") >= FIXED * F.col("lines"), F.col("place") >= DEPTH
+        apart = F.when((F.col("shared") >= documents) & (F.col("shared") < F.col("lines")), F.struct("shared", "place", "token"))
+        judged = (own.join(counts, ["branch", "place", "token"]).groupBy("branch", "same", "size")
+                  .agg(F.count_if(fixed & later).alias("fitting"), F.count_if(fixed & F.col("token").rlike(r"\p{L}")).alias("words"),
+                       F.count_if(fixed & (F.col("token") != FIELD)).alias("plain"), F.max(apart).alias("next")))
+        fits = (F.col("fitting") >= FITS * (F.col("size") - DEPTH)) & (F.col("words") >= F.col("size") - F.col("plain"))
+        judged = written(kinds.join(judged.select("branch", "same", "next", fits.alias("fits")), ["branch", "same"]), "judged")
+        fitting = judged.where("fits").select("leaf", "same", F.col("branch").alias("template"))
+        found = fitting if found is None else found.unionByName(fitting)
+
+        rest = judged.where("not fits and next is not null").withColumn("branch", F.xxhash64("branch", "next.place", "next.token")).drop("lines", "next", "fits")
+        branches = written(rest.groupBy("branch").agg(F.sum("n").alias("lines")).where(F.col("lines") >= documents), "branches")
+        if not (n := branches.count()):
+            return found
+        kinds = written(rest.join(F.broadcast(branches) if n <= BROADCAST_LEAVES else branches, "branch"), "kinds")
 
 
 def without_boilerplate(docs: DataFrame, id: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:

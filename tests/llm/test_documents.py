@@ -166,6 +166,16 @@ def test_a_line_repeated_word_for_word_is_dropped_among_many_that_begin_like_it(
     assert got == {i: int(i >= 40) for i in range(46)}
 
 
+def test_every_recurring_template_of_lines_that_begin_alike_is_dropped(spark):
+    rng = random.Random(13)
+    begin = "we met again in"
+    rows = [f"{begin} {words(rng, 9)}" for _ in range(60)]
+    rows += [f"{begin} order to thank {words(rng, 1)} who sponsors this page again" for _ in range(8)]
+    rows += [f"{begin} spring with {words(rng, 1)} as guest of our small club" for _ in range(7)]
+    got = {r.doc_id: r.n_dropped for r in line_templates.without_boilerplate(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(rows)], DOCS)).collect()}
+    assert got == {i: int(i >= 60) for i in range(75)}
+
+
 def test_ordinary_short_lines_and_rows_of_numbers_stay(spark):
     rng = random.Random(14)
     texts = [f"it was one of {'abcdefghijkl'[i]}s\nthis is how we {'abcdefghijkl'[i]}o {'abcdefghijkl'[i]}a\n{i}\n{i} 2.5 {i * 7}\n| {i} | {i + 3} |\nPage {i}\n---" for i in range(12)]
