@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, embedding_dedup, language_id, line_templates, mixing, near_dedup, pii, token_store, url_filter, warc
+from . import decontaminate, embedding_dedup, exact_dedup, language_id, line_templates, mixing, near_dedup, phrases, pii, token_store, url_filter, warc, whitening
 from .scratch import new_folder
 
 
@@ -84,3 +84,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in every document, by patterns and a tagger trained on passages they label."""
     docs = _table(spark, data_dir, "documents")
     return pii.find_personal_data(docs, pii.fit(pii.labelled_passages(docs))).withColumnRenamed("id", "doc_id")
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with equal texts: the latest, by its id."""
+    return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"), keep="largest").withColumnRenamed("id", "doc_id")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four whitened principal components of every embedding."""
+    return (whitening.whiten(_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+            .withColumn("deviation", F.col("deviation").cast("long")))
