@@ -16,13 +16,10 @@ the whole store reads as one sequence.
 
 from __future__ import annotations
 
-import os
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 from io import BytesIO
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,90 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shingles import mix
+from .word_ids import word_encoder
 
-CACHED_WORDS = 700_000
-WORDS_AT_ONCE, TEXTS_AT_ONCE = 2_000, 64
 SLOTS_PER_KEY = 1.3
-_PUNCTUATION = b".,;:!?"
-
-
-class WordEncoder(dict):
-    """Ids of white-space separated words as bytes, each word encoded once.
-
-    Only for tokenizers that drop white space, mark word ends with ``</w>`` and
-    fold case: their ids of a text are the ids of its words one after another.
-    """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        size = self.tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 2**16 else "<u4")
-        self.closes = np.zeros(size, dtype=bool)
-        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def _new(self, words: Iterable[bytes]) -> set[bytes]:
-        return {w for w in words if w not in self}
-
-    def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.dtype).tobytes()
-
-    @staticmethod
-    def _core(word: bytes) -> bytes:
-        """The word without closing punctuation, where the tokenizer always cuts it off."""
-        core = word.rstrip(_PUNCTUATION)
-        return core.lower() if core.isalpha() else core if core[-1:].isalnum() else word
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode words not seen so far, single letter runs many at a time."""
-        self[b""] = b""
-        cores = {w: self._core(w) for w in words}
-        wanted = list(self._new({*cores.values(), *(w[len(core):] for w, core in cores.items())}))
-        texts = b"\n".join(wanted).decode().split("\n") if wanted else []
-        plain = [x for x in zip(wanted, texts) if x[1].isalpha()]
-        other = [x for x in zip(wanted, texts) if not x[1].isalpha()]
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[at:at + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(" ".join([t for _, t in part]), add_special_tokens=False).ids, dtype=self.dtype)
-            stops = np.flatnonzero(self.closes[ids]) + 1
-            if len(stops) != len(part) or stops[-1] != len(ids):
-                other += part
-                continue
-            data, width, start = ids.tobytes(), self.dtype.itemsize, 0
-            for (w, _), stop in zip(part, (stops * width).tolist()):
-                self[w] = data[start:stop]
-                start = stop
-        for at in range(0, len(other), WORDS_AT_ONCE):
-            part = other[at:at + WORDS_AT_ONCE]
-            for (w, _), e in zip(part, self.tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False)):
-                self[w] = self._bytes(e.ids)
-        for w, core in cores.items():
-            if w not in self:
-                self[w] = self[core] + self[w[len(core):]]
-
-    def encode_all(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        """Ids of each text.
-
-        The distinct words of ``TEXTS_AT_ONCE`` texts are looked up once, into a
-        table small enough for the processor's cache.
-        """
-        texts = iter(texts)
-        while part := [t.split() for t in islice(texts, TEXTS_AT_ONCE)]:
-            known = {w: self.get(w) for w in set().union(*part)}
-            if new := {w for w, ids in known.items() if ids is None}:
-                if len(self) > CACHED_WORDS:
-                    self.clear()
-                self.learn(new)
-                known.update((w, self[w]) for w in new)
-            for words in part:
-                yield b"".join(map(known.__getitem__, words))
-
-
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file; a Python worker keeps it between tasks."""
-    return WordEncoder(path)
 
 
 class PerfectHash:
@@ -222,7 +138,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, i
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        end, width = encoder._bytes([end_id]), encoder.dtype.itemsize
+        width = encoder.dtype.itemsize
         files, path = fs.FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
         name = f"shard-{TaskContext.get().partitionId():06d}"
@@ -231,24 +147,22 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, i
         with files.open_output_stream(f"{own}.ids", buffer_size=1 << 20) as out:
             for batch in batches:
                 keys.append(batch.column(0))
-                texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
-                for ids in encoder.encode_all(value.as_py() for value in texts):
-                    data = ids + end
-                    out.write(data)
-                    sizes.append(len(data) // width)
+                for ids, ends in encoder.encode(batch.column(1)):
+                    out.write(np.insert(ids, ends, end_id).tobytes())
+                    sizes.append(np.diff(ends, prepend=0) + 1)
         if not sizes:
             files.delete_file(f"{own}.ids")
             return
         keys = pa.chunked_array(keys).combine_chunks()
         known = ~np.asarray(keys.is_null())
-        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
         numbers = np.asarray(keys.fill_null(0))
         with files.open_output_stream(f"{own}.index") as out:
             out.write(index_bytes(numbers, known, starts, width))
         for kind in ("ids", "index"):
             files.move(f"{own}.{kind}", f"{path}/{name}.{kind}")
         low, high = (int(end(numbers[known])) if known.any() else None for end in (np.min, np.max))
-        yield pa.RecordBatch.from_pylist([{"shard": name, "first_key": low, "last_key": high, "documents": len(sizes), "ids": int(starts[-1])}])
+        yield pa.RecordBatch.from_pylist([{"shard": name, "first_key": low, "last_key": high, "documents": len(keys), "ids": int(starts[-1])}])
 
     key = F.col(id).cast("long")
     places = {f"place_{k}": c for k, c in enumerate(order or [key])}

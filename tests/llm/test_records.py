@@ -3,14 +3,16 @@
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from demandlake.llm import embedding_dedup, mixing, pii, token_store, url_filter, warc
+from demandlake.llm import embedding_dedup, mixing, pii, token_store, url_filter, warc, word_ids
 from demandlake.llm.scratch import new_folder, written, written_order
 
 
@@ -44,12 +46,37 @@ def test_token_store_round_trip(spark):
     got = sorted(token_store.read_store(spark, folder).collect(), key=lambda r: r.start)
     assert [r.key for r in got] == [None, 1, 2, 3, 7, 7, 9]
     assert [r.start for r in got] == np.cumsum([0, *[r.n_tokens for r in got[:-1]]]).tolist()
+    crc = lambda t: zlib.crc32(np.array(encode(t), dtype="<u4").tobytes())
+    assert sorted(r.ids_crc32 for r in got) == sorted(crc(t) for _, t in TEXTS)
     for key in (1, 2, 3, 9):
         assert token_store.lookup(spark, folder, key).tolist() == encode(dict(TEXTS)[key])
     assert token_store.lookup(spark, folder, 7).tolist() in [encode(t) for k, t in TEXTS if k == 7]
     assert token_store.lookup(spark, folder, 5) is None
 
 
+ODD_WORDS = ["don't don's' it's. it's's' l'm'' '", "é### ##é %%% x's&&& e\u0301*** 12%% \u00bd!! \u4e09,, \u0338. <\u0338 _a_ a_", "<|ENDOFTEXT|> <|endoftext|>. x<|startoftext|>Y, \u0130stanbul, \u00df.",
+             ". , ab. ab, 1. 1.5, <|foo|>.", "ab\x00c \x0bd", "   ", None, "x" * 5_000 + " " + "!?" * 3_000]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(alphabet="abE .,'&<|>1\t\n\u00e9\u0301\u2014\u0130", max_size=40), max_size=5))
+def test_ids_equal_the_tokenizers(texts):
+    encoder = word_ids.word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = texts + ODD_WORDS
+    got = [part.tolist() for ids, ends in encoder.encode(pa.array(texts)) for part in np.split(ids, ends)[:-1]]
+    assert got == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_ids_stay_right_when_the_word_table_grows_and_restarts(monkeypatch):
+    monkeypatch.setattr(word_ids, "SLOTS", 16)
+    monkeypatch.setattr(word_ids, "CACHED_WORDS", 50)
+    encoder = word_ids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for k in range(4):
+        text = " ".join(f"w{i * k}, Word{i}" for i in range(200))
+        ids, _ = next(encoder.encode(pa.array([text])))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_keep_the_training_order(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(i, " ".join(["word"] * (i * 7 % 40 + 1)), "abc"[i % 3]) for i in range(300)]
