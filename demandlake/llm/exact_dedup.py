@@ -1,8 +1,9 @@
 """Exact duplicates of texts by a distributed content sort.
 
-Rows are range-partitioned by their whole normalised text at sampled splitters
-and sorted there, so equal texts lie next to each other and neighbours are
-compared in full. A text with more rows than a task should hold is cut into
+Rows are range-partitioned by their normalised bytes at sampled splitters and
+sorted there, so equal texts lie next to each other and neighbours are compared
+in full. Splitters pass through the driver, so they hold the first characters of
+a text and its hash rather than all of it. A text with more rows than a task should hold is cut into
 parts that may lie in several ranges; only those few texts need one more
 aggregate, over their parts.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from .scratch import written
 
 PARTS = 64
+SPLITTER_LENGTH = 16
 
 
 def ascii_lower(text: Column) -> Column:
@@ -48,12 +50,14 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", ke
 
     texts = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     frequent = [row.hash for row in _frequent(texts, ranges).collect()]
-    part = F.when(F.xxhash64(F.lower("text")).isin(frequent), F.pmod(F.xxhash64("id"), F.lit(PARTS))) if frequent else F.lit(None)
-    rows = texts.select("id", ascii_lower(F.col("text")).alias("text"), part.cast("long").alias("part"))
+    part = F.when(F.xxhash64(F.lower("text")).isin(frequent), F.pmod(F.xxhash64("id"), F.lit(PARTS))).cast("long")
+    rows = (texts.select("id", ascii_lower(F.col("text")).alias("text"), part.alias("part"))
+            .withColumns({"start": F.substring("text", 1, SPLITTER_LENGTH), "hash": F.xxhash64("text")}))
 
-    equal = Window.partitionBy("text", "part").orderBy(first)
+    splitters = ["start", "hash", *(["part"] if frequent else [])]
+    equal = Window.partitionBy(*splitters, "text").orderBy(first)
     group = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = written(rows.repartitionByRange(ranges, "text", "part").select(
+    compared = written(rows.repartitionByRange(ranges, *splitters).select(
         "id", "part", F.sha2("text", 256).alias("text_sha256"), F.row_number().over(equal).alias("place"),
         F.first("id").over(group).alias("keep_id"), F.count("*").over(group).alias("group_size")), "compared")
 
