@@ -15,8 +15,9 @@ needs no matrix on a tree. With base forecast ``y`` and weight ``w`` per node:
 Each pass is one aggregation and one join per level, keyed by the parent, so
 no step holds more than a parent and its children. Minimum-trace
 reconciliation with a shrunk covariance ``W = D + U U'`` (``U`` the scaled
-residuals, rank ``T``) reduces to these passes plus one ``T x T`` solve per
-problem (Woodbury identity); only that small system is solved in one task.
+residuals, rank ``T``) reduces to one set of these passes plus one ``T x T``
+solve per problem (Woodbury identity); only that small system is solved in one
+task. The passes carry all columns of ``U`` and the forecasts as one array.
 """
 
 from __future__ import annotations
@@ -178,109 +179,135 @@ def outer_sums(df: DataFrame, group: Sequence[str], a: str, b: str, w: str | Non
     return parts.groupBy(*group, out_i, out_j).agg(F.sum("_v").alias("_v"))
 
 
-def mint(forecasts: DataFrame, residuals: DataFrame, levels: Sequence[str], group: Sequence[str],
-         shrink: bool = True, loading: float = 1e-6) -> DataFrame:
-    """Minimum-trace reconciliation with a shrunk (or lightly loaded) residual covariance.
+def project(nodes: DataFrame, levels: Sequence[str], group: Sequence[str], size: int, y: str = "y", w: str = "w",
+            out: str = "r", variance: str = "var") -> DataFrame:
+    """:func:`wls` of ``size`` right-hand sides at once: ``y`` and ``out`` are arrays, one row per node.
+
+    ``variance`` is that of the reconciled value if ``w`` is the variance of
+    the base: a parent's certainty passes down with its value.
+    """
+    levels, group = list(levels), list(group)
+    carry = [*group, "depth", *levels]
+
+    def at(d):
+        return nodes.where(F.col("depth") == d).select(
+            *carry, F.col(y).alias("_m"), F.col(w).alias("_v"), prefix_key(levels, d).alias("_self"), prefix_key(levels, d - 1).alias("_parent"))
+
+    up = {len(levels): at(len(levels)).withColumns({"_sums": F.lit(None).cast("array<double>"), "_all": F.lit(None).cast("double")})}
+    for d in range(len(levels) - 1, -1, -1):
+        child = up[d + 1].groupBy(*group, F.col("_parent").alias("_self")).agg(
+            F.array(*[F.sum(F.get("_m", F.lit(k))) for k in range(size)]).alias("_sums"), F.sum("_v").alias("_all"))
+        both = F.col("_all") + F.col("_v")
+        up[d] = cut(at(d).join(child, [*group, "_self"]).withColumns({
+            "_m": F.zip_with("_m", "_sums", lambda own, total: (F.col("_all") * own + F.col("_v") * total) / both),
+            "_v": F.col("_all") * F.col("_v") / both}))
+    down = up[0].withColumns({out: F.col("_m"), variance: F.col("_v")})
+    res = down.select(*carry, out, variance)
+    for d in range(1, len(levels) + 1):
+        above = down.select(*group, F.col("_self").alias("_parent"), F.zip_with(out, "_sums", lambda r, total: r - total).alias("_gap"),
+                            F.col("_all").alias("_among"), (F.col("_all") - F.col(variance)).alias("_gained"))
+        share = F.col("_v") / F.col("_among")
+        down = cut(up[d].join(above, [*group, "_parent"]).withColumns({
+            out: F.zip_with("_m", "_gap", lambda m, gap: m + share * gap), variance: F.col("_v") - share * share * F.col("_gained")}))
+        res = res.unionByName(down.select(*carry, out, variance))
+    return res
 
-    ``forecasts``: ``group, depth, levels, step, y``. ``residuals``: ``group,
-    depth, levels, t, e`` with the same months ``t`` for every node of a group.
-    Returns ``group, depth, levels, step, r``.
 
-    ``W = lambda diag(d) + (1 - lambda) E'E / T`` with the Schafer-Strimmer
-    intensity ``lambda`` (``shrink``), or a fixed tiny ``lambda`` (the sample
-    covariance, loaded just enough to be invertible).
+def pooled_variance(nodes: DataFrame, group: Sequence[str], own: str, leaves: str, out: str = "w") -> DataFrame:
+    """Adds the error variance of each node: its ``own``, or if null that of its level, per leaf.
+
+    A level without any own variance takes that of the group; a group without
+    one weighs nodes by their leaves.
+    """
+    per_leaf = F.avg(F.col(own) / F.col(leaves))
+    level = nodes.groupBy(*group, "depth").agg(per_leaf.alias("_level"))
+    whole = nodes.groupBy(*group).agg(per_leaf.alias("_whole"))
+    variance = F.coalesce(F.col(own), F.col(leaves) * F.coalesce("_level", "_whole", F.lit(1.0)))
+    return (nodes.join(level, [*group, "depth"]).join(whole, list(group)).withColumn(out, F.greatest(variance, F.lit(1e-9)))
+            .drop("_level", "_whole"))
+
+
+def mint_vectors(nodes: DataFrame, levels: Sequence[str], group: Sequence[str], horizon: int, shrink: bool = True,
+                 loading: float = 1e-6) -> DataFrame:
+    """Minimum-trace reconciliation of one row per node, with ``y`` and ``e`` as arrays.
+
+    ``y`` holds the base forecasts of ``horizon`` steps, ``e`` the errors of the
+    same months for every node of a group, null where a node has none. Returns
+    ``group, depth, levels``, the reconciled ``r`` and the variance ``var`` of
+    its one-step error.
+
+    The error covariance is ``W = diag(D) + U U'``: ``U`` holds the errors, and
+    ``D`` fills each node's variance up to the mean of its own squared errors.
+    The weight of the errors' correlation is the Schafer-Strimmer intensity
+    (``shrink``), or all but ``loading`` of it. A node without errors gets the
+    variance per leaf of its level (column ``leaves``, else 1 per node). The
+    columns of ``U`` and the forecasts are projected together; the rest is one
+    small system per group.
     """
     levels, group = list(levels), list(group)
     node = [*group, "depth", *levels]
-    nid = F.to_json(F.array(F.col("depth").cast("string"), *[F.col(c).cast("string") for c in levels]))
-    gk = [*group, "_node"]
-    forecasts = forecasts.withColumn("_node", nid)
-    residuals = residuals.withColumn("_node", nid)
-    # Per node: mean square d and standardised residuals x.
-    e = residuals.withColumn("_d", F.greatest(F.avg(F.col("e") * F.col("e")).over(Window.partitionBy(*gk)),
-                                              F.lit(1e-9)))
-    e = e.withColumn("_x", F.col("e") / F.sqrt("_d"))
-    per_node = e.groupBy(*node, "_node").agg(
-        F.sort_array(F.collect_list(F.struct("t", "_x", "e"))).alias("_rows"), F.first("_d").alias("_d"),
-        F.sum(F.pow("_x", 4)).alias("_x4"))
-    per_node = cut(per_node)
-    sizes = per_node.groupBy(*group).agg(F.max(F.size("_rows")).alias("_T"), F.count(F.lit(1)).alias("_n"))
-    xs = per_node.select(*group, F.transform("_rows", lambda s: s["_x"]).alias("_xs"))
-    G = outer_sums(xs, group, "_xs", "_xs").select(*group, "_a", "_b", F.col("_v").alias("_g"))
-    stats = G.join(sizes, group)
-    is_diag = F.col("_a") == F.col("_b")
-    lam_parts = stats.groupBy(*group).agg(
-        F.sum(F.col("_g") * F.col("_g")).alias("_sumg2"),
-        F.sum(F.when(is_diag, F.col("_g") * F.col("_g"))).alias("_diag2"),
-        F.first("_T").alias("_T"), F.first("_n").alias("_n"))
-    x4 = per_node.groupBy(*group).agg(F.sum("_x4").alias("_x4"))
-    lam_parts = lam_parts.join(x4, group)
-    A = F.col("_sumg2") - F.col("_n") * F.col("_T") * F.col("_T")
-    B = F.col("_diag2") - F.col("_x4")
-    lam = F.try_divide(F.col("_T") * B - A, (F.col("_T") - 1) * A)
-    lam = F.least(F.lit(1.0), F.greatest(F.lit(loading), F.coalesce(lam, F.lit(1.0)))) if shrink else F.lit(loading)
-    lam_df = cut(lam_parts.select(*group, lam.alias("_lam"), "_T"))
-    # Weights D and low-rank factor U.
-    nodes_w = cut(per_node.join(lam_df, group).select(
-        *node, "_node", (F.col("_lam") * F.col("_d")).alias("_D"),
-        F.transform("_rows", lambda s: s["e"] * F.sqrt((1 - F.col("_lam")) / F.col("_T"))).alias("_U")))
-    U_long = nodes_w.select(*node, "_node", "_D", F.posexplode("_U").alias("_col", "_val"))
-    y_long = forecasts.select(*node, "_node", F.col("step").alias("_col"), F.col("y").alias("_val"))
-    weights = nodes_w.select(*gk, "_D")
-
-    def project(long: DataFrame) -> DataFrame:
-        """WLS projection of every (kind, column) vector of ``long`` in one set of level passes."""
-        tagged = long.drop("_D").join(weights, gk)
-        rec = wls(tagged.select(*node, "_kind", "_col", "_val", "_D"), levels, [*group, "_kind", "_col"],
-                  y="_val", w="_D", out="_p")
-        return rec.withColumn("_node", nid)
-
-    # The columns of U and the base forecasts are independent problems: projected together.
-    P = cut(project(U_long.drop("_D").withColumn("_kind", F.lit("u"))
-                    .unionByName(y_long.withColumn("_kind", F.lit("y")))))
-    PU = P.where(F.col("_kind") == "u")
-    Py = P.where(F.col("_kind") == "y")
-    Q = U_long.join(PU.select(*gk, "_col", "_p"), [*gk, "_col"]).withColumn("_q", F.col("_val") - F.col("_p"))
-    R = y_long.join(Py.select(*gk, "_col", "_p"), [*gk, "_col"]).withColumn("_rr", F.col("_val") - F.col("_p"))
-    u_side = U_long.select(*gk, F.col("_col").alias("_a"), F.col("_val").alias("_u"), "_D")
-
-    def arrays(long: DataFrame, value: str, name: str) -> DataFrame:
-        return long.groupBy(*gk).agg(F.sort_array(F.collect_list(F.struct("_col", value))).alias("_s")) \
-            .select(*gk, F.transform("_s", lambda x: x[value]).alias(name))
-
-    per_node_arrays = (nodes_w.select(*gk, "_D", "_U").join(arrays(Q, "_q", "_Q"), gk)
-                       .join(arrays(R, "_rr", "_R"), gk))
-    M = outer_sums(per_node_arrays, group, "_U", "_Q", "_D").withColumnRenamed("_v", "_m")
-    N = (outer_sums(per_node_arrays, group, "_U", "_R", "_D", out_j="_kpos").withColumnRenamed("_v", "_nv"))
-    steps = y_long.select(*group, "_col").distinct()
-    kpos = steps.withColumn("_kpos", (F.row_number().over(Window.partitionBy(*group).orderBy("_col")) - 1).cast("int"))
-    N = N.join(kpos, [*group, "_kpos"]).withColumnRenamed("_col", "_k").drop("_kpos")
-    system = (M.select(*group, F.lit("m").alias("_what"), "_a", F.col("_b").alias("_j"), F.col("_m").alias("_v"))
-              .unionByName(N.select(*group, F.lit("n").alias("_what"), "_a", F.col("_k").alias("_j"),
-                                    F.col("_nv").alias("_v"))))
-    gtypes = ", ".join(f"{g} string" for g in group)
+    leaves = F.col("leaves") if "leaves" in nodes.columns else F.lit(1.0)
+    square = lambda xs: F.aggregate(xs, F.lit(0.0), lambda total, x: total + F.coalesce(x * x, F.lit(0.0)))
+    present = F.size(F.filter("e", lambda x: x.isNotNull()))
+    rows = cut(nodes.select(*node, "y", "e", leaves.cast("double").alias("_leaves"), present.alias("_n"), F.try_divide(square(F.col("e")), present).alias("_d")))
+    months = rows.agg(F.max(F.size("e"))).first()[0] or 0
+    months = max(months, 1)
+    known = rows.groupBy(*group).agg(F.greatest(F.max("_n"), F.lit(1)).alias("_T"), F.count(F.lit(1)).alias("_nodes"))
+    errors = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda t: F.coalesce(F.get("e", t), F.lit(0.0)))
+    rows = cut(pooled_variance(rows, group, "_d", "_leaves", "_d").join(known, group).withColumn("e", errors)
+               .withColumn("_x", F.transform("e", lambda e: e / F.sqrt("_d"))))
+
+    grams = outer_sums(rows, group, "_x", "_x").withColumn("_g2", F.col("_v") * F.col("_v"))
+    sums = (grams.groupBy(*group).agg(F.sum("_g2").alias("_all2"), F.sum(F.when(F.col("_a") == F.col("_b"), F.col("_g2"))).alias("_diag2"))
+            .join(rows.groupBy(*group).agg(F.sum(F.aggregate("_x", F.lit(0.0), lambda total, x: total + x * x * x * x)).alias("_x4"),
+                                           F.first("_T").alias("_T"), F.first("_nodes").alias("_nodes")), group))
+    between = F.col("_all2") - F.col("_nodes") * F.col("_T") * F.col("_T")
+    noise = F.try_divide(F.col("_T") * (F.col("_diag2") - F.col("_x4")) - between, (F.col("_T") - 1) * between)
+    lam = F.least(F.lit(1.0), F.greatest(F.lit(loading), F.coalesce(noise, F.lit(1.0)))) if shrink else F.lit(loading)
+    weighted = cut(rows.join(sums.select(*group, lam.alias("_lam")), group).select(
+        *node, "y", (F.col("_d") * (1 - (1 - F.col("_lam")) * F.col("_n") / F.col("_T"))).alias("w"),
+        F.transform("e", lambda e: e * F.sqrt((1 - F.col("_lam")) / F.col("_T"))).alias("_u")).withColumn("_uy", F.concat("_u", "y")))
+
+    projected = project(weighted, levels, group, months + horizon, y="_uy")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in node]
+    both = cut(weighted.alias("a").join(projected.alias("b"), same).select(
+        *[F.col(f"a.{c}") for c in node], "_u", "w", "r", "var", F.zip_with("_uy", "r", lambda base, r: base - r).alias("_off")))
+    system = outer_sums(both, group, "_u", "_off", "w")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in both.select(*group).schema)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = pdf[pdf["_what"] == "m"]
-        n = pdf[pdf["_what"] == "n"]
-        T = int(max(m["_a"].max(), m["_j"].max())) + 1
-        ks = sorted(n["_j"].unique())
-        Mm = np.eye(T)
-        Mm[m["_a"].to_numpy(), m["_j"].to_numpy()] += m["_v"].to_numpy()
-        Nn = np.zeros((T, len(ks)))
-        kpos = {k: i for i, k in enumerate(ks)}
-        Nn[n["_a"].to_numpy(), [kpos[k] for k in n["_j"]]] = n["_v"].to_numpy()
-        z = np.linalg.solve(Mm, Nn)
-        a_idx, k_idx = np.meshgrid(np.arange(T), np.arange(len(ks)), indexing="ij")
-        out = pd.DataFrame({"_a": a_idx.ravel().astype("int32"), "_k": np.array(ks)[k_idx.ravel()].astype("int32"),
-                            "_z": z.ravel()})
-        for g in group:
-            out.insert(0, g, pdf[g].iloc[0])
-        return out
-
-    z = cut(system.groupBy(*group).applyInPandas(solve, f"{gtypes}, _a int, _k int, _z double"))
-    Uz = u_side.join(z, [*group, "_a"]).groupBy(*gk, "_k").agg(F.sum(F.col("_u") * F.col("_z")).alias("_uz"))
-    adj = (y_long.join(Uz.withColumnRenamed("_k", "_col"), [*gk, "_col"], "left")
-           .select(*node, "_node", "_col", (F.col("_val") - F.coalesce("_uz", F.lit(0.0))).alias("_val")))
-    final = project(adj.withColumn("_kind", F.lit("f")))
-    return final.select(*node, F.col("_col").cast("int").alias("step"), F.col("_p").alias("r"))
+        m = np.zeros((months, months + horizon))
+        m[pdf["_a"], pdf["_b"]] = pdf["_v"]
+        inverse = np.linalg.inv(np.eye(months) + (m[:, :months] + m[:, :months].T) / 2)
+        columns = np.concatenate([inverse @ m[:, months:], np.linalg.cholesky(inverse)], axis=1)
+        return pd.DataFrame([{**{g: pdf[g].iloc[0] for g in group}, "_columns": columns.T.tolist()}])
+
+    solved = system.groupBy(*group).applyInPandas(solve, f"{kinds}, _columns array<array<double>>")
+    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda so_far, x: so_far + x)
+    along = F.transform("_columns", lambda column: total(F.zip_with(F.slice("r", 1, months), column, lambda u, x: u * x)))
+    shifted = both.join(solved, group).withColumn("_along", along)
+    return shifted.select(
+        *node, F.zip_with(F.slice("r", months + 1, horizon), F.slice("_along", 1, horizon), lambda y, shift: y - shift).alias("r"),
+        (F.col("var") + total(F.transform(F.slice("_along", horizon + 1, months), lambda x: x * x))).alias("var"))
+
+
+def mint(forecasts: DataFrame, residuals: DataFrame, levels: Sequence[str], group: Sequence[str],
+         shrink: bool = True, loading: float = 1e-6) -> DataFrame:
+    """:func:`mint_vectors` of long tables.
+
+    ``forecasts``: ``group, depth, levels, step, y`` and, if known, ``leaves``.
+    ``residuals``: ``group, depth, levels, t, e``; a month without a row is one
+    without an error. Returns ``group, depth, levels, step, r``.
+    """
+    node = [*group, "depth", *levels]
+    steps, months = ([r[0] for r in df.select(c).distinct().orderBy(c).collect()] for df, c in ((forecasts, "step"), (residuals, "t")))
+    wide = lambda df, c, values, value: [F.max(F.when(F.col(c) == v, F.col(value))) for v in values]
+    count = [F.max("leaves").alias("leaves")] if "leaves" in forecasts.columns else []
+    base = forecasts.groupBy(*node).agg(F.array(*[F.coalesce(c, F.lit(0.0)) for c in wide(forecasts, "step", steps, "y")]).alias("y"), *count)
+    errors = residuals.groupBy(*node).agg(F.array(*wide(residuals, "t", months, "e")).cast("array<double>").alias("e"))
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in node]
+    none = F.array_repeat(F.lit(None).cast("double"), len(months))
+    rows = base.alias("a").join(errors.alias("b"), same, "left").select("a.*", F.coalesce("e", none).alias("e"))
+    out = mint_vectors(rows, levels, group, len(steps), shrink, loading)
+    names = F.array(*[F.lit(s).cast("int") for s in steps])
+    return out.select(*node, F.inline(F.arrays_zip(names.alias("step"), F.col("r"))))

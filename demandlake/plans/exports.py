@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructField, StructType, StringType
 
 from ..functions.calendar import month_start, months_diff
 from ..functions.keys import material_id, strip_zeros
+from ..session import checkpoint_dir
 from ..sources.snapshots import actual_rows, latest_loads
 from ..sources.tables import Tables
 
@@ -50,13 +52,23 @@ def forecast_export(spark: SparkSession, data_dir: str, date_from: str = "202401
     return export_layout(fct, model_code, date_from, date_to)
 
 
-def write_export(df: DataFrame, folder: str, name: str = "OUT_PA_DATA_POSTDR_FORECASTS",
-                 now: dt.datetime | None = None) -> str:
-    """Write one ``;``-separated file with header into a timestamped folder; return its path."""
-    stamp = (now or dt.datetime.now()).strftime("%Y%m%d_%H%M%S_")
-    path = os.path.join(folder, f"{stamp}{name}")
-    (df.coalesce(1).write.mode("error").option("sep", ";").option("header", True)
-     .option("quote", "").option("emptyValue", "").csv(path))
+def write_export(df: DataFrame, folder: str, name: str = "demand_forecasts", now: dt.datetime | None = None) -> str:
+    """Write one ``;``-separated file with header and a timestamp in its name into ``folder``; return its path.
+
+    The file gets its name once it is complete. An existing file of that name
+    raises an error.
+    """
+    spark = df.sparkSession
+    path = f"{folder.rstrip('/')}/{(now or dt.datetime.now()).strftime('%Y%m%d_%H%M%S')}_{name}.csv"
+    parts = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    (df.coalesce(1).write.option("sep", ";").option("header", True).option("quote", "").option("emptyValue", "").csv(parts))
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(parts).getFileSystem(spark._jsc.hadoopConfiguration())
+    written = files.globStatus(hadoop(f"{parts}/part-*"))[0].getPath()
+    done = not files.exists(hadoop(path)) and files.rename(written, hadoop(path))
+    files.delete(hadoop(parts), True)
+    if not done:
+        raise FileExistsError(path)
     return path
 
 
@@ -65,7 +77,7 @@ EXPORT_SCHEMA = StructType([StructField(c, StringType(), True) for c in EXPORT_C
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back into the versioned fact layout (model code moved to ``model``)."""
-    raw = spark.read.schema(EXPORT_SCHEMA).option("sep", ";").option("header", True).csv(path)
+    raw = spark.read.schema(EXPORT_SCHEMA).option("sep", ";").option("header", True).option("quote", "").csv(path)
     return import_layout(raw)
 
 
@@ -79,15 +91,8 @@ def import_layout(raw: DataFrame) -> DataFrame:
 
 
 def forecast_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored forecasts and read the export back into the fact layout.
-
-    The round trip goes through the text form (the decimals printed without
-    exponent), exactly as a file written by :func:`write_export` is read by
-    :func:`read_export`.
-    """
-    exp = forecast_export(spark, data_dir)
-    as_text = exp.select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
-    return import_layout(as_text)
+    """Export the stored forecasts to a file in the shared checkpoint folder and read it back into the fact layout."""
+    return read_export(spark, write_export(forecast_export(spark, data_dir), f"{checkpoint_dir(spark).rstrip('/')}/export-{uuid.uuid4().hex}"))
 
 
 def series_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,49 +109,38 @@ def stored_residuals(spark: SparkSession, data_dir: str, levels: Sequence[str] =
     return nodes.select("depth", *levels, "idx", (F.col("act") - base).alias("e")).where("e is not null")
 
 
+def _errors_before(nodes: DataFrame, errors: DataFrame) -> DataFrame:
+    """``versmon, depth, levels, idx, e``: the errors of the months before each version, so no version looks ahead."""
+    versions = nodes.select("versmon").distinct()
+    return errors.join(F.broadcast(versions), F.col("idx") < month_index("versmon"))
+
+
 def reconcile_wls_var(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted least squares with each node's mean squared one-step error as weight."""
+    """Weighted least squares with each node's mean squared one-step error before the version as weight.
+
+    A node without such errors, as that of a new material, gets the mean of its
+    level per leaf.
+    """
     nodes = stored_forecast_tree(spark, data_dir)
-    res = stored_residuals(spark, data_dir)
-    var = res.groupBy("depth", *LEVELS).agg(F.avg(F.col("e") * F.col("e")).alias("_mse"))
-    nid = [F.col("n.depth") == F.col("v.depth"), *[F.col(f"n.{c}").eqNullSafe(F.col(f"v.{c}")) for c in LEVELS]]
-    joined = nodes.alias("n").join(var.alias("v"), nid, "left").select("n.*", F.col("v._mse"))
-    weights = joined.withColumn("w", F.greatest(F.coalesce("_mse", F.col("leaves")), F.lit(1e-9)))
-    return _out(rec.wls(weights, LEVELS, VERSION, "y", "w"))
+    squares = (_errors_before(nodes, stored_residuals(spark, data_dir)).groupBy("versmon", "depth", *LEVELS)
+               .agg(F.avg(F.col("e") * F.col("e")).alias("_mse")))
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"v.{c}")) for c in ("versmon", "depth", *LEVELS)]
+    joined = rec.cut(nodes.alias("n").join(squares.alias("v"), same, "left").select("n.*", "v._mse"))
+    return _out(rec.wls(rec.cut(rec.pooled_variance(joined, VERSION, "_mse", "leaves")), LEVELS, VERSION, "y", "w"))
 
 
 def _mint_stored(spark: SparkSession, data_dir: str, shrink: bool) -> DataFrame:
     """MinT over stored forecasts: one problem per version, steps as columns.
 
     The node set of a version is the union over its target months (a missing
-    base forecast counts as 0); residuals are the one-step errors of the months
-    before the version.
+    base forecast counts as 0); the covariance is that of the one-step errors of
+    the months before the version.
     """
-    nodes = stored_forecast_tree(spark, data_dir)
-    nodes = nodes.withColumn("step", months_diff("calmonth", "versmon").cast("int"))
-    keys = ["versmon", "depth", *LEVELS]
-    node_set = nodes.select(*keys).distinct()
-    steps = nodes.select("versmon", "step", "calmonth").distinct()
-    grid = node_set.join(steps, "versmon")
-    fc = (grid.alias("g").join(nodes.alias("b"),
-                               [F.col("g.versmon") == F.col("b.versmon"), F.col("g.step") == F.col("b.step"),
-                                F.col("g.depth") == F.col("b.depth"),
-                                *[F.col(f"g.{c}").eqNullSafe(F.col(f"b.{c}")) for c in LEVELS]], "left")
-          .select(*[F.col(f"g.{c}") for c in keys], F.col("g.step"), F.col("g.calmonth"),
-                  F.coalesce(F.col("b.y"), F.lit(0.0)).alias("y")))
-    res = stored_residuals(spark, data_dir)
-    months = res.select("idx").distinct()
-    versions = node_set.select("versmon").distinct().withColumn("_vidx", month_index("versmon"))
-    cal = versions.join(months, F.col("idx") < F.col("_vidx"))
-    res_grid = node_set.join(cal.select("versmon", "idx"), "versmon")
-    resid = (res_grid.alias("g").join(res.alias("r"),
-                                      [F.col("g.idx") == F.col("r.idx"), F.col("g.depth") == F.col("r.depth"),
-                                       *[F.col(f"g.{c}").eqNullSafe(F.col(f"r.{c}")) for c in LEVELS]], "left")
-             .select(*[F.col(f"g.{c}") for c in keys], F.col("g.idx").alias("t"),
-                     F.coalesce(F.col("r.e"), F.lit(0.0)).alias("e")))
-    out = rec.mint(fc.drop("calmonth"), resid, LEVELS, ["versmon"], shrink=shrink)
-    out = out.withColumn("calmonth", index_to_yyyymm(month_index("versmon") + F.col("step")))
-    return _out(out)
+    nodes = rec.cut(stored_forecast_tree(spark, data_dir).withColumn("step", months_diff("calmonth", "versmon").cast("int")))
+    errors = _errors_before(nodes, stored_residuals(spark, data_dir)).withColumnRenamed("idx", "t")
+    out = rec.mint(nodes.select("versmon", "depth", *LEVELS, "step", "y", "leaves"), errors, LEVELS, ["versmon"], shrink=shrink)
+    months = nodes.select("versmon", "step", "calmonth").distinct()
+    return _out(out.join(F.broadcast(months), ["versmon", "step"]))
 
 
 def reconcile_mint_shrink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,37 +180,37 @@ def node_panel(spark: SparkSession, data_dir: str, levels: Sequence[str] = LEVEL
     return rec.node_rollup(leaves, levels, ["idx"], {"y": F.sum("q")})
 
 
-def _origin_fits(panel: DataFrame, levels: Sequence[str], chain_by_depth: dict[int, tuple[str, ...]],
-                 first: int, last: int, horizon: int) -> DataFrame:
-    """Per node and origin: forecasts (kind 'f') and in-sample residuals (kind 'r')."""
-    levels = list(levels)
-    schema = ("depth int, " + ", ".join(f"{c} string" for c in levels) +
-              ", versmon string, kind string, pos int, value double, sd double, model string")
+def origin_fits(panel: DataFrame, levels: Sequence[str], chain_by_depth: dict[int, tuple[str, ...]],
+                first: int, last: int, horizon: int, group: Sequence[str] = (), shortest: int = 3) -> DataFrame:
+    """One row per node and origin: arrays of forecasts ``mean`` and their ``sd``, in-sample errors ``e``, and ``model``.
+
+    ``group`` columns tell independent trees apart. Origins with fewer than
+    ``shortest`` months of history are left out.
+    """
+    keys = [*group, "depth", *levels]
+    kinds = ", ".join(f"{c} {panel.schema[c].dataType.simpleString()}" for c in keys)
+    schema = f"{kinds}, versmon string, mean array<double>, sd array<double>, e array<double>, model string"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")
         idx, y = pdf["idx"].to_numpy(), pdf["y"].to_numpy(dtype=float)
-        depth = int(pdf["depth"].iloc[0])
-        chain = chain_by_depth.get(depth, ("ets",))
-        rows = []
-        origins = list(range(max(first, int(idx[0]) + 2), last + 1))
+        chain = chain_by_depth.get(int(pdf["depth"].iloc[0]), ("ets",))
         # Training length per origin; all origins of the node are fitted in one pass.
-        lengths = {o: int(np.searchsorted(idx, o, side="right")) for o in origins}
+        lengths = {o: int(np.searchsorted(idx, o, side="right")) for o in range(max(first, int(idx[0]) + shortest - 1), last + 1)}
         fits = tm.fallback_prefixes(y, horizon, chain, list(lengths.values()))
-        for origin in origins:
-            train = y[:lengths[origin]]
-            fit = fits[lengths[origin]]
-            fitted = fit.fitted if fit.fitted is not None else np.full(len(train), float(np.mean(train)))
-            v = f"{origin // 12:04d}{origin % 12 + 1:02d}"
-            rows += [(v, "f", s + 1, float(fit.mean[s]), float(fit.sd[s]), fit.model) for s in range(horizon)]
-            rows += [(v, "r", t, float(train[t] - fitted[t]), None, fit.model) for t in range(len(train))]
-        out = pd.DataFrame(rows, columns=["versmon", "kind", "pos", "value", "sd", "model"])
-        out.insert(0, "depth", depth)
-        for i, c in enumerate(levels):
-            out.insert(1 + i, c, pdf[c].iloc[0])
-        return out.astype({"depth": "int32", "pos": "int32"})
-
-    return apply_per_group(panel, ["depth", *levels], run, schema)
+        rows = []
+        for origin, n in lengths.items():
+            fit = fits[n]
+            fitted = fit.fitted if fit.fitted is not None else np.full(n, y[:n].mean())
+            rows.append((*pdf[keys].iloc[0], f"{origin // 12:04d}{origin % 12 + 1:02d}", fit.mean, fit.sd, y[:n] - fitted, fit.model))
+        return pd.DataFrame(rows, columns=[*keys, "versmon", "mean", "sd", "e", "model"])
+
+    return apply_per_group(panel, keys, run, schema)
+
+
+def _by_step(df: DataFrame, values: str, *others: str, out: str = "y") -> DataFrame:
+    """One row per step from an array column."""
+    return df.select("versmon", "depth", *LEVELS, *others, F.posexplode(values).alias("step", out)).withColumn("step", F.col("step") + 1)
 
 
 def hierarchical_backtest(spark: SparkSession, data_dir: str, first_origin: str = "202301",
@@ -229,25 +218,22 @@ def hierarchical_backtest(spark: SparkSession, data_dir: str, first_origin: str
                           method: str = "mint_shrink") -> DataFrame:
     """Per origin: exponential smoothing at every node, reconciled by shrinkage; leaf forecasts with bounds.
 
-    Bounds are the reconciled mean plus or minus the normal quantile times the
-    base model's standard deviation at the leaf.
+    Bounds are normal quantiles of the reconciled forecast's own distribution;
+    over the steps its variance grows as that of the leaf's base forecast.
     """
     z = NormalDist().inv_cdf(0.5 + level / 200.0)
-    panel = node_panel(spark, data_dir)
-    fits = rec.cut(_origin_fits(panel, LEVELS, {}, _idx(first_origin), _idx(last_origin), horizon))
-    fc = fits.where(F.col("kind") == "f").select("versmon", "depth", *LEVELS, F.col("pos").alias("step"),
-                                                 F.col("value").alias("y"))
-    res = fits.where(F.col("kind") == "r").select("versmon", "depth", *LEVELS, F.col("pos").alias("t"),
-                                                  F.col("value").alias("e"))
-    reconciled = rec.mint(fc, res, LEVELS, ["versmon"], shrink=(method == "mint_shrink"))
-    leaves = reconciled.where(F.col("depth") == len(LEVELS))
-    base = fits.where((F.col("kind") == "f") & (F.col("depth") == len(LEVELS))).select(
-        "versmon", *LEVELS, F.col("pos").alias("step"), "sd", "model")
-    out = leaves.join(base, ["versmon", *LEVELS, "step"], "left")
-    return out.select("versmon", *LEVELS, "step",
-                      index_to_yyyymm(month_index("versmon") + F.col("step")).alias("calmonth"),
-                      F.col("r").alias("mean"), (F.col("r") - z * F.col("sd")).alias("lower_bound"),
-                      (F.col("r") + z * F.col("sd")).alias("upper_bound"), F.col("model").alias("base_model"))
+    fits = rec.cut(origin_fits(node_panel(spark, data_dir), LEVELS, {}, _idx(first_origin), _idx(last_origin), horizon))
+    nodes = fits.select("versmon", "depth", *LEVELS, F.col("mean").alias("y"), "e")
+    reconciled = rec.mint_vectors(nodes, LEVELS, ["versmon"], horizon, shrink=(method == "mint_shrink"))
+    leaf = F.col("depth") == len(LEVELS)
+    base = fits.where(leaf).select("versmon", "material", "sd", F.col("model").alias("base_model"))
+    growth = F.transform("sd", lambda sd: F.coalesce(F.try_divide(sd, F.get("sd", F.lit(0))), F.lit(1.0)))
+    steps = reconciled.where(leaf).join(base, ["versmon", "material"]).select(
+        "versmon", *LEVELS, "base_model", F.sqrt("var").alias("_sd"), F.posexplode(F.arrays_zip(F.col("r"), growth.alias("growth"))).alias("step", "_at"))
+    half = z * F.col("_sd") * F.col("_at.growth")
+    return steps.withColumn("step", F.col("step") + 1).select(
+        "versmon", *LEVELS, "step", index_to_yyyymm(month_index("versmon") + F.col("step")).alias("calmonth"), F.col("_at.r").alias("mean"),
+        (F.col("_at.r") - half).alias("lower_bound"), (F.col("_at.r") + half).alias("upper_bound"), "base_model")
 
 
 BY_LEVEL = {0: ("arima", "ets", "snaive"), 1: ("arima", "ets", "snaive"), 2: ("ets", "snaive"), 3: ("snaive",)}
@@ -261,10 +247,10 @@ def models_by_level(spark: SparkSession, data_dir: str, horizon: int = 12) -> Da
     """
     panel = node_panel(spark, data_dir)
     last = panel.agg(F.max("idx")).first()[0]
-    fits = _origin_fits(panel, LEVELS, BY_LEVEL, last, last, horizon).where(F.col("kind") == "f")
-    return fits.select("depth", *LEVELS, F.col("model"), F.col("pos").alias("step"),
-                       index_to_yyyymm(month_index("versmon") + F.col("pos")).alias("calmonth"),
-                       F.col("value").alias("mean"), "sd")
+    fits = origin_fits(panel, LEVELS, BY_LEVEL, last, last, horizon)
+    steps = fits.select("versmon", "depth", *LEVELS, "model", F.posexplode(F.arrays_zip("mean", "sd")).alias("step", "at"))
+    return steps.withColumn("step", F.col("step") + 1).select(
+        "depth", *LEVELS, "model", "step", index_to_yyyymm(month_index("versmon") + F.col("step")).alias("calmonth"), "at.mean", "at.sd")
 
 
 def accuracy_by_level(spark: SparkSession, data_dir: str, first_origin: str = "202301",
@@ -276,12 +262,9 @@ def accuracy_by_level(spark: SparkSession, data_dir: str, first_origin: str = "2
     node's mean seasonal difference up to the origin.
     """
     panel = node_panel(spark, data_dir)
-    fits = rec.cut(_origin_fits(panel, LEVELS, {}, _idx(first_origin), _idx(last_origin), horizon))
-    fc = fits.where(F.col("kind") == "f").select("versmon", "depth", *LEVELS, F.col("pos").alias("step"),
-                                                 F.col("value").alias("y"))
-    res = fits.where(F.col("kind") == "r").select("versmon", "depth", *LEVELS, F.col("pos").alias("t"),
-                                                  F.col("value").alias("e"))
-    recd = rec.mint(fc, res, LEVELS, ["versmon"], shrink=True).withColumnRenamed("r", "y")
+    fits = rec.cut(origin_fits(panel, LEVELS, {}, _idx(first_origin), _idx(last_origin), horizon))
+    fc = _by_step(fits, "mean")
+    recd = _by_step(rec.mint_vectors(fits.withColumnRenamed("mean", "y"), LEVELS, ["versmon"], horizon), "r")
     both = (fc.withColumn("method", F.lit("ets")).unionByName(recd.withColumn("method", F.lit("mint_shrink"))))
     both = both.withColumn("idx", month_index("versmon") + F.col("step"))
     nid = F.to_json(F.array(F.col("depth").cast("string"), *[F.col(c) for c in LEVELS]))

@@ -124,7 +124,7 @@ def test_accuracy_by_level_scores_base_and_reconciled_forecasts(spark, sf0001):
 
 
 def _mean_squared_errors(data_dir, levels):
-    """Per node, the mean squared one-step error of its own base forecast, straight from the tables."""
+    """Per version and node, the mean squared one-step error before the version, straight from the tables."""
     snap = pd.read_parquet(f"{data_dir}/demand_snapshots.parquet")
     snap = snap[snap["upd_date"] == snap.groupby("versmon")["upd_date"].transform("max")]
     month = lambda c: snap[c].str[:4].astype(int) * 12 + snap[c].str[4:].astype(int)
@@ -141,8 +141,10 @@ def _mean_squared_errors(data_dir, levels):
         sums = leaves.groupby([*levels[:depth], "calmonth"], dropna=False)[["act", "f1", "f2"]].sum(min_count=1).reset_index()
         sums["mse"] = (sums["act"] - sums["f1" if depth == len(levels) else "f2"]) ** 2
         sums["depth"] = depth
-        parts.append(sums.reindex(columns=["depth", *levels, "mse"]).groupby(["depth", *levels], dropna=False)["mse"].mean().reset_index())
-    return pd.concat([p.astype({c: object for c in levels}) for p in parts])
+        for version in snap["versmon"].unique():
+            before = sums[sums["calmonth"] < version].reindex(columns=["depth", *levels, "mse"])
+            parts.append(before.groupby(["depth", *levels], dropna=False)["mse"].mean().reset_index().assign(versmon=version))
+    return pd.concat([p.astype({c: object for c in levels}) for p in parts if len(p)])
 
 
 @pytest.mark.parametrize("job,weight", [("reconcile_ols", None), ("reconcile_wls_struct", "leaves"),
@@ -153,11 +155,13 @@ def test_least_squares_reconciliation_equals_a_dense_solve(spark, sf0001, job, w
     got = getattr(hierarchy, job)(spark, sf0001).toPandas()
     key = ["depth", *levels]
     if weight == "mse":
-        # The leaf count stands in where a node has no error.
         mse = _mean_squared_errors(sf0001, levels)
         mse[levels] = mse[levels].where(mse[levels].notna(), None)
-        tree = tree.merge(mse, on=key, how="left")
-        tree["mse"] = np.maximum(tree["mse"].fillna(tree["leaves"]), 1e-9)
+        tree = tree.merge(mse, on=["versmon", *key], how="left")
+        # A node without errors gets the mean of its level per leaf, else of the tree, else its leaf count.
+        per_leaf = tree["mse"] / tree["leaves"]
+        level, whole = (per_leaf.groupby([tree[c] for c in by]).transform("mean") for by in (["versmon", "calmonth", "depth"], ["versmon", "calmonth"]))
+        tree["mse"] = np.maximum(tree["mse"].fillna(tree["leaves"] * level.fillna(whole).fillna(1.0)), 1e-9)
 
     def node_key(r):
         return (int(r["depth"]), *[None if pd.isna(r[c]) else r[c] for c in levels])

@@ -63,8 +63,11 @@ def test_export_file_round_trip(spark):
     exp = export_layout(fct, "210", "202401", "202412")
     folder = tempfile.mkdtemp(prefix="export-")
     path = write_export(exp, folder, now=dt.datetime(2024, 1, 2, 3, 4, 5))
-    assert os.path.basename(path).startswith("20240102_030405_")
-    text = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).read()
+    assert os.path.basename(path).startswith("20240102_030405_") and [f for f in os.listdir(folder) if f[0] != "."] == [os.path.basename(path)]
+    text = open(path).read()
+    with pytest.raises(FileExistsError):
+        write_export(exp, folder, now=dt.datetime(2024, 1, 2, 3, 4, 5))
+    assert [f for f in os.listdir(folder) if f[0] != "."] == [os.path.basename(path)]
     assert "E" not in text.split("\n", 1)[1].replace("EA", "")
     back = {r.calmonth: r for r in read_export(spark, path).collect()}
     assert back["202401"].material == "000000000000000042" and back["202401"].demnd_qty == 0.0

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandlake.operators.reconcile import bottom_up, middle_out, mint, node_rollup, top_down, wls
+from demandlake.operators.reconcile import bottom_up, middle_out, mint, mint_vectors, node_rollup, pooled_variance, top_down, wls
 
 LEVELS = ["p1", "p2", "mat"]
 # Made-up tree: two top groups, three middle groups, five leaves.
@@ -100,6 +100,47 @@ def test_distributed_mint_shrink_matches_dense(spark):
             assert got[(*k[1:], s + 1)] == pytest.approx(dense[i, s], rel=1e-7)
 
 
+def test_missing_errors_and_variances_match_dense(spark):
+    """Two trees at once; one node lacks some months, another has no errors at all."""
+    keys = _tree_nodes(spark, None)
+    n, T, h = len(keys), 8, 2
+    rng = np.random.default_rng(9)
+    rows, wanted = [], {}
+    leaves = _summing_matrix(keys).sum(axis=1)
+    for g in ("one", "two"):
+        E = rng.normal(0, 1, (T, n)) * rng.uniform(0.5, 4, n)
+        Y = rng.uniform(10, 100, (n, h))
+        seen = np.ones((T, n), dtype=bool)
+        seen[:3, 2], seen[:, 6] = False, False
+        rows += [(g, *k[1:], Y[i].tolist(), [float(e) if s else None for e, s in zip(E[:, i], seen[:, i])], float(leaves[i])) for i, k in enumerate(keys)]
+        E = np.where(seen, E, 0.0)
+        d = (E**2).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+        level = [k[1] == keys[6][1] and seen[0, i] for i, k in enumerate(keys)]
+        d[6] = leaves[6] * (d / leaves)[level].mean()
+        X = E / np.sqrt(d)
+        G = X @ X.T
+        A, B = (G**2).sum() - n * T * T, (np.diag(G)**2).sum() - (X**4).sum()
+        lam = min(1.0, max(1e-6, (T * B - A) / ((T - 1) * A)))
+        W = (1 - lam) * E.T @ E / T
+        np.fill_diagonal(W, d)
+        S = _summing_matrix(keys)
+        inner = np.linalg.inv(S.T @ np.linalg.inv(W) @ S)
+        for i, (r, v) in enumerate(zip(S @ inner @ S.T @ np.linalg.inv(W) @ Y, np.diag(S @ inner @ S.T))):
+            wanted[(g, *keys[i][1:])] = (*r, v)
+    nodes = spark.createDataFrame(rows, "g string, depth int, p1 string, p2 string, mat string, y array<double>, e array<double>, leaves double")
+    got = {(r.g, r.depth, r.p1, r.p2, r.mat): (*r.r, r["var"]) for r in mint_vectors(nodes, LEVELS, ["g"], h).collect()}
+    assert got.keys() == wanted.keys()
+    for k, v in wanted.items():
+        assert got[k] == pytest.approx(v, rel=1e-7)
+
+
+def test_nodes_without_errors_are_not_trusted_most(spark):
+    rows = [("v", 1, "a", 400.0, 1.0), ("v", 1, "b", 200.0, 1.0), ("v", 1, "new", None, 1.0), ("v", 0, None, None, 3.0), ("w", 0, None, None, 2.0), ("w", 1, "a", None, 2.0)]
+    nodes = spark.createDataFrame(rows, "g string, depth int, mat string, mse double, leaves double")
+    got = {(r.g, r.mat): r.w for r in pooled_variance(nodes, ["g"], "mse", "leaves").collect()}
+    assert got == {("v", "a"): 400.0, ("v", "b"): 200.0, ("v", "new"): 300.0, ("v", None): 900.0, ("w", None): 2.0, ("w", "a"): 2.0}
+
+
 def test_stacked_designs_equal_each_design_run_alone(spark, sf0001):
     from pyspark.sql import functions as F
     from demandlake.operators import reconcile as rec
