@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.errors import ERROR_COLUMNS, error_columns
+from ..operators import diagnostics as dx
 from ..operators import ts_models as tm
 from ..operators.models import DRIFT, MEAN, NAIVE, SNAIVE, TREND, lag_count, origin_statistics, simple_forecasts
 from ..operators.relational import apply_per_group
@@ -228,7 +229,8 @@ def most_seasonal_series(spark: SparkSession, data_dir: str, feature: str = "sea
 
 FEATURES = ["n", "mean", "var", "trend_strength", "seasonal_strength", "spikiness", "linearity", "curvature",
             "x_acf1", "diff1_acf1", "x_pacf2", "kpss", "entropy", "lumpiness", "stability", "flat_spots",
-            "crossing_points", "longest_zero_run", "zero_share", "peak_month", "trough_month"]
+            "crossing_points", "longest_zero_run", "zero_share", "peak_month", "trough_month",
+            "unit_root", "variance_clustering", "hurst", "transformation", "shift_kl_max", "shift_kl_month"]
 
 
 def _features(y: np.ndarray) -> dict[str, float]:
@@ -284,6 +286,10 @@ def _features(y: np.ndarray) -> dict[str, float]:
         best_zero = max(best_zero, zrun)
     out["longest_zero_run"] = float(best_zero)
     out["zero_share"] = float(np.mean(y == 0))
+    shift = dx.distribution_shift(y) or (None, None)
+    extra = {"unit_root": dx.unit_root(y), "variance_clustering": dx.variance_clustering(y), "hurst": dx.hurst(y),
+             "transformation": dx.transformation(y), "shift_kl_max": shift[0], "shift_kl_month": shift[1]}
+    out |= {name: np.nan if value is None else float(value) for name, value in extra.items()}
     out["peak_month"] = float(np.argmax(season[:12]) + 1) if n >= 24 else np.nan
     out["trough_month"] = float(np.argmin(season[:12]) + 1) if n >= 24 else np.nan
     return out
@@ -306,3 +312,17 @@ def feature_table(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
 def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decomposition, autocorrelation, unit-root, entropy, shift and zero-run features per series."""
     return feature_table(actual_panel(spark, data_dir), SERIES)
+
+
+def diagnose_series(spark: SparkSession, data_dir: str, shortest: int = 36) -> DataFrame:
+    """``SERIES, n, kpss, pp, arch``: is the level stable, is there a unit root, does the variance cluster.
+
+    The tests are null for series of fewer than ``shortest`` months and for constant ones.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("idx")["y"].to_numpy(dtype=float)
+        tests = (None, None, None) if len(y) < shortest or not np.ptp(y) > 0 else (dx.level_stability(y), dx.unit_root(y), dx.variance_clustering(y))
+        return pd.DataFrame([(*pdf[SERIES].iloc[0], len(y), *tests)], columns=[*SERIES, "n", "kpss", "pp", "arch"]).astype({c: float for c in ("kpss", "pp", "arch")})
+
+    tested = apply_per_group(actual_panel(spark, data_dir), SERIES, run, f"{_key_fields(SERIES)}, n int, kpss double, pp double, arch double")
+    return tested.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in ("kpss", "pp", "arch")})

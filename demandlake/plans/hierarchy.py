@@ -158,6 +158,46 @@ def reconcile_mint_cov(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mint_stored(spark, data_dir, shrink=False)
 
 
+def _squared_errors(rows: DataFrame) -> DataFrame:
+    """``versmon, step, m``: mean squared material error at a step over the months before each version."""
+    act = (rows.where((F.col("vtype") == "010") & (F.col("ftype") == "1") & (months_diff("calmonth", "versmon") == -1))
+           .groupBy("material", "calmonth").agg(F.sum("demnd_qty").alias("act")))
+    fct = rows.where((F.col("vtype") == "060") & (F.col("ftype") == "1")).groupBy("material", "versmon", "calmonth").agg(F.sum("demnd_qty").alias("fct"))
+    off = F.col("act") - F.col("fct")
+    # One row per step and month: what follows grows with the calendar only.
+    monthly = (act.join(fct, ["material", "calmonth"]).groupBy(months_diff("calmonth", "versmon").alias("step"), F.col("calmonth").alias("month"))
+               .agg(F.sum(off * off).alias("squares"), F.count(off).alias("n")))
+    versions = rows.where("vtype = '060'").select("versmon").distinct()
+    return (F.broadcast(versions).join(monthly, F.col("month") < F.col("versmon")).groupBy("versmon", "step")
+            .agg(F.try_divide(F.sum("squares"), F.sum("n")).alias("m")))
+
+
+def reconciled_intervals(spark: SparkSession, data_dir: str, level: float = 95.0) -> DataFrame:
+    """Coherent stored forecasts of every node with the bounds of their own distribution.
+
+    Materials start from their unreviewed forecasts, other nodes from the
+    reviewed ones of their series where those exist. A node's base error grows
+    with its number of materials, scaled by the errors that forecasts of the
+    same step made before the version. Versions without such errors have no bounds.
+    """
+    t = Tables(spark, data_dir)
+    mats = t.materials.select("material", "prdh1", "prdh2")
+    rows = rec.cut(latest_loads(t.demand_snapshots).join(mats.select("material"), "material", "left_semi")
+                   .select("material", "plant", "salesorg", *VERSION, "vtype", "ftype", "demnd_qty"))
+    qty = lambda ftype: F.sum(F.when(F.col("ftype") == ftype, F.col("demnd_qty")))
+    series = (rows.where("vtype = '060'").groupBy("material", "plant", "salesorg", *VERSION).agg(qty("1").alias("f1"), qty("2").alias("f2")))
+    leaves = (series.groupBy("material", *VERSION).agg(F.coalesce(F.sum("f1"), F.lit(0.0)).alias("f1"), F.coalesce(F.sum(F.coalesce("f2", "f1")), F.lit(0.0)).alias("f2"))
+              .join(mats, "material"))
+    nodes = rec.node_rollup(leaves, LEVELS, VERSION, {"f1": F.sum("f1"), "f2": F.sum("f2"), "leaves": F.count(F.lit(1)).cast("double")})
+    base = F.when(F.col("depth") == len(LEVELS), F.col("f1")).otherwise(F.col("f2"))
+    coherent = rec.project(rec.cut(nodes.withColumn("y", F.array(base))), LEVELS, VERSION, 1, w="leaves")
+    z = NormalDist().inv_cdf(0.5 + level / 200.0)
+    q, sd = F.get("r", F.lit(0)), F.sqrt(F.col("var") * F.col("m"))
+    scaled = coherent.withColumn("step", months_diff("calmonth", "versmon")).join(F.broadcast(_squared_errors(rows)), ["versmon", "step"], "left")
+    return scaled.select(F.col("depth").cast("int").alias("depth"), *LEVELS, *VERSION, q.alias("q"), sd.alias("sd"),
+                         (q - z * sd).alias("lower_bound"), (q + z * sd).alias("upper_bound"))
+
+
 def leaf_forecasts(spark: SparkSession, data_dir: str, method: str = "bottom_up") -> DataFrame:
     """Leaf rows of one reconciliation with version, step and month."""
     runs = {"bottom_up": reconcile_bottom_up, "top_down": reconcile_top_down, "middle_out": reconcile_middle_out,

@@ -648,6 +648,18 @@ SELECT step, n, min(ae) AS min,
 FROM h GROUP BY step, n
 """
 
+ERROR_DENSITY_SQL = _with(LATEST_SNAP, ACTUALS) + f"""
+, a AS (SELECT material, plant, salesorg, calmonth, sum(demnd_qty) AS act FROM act_rows GROUP BY ALL),
+f AS (SELECT material, plant, salesorg, versmon, calmonth, sum(demnd_qty) AS fct FROM snap
+      WHERE vtype = '060' AND ftype = '1' GROUP BY ALL),
+p AS (SELECT CAST({STEP} AS INTEGER) AS step, CAST(floor(round(abs(act - fct), 6) / 100) AS BIGINT) AS bin
+      FROM a JOIN f USING (material, plant, salesorg, calmonth) WHERE {STEP} BETWEEN 1 AND 12),
+s AS (SELECT step, count(*) AS total, max(bin) AS last FROM p GROUP BY step),
+g AS (SELECT step, total, unnest(range(last + 1)) AS bin FROM s)
+SELECT step, bin * 100.0 AS bin_from, count(p.bin) AS n, count(p.bin) / (100.0 * total) AS density
+FROM g LEFT JOIN p USING (step, bin) GROUP BY step, bin, total
+"""
+
 _STORED_LEAVES = _with(LATEST_SNAP) + """
 , lf AS (SELECT material, versmon, calmonth, sum(demnd_qty) FILTER (WHERE ftype = '1') AS f1,
                 coalesce(sum(demnd_qty) FILTER (WHERE ftype = '2'), 0) AS f2
