@@ -21,8 +21,9 @@ BROADCAST_WINDOWS = 1_000_000
 
 NUMBER, NAME, UNIT = "ᴺ", "ᴬ", "ᵁ"
 _NUMBERS = r"\p{N}+(?:[.,:/]\p{N}+)*"
-#: A capitalised word within a sentence.
-_NAMES = r"\p{Lu}(?<=[\p{Ll}\p{N},;] .)\p{Ll}+"
+#: A capitalised word. That at the start of a sentence may be a name as well, and a
+#: copy within another sentence must give the same template.
+_NAMES = r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?!\p{L})"
 #: Units of measure and money that follow a number.
 _UNITS = (f"(?<={NUMBER} {{1,3}})(?:mm|cm|m|km|inches|feet|miles|mg|g|kg|tons|pounds|ml|l|litres|liters|seconds|minutes|hours|days|weeks|months|years|"
           r"dollars|euros|cents|percent|degrees)\b")
@@ -43,16 +44,24 @@ def template(text: Column) -> Column:
     return _tokens(F.regexp_replace(typed, _UNITS, UNIT))
 
 
+def _is_slot(token: Column) -> Column:
+    return token.isin(NUMBER, NAME, UNIT)
+
+
 def windows(texts: DataFrame, id: str, text: str) -> DataFrame:
     """``(id, at, window, words)`` for each run of ``WINDOW`` template tokens.
 
-    Texts with fewer tokens have none.
+    Where more than half of a window is placeholders, its own words count
+    instead, so lists of numbers and titles match word for word only. Texts with
+    fewer tokens have no window.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = texts.select(F.col(id).alias("id"), template(whole).alias("tokens"), _tokens(whole).alias("raw")).where(F.size("tokens") >= WINDOW)
-    keyed = rows.select("id", "raw", F.transform("tokens", lambda t: F.xxhash64(t)).alias("keys"))
-    window = F.xxhash64(*[F.get("keys", F.col("at") + k) for k in range(WINDOW)])
-    return (keyed.select("id", "raw", "keys", F.explode(F.sequence(F.lit(0), F.size("keys") - WINDOW)).alias("at"))
+    keyed = rows.select("id", "raw", F.transform("tokens", lambda t: F.xxhash64(t)).alias("keys"), F.transform("tokens", lambda t: _is_slot(t).cast("int")).alias("slots"))
+    places = [F.col("at") + k for k in range(WINDOW)]
+    filled = sum((F.get("slots", p) for p in places[1:]), F.get("slots", places[0]))
+    window = F.when(filled <= WINDOW // 2, F.xxhash64(*[F.get("keys", p) for p in places])).otherwise(F.xxhash64(*[F.lower(F.get("raw", p)) for p in places]))
+    return (keyed.select("id", "raw", "keys", "slots", F.explode(F.sequence(F.lit(0), F.size("keys") - WINDOW)).alias("at"))
             .select("id", "at", window.alias("window"), F.slice("raw", F.col("at") + 1, WINDOW).alias("words")))
 
 
@@ -68,14 +77,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     cover at one place of the document. Words put in, left out or changed shift
     or interrupt the match, so alignments at most ``WINDOW`` tokens apart count
     together; slots are checked on each. Items of fewer than ``WINDOW`` tokens
-    are too short to be told from ordinary text and never match, nor do windows
-    of mostly placeholders. Null texts and rows without an id match nothing.
+    are too short to be told from ordinary text and never match. Null texts and rows without an id match nothing.
     """
     items = windows(benchmark.where(F.col(item).isNotNull()), item, item_text)
     slots = benchmark.select(F.col(item).alias("id"), template(F.coalesce(F.col(item_text).cast("string"), F.lit(""))).alias("tokens"))
-    is_slot = lambda t: t.isin(NUMBER, NAME, UNIT)
-    items = (items.join(slots, "id").withColumn("slots", F.transform(F.slice("tokens", F.col("at") + 1, WINDOW), is_slot))
-             .where(F.size(F.filter("slots", lambda s: s)) <= WINDOW // 2)
+    items = (items.join(slots, "id").withColumn("slots", F.transform(F.slice("tokens", F.col("at") + 1, WINDOW), _is_slot))
              .select("window", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("words").alias("item_words"), "slots").distinct())
     sizes = items.groupBy("item").agg(F.size(_tokens_of(F.collect_set("item_at"))).alias("n_tokens"))
     if items.count() <= BROADCAST_WINDOWS:

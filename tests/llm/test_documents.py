@@ -119,6 +119,20 @@ def test_benchmark_found_with_other_values(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, None}
 
 
+def test_benchmark_found_with_other_names_numbers_and_units(spark):
+    # Made-up questions for the test.
+    question = "{0} has {2} apples in a box. {0} gives {3} apples to {1} and walks {4} {5} home. How many apples does {0} have left in the box?"
+    items = spark.createDataFrame([(1, question.format("Tom", "Ann", 12, 5, 3, "km"))], "item_id long, text string")
+    other = question.format("Max", "Eve", 40, 11, 2, "miles")
+    swapped = "Max has 40 apples in a box. Eve gives 11 apples to Max and walks 2 miles home. How many apples does Bob have left in the box?"
+    title = "The Old Man And The Sea By Ernest Hemingway In Ten Short Parts"
+    docs = spark.createDataFrame([(1, other, "s", "x"), (2, f"it says here that {other} Nobody knows", "s", "x"), (3, swapped, "s", "x"), (4, title, "s", "x"),
+                                  (5, "Tom and Ann went home. The box of apples was left in the street. How many people have seen it there?", "s", "x")], DOCS)
+    assert {r.doc_id for r in decontaminate.contaminated(docs, items).collect()} == {1, 2}
+    titles = spark.createDataFrame([(7, title), (8, title.replace("Old", "New").replace("Sea", "Lake").replace("Ten", "Six"))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, titles).collect()} == {(4, 7)}
+
+
 def test_benchmark_found_after_words_that_hold_digits(spark):
     question = "Tom has 12 apples and gives 5 apples to his sister how many of the 12 apples are left"
     items = spark.createDataFrame([(1, question)], "item_id long, text string")
