@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from demandlake.llm import decontaminate, language_id, mixing, near_dedup, token_store
 from demandlake.llm.scratch import new_folder, written, written_order
 
+LEAST_SCORE = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be determined: null texts and those without a letter."""
+    """Drop documents whose language can't be told: null texts, those without a letter or without one likely language."""
     model = language_id.fit(docs)
     found = language_id.predict(docs, model, lang_out="_predicted", score_out="_score")
-    return found.where(F.col("_predicted") != language_id.UNDETERMINED).select(*docs.columns)
+    return found.where((F.col("_predicted") != language_id.UNDETERMINED) & (F.col("_score") > LEAST_SCORE)).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
