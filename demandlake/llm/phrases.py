@@ -6,8 +6,8 @@ occurs, so sorting suffixes counts phrases:
 1. words and pairs of words are counted over the whole table by their hashes;
 2. suffixes are cut where a pair is rare, since no frequent phrase holds it,
    and equal ones are added up before they leave a task;
-3. what is left is dealt by leading words, and each task sorts pointers to its
-   suffixes by three-way partitioning, one word deeper each time. A partition of
+3. what is left is dealt in blocks by its leading words, and each task sorts pointers
+   to its suffixes by three-way partitioning, one word deeper each time. A partition of
    equal words is a phrase and its size the count; rare partitions are left.
 
 Joins of the resulting table with itself score every phrase. The table of
@@ -30,7 +30,8 @@ from .scratch import written
 from .shingles import WordHasher, mix, text_chunks
 
 LONGEST = 5
-WORDS_AT_ONCE, SUFFIXES_AT_ONCE = 4_000_000, 500_000
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 1_000_000, 1_000
+ROUTES_PER_PARTITION = 4
 TABLE_BITS = 27
 UNKNOWN = "und"
 
@@ -64,21 +65,24 @@ class _Words:
 
 def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     hasher = WordHasher()
-    for batch in batches:
-        langs = batch.column("lang")
-        for lang in pc.unique(langs).to_pylist():
-            for _, _, data, ends in text_chunks(batch.column("text").filter(pc.equal(langs, lang))):
-                yield _Words(hasher, lang, data, ends)
+    for whole in batches:
+        for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+            batch = whole.slice(at, TEXTS_AT_ONCE)
+            langs = batch.column("lang")
+            for lang in pc.unique(langs).to_pylist():
+                for _, _, data, ends in text_chunks(batch.column("text").filter(pc.equal(langs, lang))):
+                    yield _Words(hasher, lang, data, ends)
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts by the first half of the hash: enough to tell what is rare, at half the shuffle."""
     def added() -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(n.astype(np.int32))], names=["key", "n"])
 
     held: list[np.ndarray] = []
     for run in _word_runs(batches):
-        held += [run.keys, run.pair_keys[run.joined]]
+        held += [(keys >> np.uint64(32)).astype(np.uint32) for keys in (run.keys, run.pair_keys[run.joined])]
         if sum(map(len, held)) > 2 * WORDS_AT_ONCE:
             yield added()
             held = []
@@ -88,9 +92,9 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bit_table(texts: DataFrame, least: int) -> np.ndarray:
     """Bits set at the hashes of all words and pairs that occur ``least`` times in a language."""
-    counts = texts.mapInArrow(_count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("key", 64 - TABLE_BITS)
-    bits = counts.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    counts = texts.mapInArrow(_count_keys, "key int, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slots = counts.select(F.shiftrightunsigned("key", 32 - TABLE_BITS).alias("slot"))
+    bits = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits")).toPandas()
     table = np.zeros(2 ** (TABLE_BITS - 6), dtype=np.int64)
     table[bits["word"].to_numpy(dtype=np.int64)] = bits["bits"]
     return table
@@ -101,20 +105,29 @@ def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slots >> 6] >> (slots & 63)) & 1 == 1
 
 
-def _rows(lang: str, words: np.ndarray, n: np.ndarray, spelling: list[str] | None = None) -> pa.RecordBatch:
-    """Rows of phrases from a matrix of word hashes, 0 after the last word."""
-    used = words != 0
-    starts = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
+BLOCK = "lang string, route long, words array<long>, n array<long>, spelling array<string>"
+
+
+def _block(lang: str, route: int | None, words: np.ndarray, n: np.ndarray, spelling: list[str] | None = None) -> pa.RecordBatch:
+    """One row that holds many suffixes, five word hashes each, 0 after the last word."""
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(n), np.int64))), pa.ListArray.from_arrays(starts, pa.array(words[used].view(np.int64))),
-         pa.array(n, pa.int64()), pa.array(spelling or [None] * len(n), pa.string())], names=["lang", "words", "n", "spelling"])
+        [pa.array([lang]), pa.array([route], pa.int64()), pa.ListArray.from_arrays([0, words.size], pa.array(words.ravel().view(np.int64))),
+         pa.ListArray.from_arrays([0, len(n)], pa.array(n, pa.int64())), pa.array([spelling], pa.list_(pa.string()))],
+        names=["lang", "route", "words", "n", "spelling"])
+
+
+def _added(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of a matrix of hashes, and how often each occurs."""
+    words = words[(words * _PLACES).sum(axis=1).argsort()]
+    first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]).any(axis=1)])[:len(words)])
+    return words[first], np.diff(np.append(first, len(words)))
 
 
 class _Suffixes:
-    """Frequent words and suffixes of one language, added up until they are sent on."""
+    """Frequent words, pairs and longer suffixes of one language, added up until they are sent on."""
 
-    def __init__(self, lang: str, table: np.ndarray) -> None:
-        self.lang, self.table, self.known = lang, table, np.zeros(0, dtype=np.uint64)
+    def __init__(self, lang: str, table: np.ndarray, routes: int) -> None:
+        self.lang, self.table, self.routes, self.known = lang, table, routes, np.zeros(0, dtype=np.uint64)
         self.clear()
 
     def clear(self) -> None:
@@ -142,26 +155,35 @@ class _Suffixes:
             self.known = np.union1d(self.known, found[new])
 
     def send(self) -> Iterator[pa.RecordBatch]:
-        """One row for all words, one per frequent word, one per distinct suffix, and the spelling of new words."""
-        yield _rows(self.lang, np.zeros((1, 1), dtype=np.uint64), np.array([self.total]))
+        """The number of words, the spelling of new words, and a block per route.
+
+        Words and pairs are sent apart from longer suffixes, which go by their
+        first three words: a very frequent pair adds one entry to one task, and
+        what follows it is spread.
+        """
+        yield _block(self.lang, None, np.zeros(0, np.uint64), np.array([self.total]))
+        if self.names:
+            yield _block(self.lang, None, np.array(list(self.names), dtype=np.uint64), np.zeros(0), list(self.names.values()))
         if self.single:
-            words, n = np.unique(np.concatenate(self.single), return_counts=True)
-            yield _rows(self.lang, words[:, None], n)
             cut = np.concatenate(self.cut)
-            cut = cut[(cut * _PLACES).sum(axis=1).argsort()]
-            first = np.flatnonzero(np.concatenate([[True], (cut[1:] != cut[:-1]).any(axis=1)])[:len(cut)])
-            yield _rows(self.lang, cut[first], np.diff(np.append(first, len(cut))))
-        if self.names:
-            yield _rows(self.lang, np.array(list(self.names), dtype=np.uint64)[:, None], np.zeros(len(self.names)), list(self.names.values()))
+            single, pairs = np.zeros((sum(map(len, self.single)), LONGEST), dtype=np.uint64), np.zeros_like(cut)
+            single[:, 0], pairs[:, :2] = np.concatenate(self.single), cut[:, :2]
+            words, n = map(np.concatenate, zip(_added(single), _added(pairs), _added(cut[cut[:, 2] != 0])))
+            route = (mix((words[:, :3] * _PLACES[:3]).sum(axis=1)) % np.uint64(self.routes)).astype(np.int64)
+            order = route.argsort(kind="stable")
+            words, n, route = words[order], n[order], route[order]
+            starts = np.flatnonzero(np.diff(route, prepend=-1))
+            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(route)]):
+                yield _block(self.lang, int(route[a]), words[a:b], n[a:b])
         self.clear()
 
 
-def _cut_suffixes(table: np.ndarray):
+def _cut_suffixes(table: np.ndarray, routes: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, _Suffixes] = {}
         for run in _word_runs(batches):
             if run.lang not in held:
-                held[run.lang] = _Suffixes(run.lang, table)
+                held[run.lang] = _Suffixes(run.lang, table, routes)
             held[run.lang].add(run)
             if sum(s.total for s in held.values()) > WORDS_AT_ONCE:
                 for s in held.values():
@@ -204,29 +226,34 @@ def sorted_phrases(words: np.ndarray, n: np.ndarray, least: int, shortest: int =
     return np.array(found, dtype=words.dtype).reshape(-1, words.shape[1]), np.array(counts, dtype=np.int64)
 
 
-def _sort_routes(least: int, shortest: int):
-    """Sorts suffixes that arrive in order of their route; holds whole routes, a bounded number of rows at once."""
+def _sort_routes(least: int):
+    """Frequent phrases of blocks that arrive in order of route and language, one route at a time."""
+    def phrases(blocks: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words, n = map(np.concatenate, zip(*blocks))
+        size = (words != 0).sum(axis=1)
+        for shortest, longest in ((1, 1), (2, 2), (3, LONGEST)):
+            part = (size >= shortest) & (size <= longest)
+            yield sorted_phrases(words[part, :longest], n[part], least, shortest)
+
+    def rows(lang: str, blocks: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for words, n in phrases(blocks):
+            used = words != 0
+            starts = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(n), pa.string()), pa.ListArray.from_arrays(starts, pa.array(words[used].view(np.int64))), pa.array(n)], names=["lang", "words", "n"])
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def phrases(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            for lang in pc.unique(rows.column("lang")).to_pylist():
-                part = rows.filter(pc.equal(rows.column("lang"), lang))
-                lists = part.column("words").combine_chunks()
-                sizes = np.asarray(lists.value_lengths())
-                words = np.zeros((len(sizes), LONGEST), dtype=np.uint64)
-                words[np.arange(LONGEST) < sizes[:, None]] = lists.flatten().to_numpy().view(np.uint64)
-                yield _rows(lang, *sorted_phrases(words, part.column("n").to_numpy(), least, shortest))
-
-        held: list[pa.RecordBatch] = []
+        held, last = [], None
         for batch in batches:
-            if sum(map(len, held)) > SUFFIXES_AT_ONCE:
-                route = batch.column("route").to_numpy()
-                new = np.flatnonzero(route != held[-1].column("route")[-1].as_py())
-                if len(new):
-                    yield from phrases(pa.Table.from_batches([*held, batch.slice(0, new[0])]))
-                    held, batch = [], batch.slice(new[0])
-            held.append(batch)
+            for i, key in enumerate(zip(batch.column("route").to_pylist(), batch.column("lang").to_pylist())):
+                if key != last and held:
+                    yield from rows(last[1], held)
+                    held = []
+                last = key
+                words, n = (batch.column(c)[i].values.to_numpy() for c in ("words", "n"))
+                held.append((words.view(np.uint64).reshape(-1, LONGEST), n))
         if held:
-            yield from phrases(pa.Table.from_batches(held))
+            yield from rows(last[1], held)
 
     return work
 
@@ -237,18 +264,15 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     ``texts`` has the columns ``lang`` and ``text`` without nulls. The phrase
     without words counts all words of a language.
     """
-    spark = texts.sparkSession
-    table = _bit_table(texts, least)
-    suffixes = written(texts.mapInArrow(_cut_suffixes(table), "lang string, words array<long>, n long, spelling string"), "suffixes")
-    size = F.size("words")
-    counted = suffixes.where("spelling is null")
-    leading = (counted.groupBy("lang", F.slice("words", 1, 2).alias("words")).agg(F.sum("n").alias("n"))
-               .where((F.col("n") >= least) | (size == 0)))
-    deeper = (counted.where(size > 2).withColumn("route", F.xxhash64("lang", F.slice("words", 1, 3)))
-              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "route").sortWithinPartitions("route")
-              .mapInArrow(_sort_routes(least, 3), "lang string, words array<long>, n long, spelling string").drop("spelling"))
-    names = suffixes.where("spelling is not null").groupBy(F.get("words", F.lit(0)).alias("word")).agg(F.min("spelling").alias("spelling"))
-    return written(leading.unionByName(deeper), "phrases"), names
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = written(texts.mapInArrow(_cut_suffixes(_bit_table(texts, least), ROUTES_PER_PARTITION * partitions), BLOCK), "suffixes")
+    totals = (blocks.where("route is null and spelling is null").groupBy("lang").agg(F.sum(F.get("n", F.lit(0))).alias("n"))
+              .select("lang", F.array().cast("array<long>").alias("words"), "n"))
+    sorted_ = (blocks.where("route is not null").select("lang", "route", "words", "n").repartition(partitions, "route")
+               .sortWithinPartitions("route", "lang").mapInArrow(_sort_routes(least), "lang string, words array<long>, n long"))
+    names = (blocks.where("spelling is not null").select(F.inline(F.arrays_zip("words", "spelling"))).withColumnRenamed("words", "word")
+             .groupBy("word").agg(F.min("spelling").alias("spelling")))
+    return written(totals.unionByName(sorted_), "phrases"), names
 
 
 def _top(phrases: DataFrame, limit: int) -> DataFrame:
