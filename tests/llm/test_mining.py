@@ -58,8 +58,8 @@ def test_a_full_table_of_pairs_changes_no_count(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 3, 2000)
 
 
-def test_long_groups_are_sorted_in_turns(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "SUFFIXES_AT_ONCE", 5)
+def test_counts_add_up_over_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 5)
     rows = [("a b c d e f g", "en"), ("x y z x y z x y z", "en"), ("a b c e", "de")] * 4
     got = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), least=3)
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 3, 2000)
