@@ -153,8 +153,7 @@ def level_pair_matrix(spark: SparkSession, data_dir: str, m_cols: Sequence[str]
 def snapshot_pivot(spark: SparkSession, data_dir: str, material: str = "000000000005000001",
                    year: int = 2024) -> DataFrame:
     """Forecast versions of one material by target month of one year."""
-    snap = Tables(spark, data_dir).demand_snapshots.where(F.col("material") == material)
-    rows = forecast_rows(snap).where(F.substring("calmonth", 1, 4) == str(year))
+    rows = forecast_rows(Tables(spark, data_dir).demand_snapshots).where((F.col("material") == material) & (F.substring("calmonth", 1, 4) == str(year)))
     rows = rows.withColumn("_month", F.substring("calmonth", 5, 2).cast("int"))
     return pivot_months(rows, ["versmon"], "_month", "demnd_qty", fill=0.0)
 
