@@ -109,9 +109,9 @@ BLOCK = "lang string, route long, words array<long>, n array<long>, spelling arr
 
 
 def _block(lang: str, route: int | None, words: np.ndarray, n: np.ndarray, spelling: list[str] | None = None) -> pa.RecordBatch:
-    """One row that holds many suffixes, five word hashes each, 0 after the last word."""
+    """One row that holds many suffixes: all first words, then all second ones and so on, 0 after the last word."""
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([route], pa.int64()), pa.ListArray.from_arrays([0, words.size], pa.array(words.ravel().view(np.int64))),
+        [pa.array([lang]), pa.array([route], pa.int64()), pa.ListArray.from_arrays([0, words.size], pa.array(words.T.ravel().view(np.int64))),
          pa.ListArray.from_arrays([0, len(n)], pa.array(n, pa.int64())), pa.array([spelling], pa.list_(pa.string()))],
         names=["lang", "route", "words", "n", "spelling"])
 
@@ -170,7 +170,7 @@ class _Suffixes:
             single[:, 0], pairs[:, :2] = np.concatenate(self.single), cut[:, :2]
             words, n = map(np.concatenate, zip(_added(single), _added(pairs), _added(cut[cut[:, 2] != 0])))
             route = (mix((words[:, :3] * _PLACES[:3]).sum(axis=1)) % np.uint64(self.routes)).astype(np.int64)
-            order = route.argsort(kind="stable")
+            order = np.lexsort((words[:, 2], words[:, 1], words[:, 0], route))  # equal words side by side compress well
             words, n, route = words[order], n[order], route[order]
             starts = np.flatnonzero(np.diff(route, prepend=-1))
             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(route)]):
@@ -251,7 +251,7 @@ def _sort_routes(least: int):
                     held = []
                 last = key
                 words, n = (batch.column(c)[i].values.to_numpy() for c in ("words", "n"))
-                held.append((words.view(np.uint64).reshape(-1, LONGEST), n))
+                held.append((words.view(np.uint64).reshape(LONGEST, -1).T, n))
         if held:
             yield from rows(last[1], held)
 
