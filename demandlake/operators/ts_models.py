@@ -4,12 +4,14 @@ Spark groups the panel by series; each call sees one series (a few dozen
 months) and returns its forecasts. The methods follow Hyndman and
 Athanasopoulos, *Forecasting: Principles and Practice* (3rd ed.):
 
-* Exponential smoothing with additive errors in the error-correction form,
-  trend none / additive / damped and season none / additive, parameters from a
-  vectorised grid, the form chosen by corrected AIC. Prediction variance
-  ``sigma^2 (1 + sum c_j^2)``.
-* ARIMA(p, d, q) with p <= 2, d <= 1, q <= 1 and an optional seasonal
-  difference, fitted by conditional least squares and chosen by corrected AIC.
+* Exponential smoothing in the error-correction form, errors additive or
+  multiplicative, trend none / additive / damped and season none / additive /
+  multiplicative, parameters from a vectorised grid, the form chosen by
+  corrected AIC. Multiplicative forms need positive values throughout and a
+  multiplicative season has multiplicative errors.
+* ARIMA(p, d, q) with p <= 2, d <= 1, q <= 1, an optional seasonal difference
+  and one seasonal AR or MA term, fitted by conditional least squares and chosen
+  by corrected AIC.
 * STL-style decomposition with a periodic season: local-linear (tricube)
   trend, cycle-subseries means for the season, bisquare robustness weights.
 
@@ -48,37 +50,36 @@ def _aicc(sse: np.ndarray, n: int, k: int) -> np.ndarray:
     return np.where(denom > 0, aic + 2 * (k + 1) * (k + 2) / max(denom, 1), np.inf)
 
 
-def _ets_form(y: np.ndarray, h: int, trend: str, season: bool) -> Fit | None:
-    return _ets_form_prefixes(y, h, trend, season, [len(y)])[len(y)]
-
-
-def _ets_form_prefixes(y: np.ndarray, h: int, trend: str, season: bool,
-                       lengths: list[int]) -> dict[int, Fit | None]:
-    """One exponential smoothing form fitted to each prefix ``y[:n]``, ``n`` in ``lengths``.
+def _ets_form_prefixes(y: np.ndarray, h: int, trend: str, season: str, lengths: list[int],
+                       errors: tuple[str, ...] = ("A", "M")) -> dict[int, Fit | None]:
+    """One trend and season fitted to each prefix ``y[:n]``, ``n`` in ``lengths``, with the likelier kind of errors.
 
     The starting states use only the first one or two seasons and the
-    recursion at time ``t`` never looks ahead, so the states and the error sum
+    recursion at time ``t`` never looks ahead, so the states and the error sums
     of a prefix are those of the full run stopped at its end. One pass over the
     longest prefix therefore yields the exact fit of every prefix (a rolling
-    backtest refits every origin at the cost of one fit).
+    backtest refits every origin at the cost of one fit). With an additive or no
+    season, both kinds of errors have the same states, so one pass serves both.
     """
     n_all, m = len(y), SEASON
     out: dict[int, Fit | None] = {n: None for n in lengths}
-    valid = sorted(n for n in lengths if n <= n_all and not (season and n < 2 * m) and not (trend != "N" and n < 4))
-    if not valid:
+    positive = int(np.argmax(y <= 0)) if (y <= 0).any() else n_all
+    seasonal, scaled = season != "N", season == "M"
+    valid = sorted(n for n in lengths if n <= (positive if scaled else n_all) and not (seasonal and n < 2 * m) and not (trend != "N" and n < 4))
+    if not valid or (scaled and "M" not in errors):
         return out
     # Candidate grid: every combination, vectorised as arrays of length C.
     a = ALPHAS
     b = BETA_SHARE if trend != "N" else np.array([0.0])
-    g = GAMMAS if season else np.array([0.0])
+    g = GAMMAS if seasonal else np.array([0.0])
     p = PHIS if trend == "Ad" else np.array([1.0])
     A, B, G, P = (x.ravel() for x in np.meshgrid(a, b, g, p, indexing="ij"))
     B = B * A
     G = G * (1 - A)
     C = len(A)
-    if season:
+    if seasonal:
         base = y[:m].mean()
-        s0 = y[:m] - base
+        s0 = y[:m] / base if scaled else y[:m] - base
         l0 = base
         b0 = (y[m:2 * m].mean() - y[:m].mean()) / m if trend != "N" else 0.0
     else:
@@ -88,64 +89,96 @@ def _ets_form_prefixes(y: np.ndarray, h: int, trend: str, season: bool,
     lvl = np.full(C, l0, dtype=float)
     slope = np.full(C, b0, dtype=float)
     seas = np.tile(s0, (C, 1)).astype(float)
-    sse = np.zeros(C)
+    sse, relative, logs = np.zeros(C), np.zeros(C), np.zeros(C)
     n_run = valid[-1]
     fitted = np.zeros((C, n_run))
     snaps = {}
     wanted = set(valid)
     for t in range(n_run):
         sidx = t % m
-        f = lvl + P * slope + seas[:, sidx]
+        line = lvl + P * slope
+        f = line * seas[:, sidx] if scaled else line + seas[:, sidx]
         e = y[t] - f
         fitted[:, t] = f
         sse += e * e
-        lvl = lvl + P * slope + A * e
-        slope = P * slope + B * e
-        if season:
-            seas[:, sidx] = seas[:, sidx] + G * e
+        if "M" in errors and t < positive:
+            # A forecast of zero or less has no multiplicative error and rules the candidate out.
+            above = np.where(f > 0, f, np.nan)
+            relative += (e / above) ** 2
+            logs += np.log(above)
+        if scaled:
+            e = e / above
+            slope = P * slope + B * line * e
+            lvl = line * (1 + A * e)
+            seas[:, sidx] = seas[:, sidx] * (1 + G * e)
+        else:
+            lvl = line + A * e
+            slope = P * slope + B * e
+            if seasonal:
+                seas[:, sidx] = seas[:, sidx] + G * e
         if t + 1 in wanted:
-            snaps[t + 1] = (sse.copy(), lvl.copy(), slope.copy(), seas.copy())
-    k = 1 + (trend != "N") + (trend == "Ad") + (1 if season else 0) + 1 + (trend != "N") + (m - 1 if season else 0)
-    steps = np.arange(1, h + 1)
-    name = f"ETS(A,{trend},{'A' if season else 'N'})"
+            snaps[t + 1] = (sse.copy(), relative.copy(), logs.copy(), lvl.copy(), slope.copy(), seas.copy())
+    k = 1 + (trend != "N") + (trend == "Ad") + (1 if seasonal else 0) + 1 + (trend != "N") + (m - 1 if seasonal else 0)
     for n in valid:
-        sse_n, lvl_n, slope_n, seas_n = snaps[n]
-        scores = _aicc(sse_n, n, k)
-        best = int(np.argmin(np.where(np.isfinite(sse_n), scores, np.inf)))
-        if not np.isfinite(scores[best]):
+        sse_n, relative_n, logs_n, *states = snaps[n]
+        scores = {}
+        if "A" in errors and not scaled:
+            scores["A"] = _aicc(sse_n, n, k)
+        if "M" in errors and n <= positive:
+            # The likelihood of relative errors, brought to the units of squared errors.
+            scores["M"] = _aicc(relative_n * np.exp(2 * logs_n / n), n, k)
+        scores = {kind: np.where(np.isfinite(v), v, np.inf) for kind, v in scores.items()}
+        kind = min(scores, key=lambda kind: scores[kind].min())
+        best = int(np.argmin(scores[kind]))
+        if not np.isfinite(scores[kind][best]):
             continue
         al, be, ga, ph = A[best], B[best], G[best], P[best]
-        damp = np.cumsum(ph ** steps)
-        mean = lvl_n[best] + damp * slope_n[best] + seas_n[best, (n + steps - 1) % m]
-        sigma2 = sse_n[best] / max(n - k, 1)
-        c = al + be * np.cumsum(ph ** np.arange(1, h))
-        if season:
-            c = c + ga * (np.arange(1, h) % m == 0)
-        var = sigma2 * (1 + np.concatenate([[0.0], np.cumsum(c * c)]))
+        sigma2 = (sse_n if kind == "A" else relative_n)[best] / max(n - k, 1)
+        mean, var = _ets_forecast(n, h, kind, season, [v[best] for v in states], (al, be, ga, ph), sigma2)
         params = {"alpha": float(al), "beta": float(be) if trend != "N" else math.nan,
-                  "gamma": float(ga) if season else math.nan, "phi": float(ph) if trend == "Ad" else math.nan,
+                  "gamma": float(ga) if seasonal else math.nan, "phi": float(ph) if trend == "Ad" else math.nan,
                   "sigma2": float(sigma2)}
-        out[n] = Fit(name, mean, np.sqrt(var), float(scores[best]), fitted[best, :n].copy(), params)
+        out[n] = Fit(f"ETS({kind},{trend},{season})", mean, np.sqrt(var), float(scores[kind][best]), fitted[best, :n].copy(), params)
     return out
 
 
-ETS_FORMS = (("N", False), ("A", False), ("Ad", False), ("N", True), ("A", True), ("Ad", True))
+def _ets_forecast(n: int, h: int, errors: str, season: str, states: list, params: tuple[float, ...], sigma2: float) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and variance 1 to ``h`` months after ``n`` months, from the last level, slope and season."""
+    (level, slope, seas), (al, be, ga, ph) = states, params
+    steps = np.arange(1, h + 1)
+    line, own = level + np.cumsum(ph ** steps) * slope, seas[(n + steps - 1) % SEASON]
+    mean = line * own if season == "M" else line + own
+    c = al + be * np.cumsum(ph ** np.arange(1, h))
+    if season == "A":
+        c = c + ga * (np.arange(1, h) % SEASON == 0)
+    if errors == "A":
+        return mean, sigma2 * (1 + np.concatenate([[0.0], np.cumsum(c * c)]))
+    # Relative errors grow with the level: second moments follow from those of earlier steps.
+    centre = line if season == "M" else mean
+    second = centre ** 2
+    for j in range(1, h):
+        second[j] += sigma2 * (c[:j] ** 2 @ second[j - 1::-1])
+    if season != "M":
+        return mean, np.maximum((1 + sigma2) * second - centre ** 2, 0)
+    years = (steps - 1) // SEASON
+    return mean, own ** 2 * np.maximum(second * (1 + sigma2) * (1 + ga ** 2 * sigma2) ** years - centre ** 2, 0)
 
 
-def ets(y: np.ndarray, h: int, forms: tuple[tuple[str, bool], ...] | None = None) -> Fit | None:
-    """Best additive-error exponential smoothing model by corrected AIC."""
-    y = np.asarray(y, dtype=float)
-    return ets_prefixes(y, h, [len(y)], forms)[len(y)]
+ETS_FORMS = tuple((trend, season) for season in "NAM" for trend in ("N", "A", "Ad"))
+
+
+def ets(y: np.ndarray, h: int) -> Fit | None:
+    """Best exponential smoothing model by corrected AIC."""
+    return ets_prefixes(y, h, [len(y)])[len(y)]
 
 
 def ets_prefixes(y: np.ndarray, h: int, lengths: list[int],
-                 forms: tuple[tuple[str, bool], ...] | None = None) -> dict[int, Fit | None]:
+                 forms: tuple[tuple[str, str], ...] = ETS_FORMS, errors: tuple[str, ...] = ("A", "M")) -> dict[int, Fit | None]:
     """:func:`ets` of every prefix ``y[:n]``, ``n`` in ``lengths``, from one pass per form."""
     y = np.asarray(y, dtype=float)
-    forms = forms or ETS_FORMS
     finite = np.cumsum(~np.isfinite(y)) == 0
     ok = [n for n in lengths if n >= 3 and n <= len(y) and finite[n - 1]]
-    per_form = [_ets_form_prefixes(y, h, t, s, ok) for t, s in forms] if ok else []
+    per_form = [_ets_form_prefixes(y, h, t, s, ok, errors) for t, s in forms] if ok else []
     out: dict[int, Fit | None] = {n: None for n in lengths}
     for n in ok:
         fits = [f[n] for f in per_form if f[n] is not None]
@@ -155,11 +188,11 @@ def ets_prefixes(y: np.ndarray, h: int, lengths: list[int],
 
 def ses(y: np.ndarray, h: int) -> Fit | None:
     """Simple exponential smoothing (additive error, no trend, no season)."""
-    return ets(y, h, (("N", False),))
+    return ses_prefixes(y, h, [len(y)])[len(y)]
 
 
 def ses_prefixes(y: np.ndarray, h: int, lengths: list[int]) -> dict[int, Fit | None]:
-    return ets_prefixes(y, h, lengths, (("N", False),))
+    return ets_prefixes(y, h, lengths, (("N", "N"),), ("A",))
 
 
 def _difference(y: np.ndarray, d: int, seasonal: int) -> np.ndarray:
@@ -219,8 +252,35 @@ def differencing(y: np.ndarray) -> tuple[int, int]:
     return int(kpss(_difference(y, 0, D)) > 0.463), D
 
 
+#: Values tried for a seasonal AR or MA term, and by how much its AICc must win, as the best of many values.
+SEASONAL_TERMS = np.array([v / 10 for v in range(-9, 10) if v])
+SEASONAL_GAIN = 3.0
+
+
+def _without_season(w: np.ndarray, kind: str, value: float) -> np.ndarray:
+    """``w`` cleared of its seasonal AR or MA term; months before the first count as zero."""
+    x = w.copy()
+    for t in range(SEASON, len(w), SEASON):
+        block = slice(t, min(t + SEASON, len(w)))
+        before = slice(t - SEASON, block.stop - SEASON)
+        x[block] -= value * (w if kind == "AR" else x)[before]
+    return x
+
+
+def _with_season(x: np.ndarray, kind: str, value: float) -> np.ndarray:
+    """Inverse of :func:`_without_season`."""
+    w = x.copy()
+    for t in range(SEASON, len(x)):
+        w[t] += value * (w if kind == "AR" else x)[t - SEASON]
+    return w
+
+
 def arima(y: np.ndarray, h: int) -> Fit | None:
-    """Automatic ARIMA: differences by tests, then the other orders by corrected AIC."""
+    """Automatic ARIMA: differences by tests, then the other orders by corrected AIC.
+
+    A seasonal AR or MA term is looked for around the best plain orders, which are
+    then chosen again beside it.
+    """
     y = np.asarray(y, dtype=float)
     n = len(y)
     if n < 6 or not np.all(np.isfinite(y)) or np.ptp(y) == 0:
@@ -232,24 +292,31 @@ def arima(y: np.ndarray, h: int) -> Fit | None:
     # A constant in the differenced series is a level (no difference) or a drift
     # (one difference); with two differences it is left out.
     with_mean = d + D <= 1
-    best: Fit | None = None
-    for p in (0, 1, 2):
-        for q in (0, 1):
-            sse, phi, th, mu = _css_arma(z, p, q, with_mean)
-            if not np.isfinite(sse):
-                continue
-            m = len(z) - p
-            k = p + q + (1 if with_mean else 0)
-            # All orders are scored on the same number of months, so units don't matter.
-            score = float(_aicc(np.array([sse * len(z) / m]), len(z), k)[0])
-            if best is not None and score >= best.aicc:
-                continue
-            mean, sd = _arima_forecast(y, z, d, D, phi, th, mu, sse / max(m - k, 1), h)
-            best = Fit(f"ARIMA({p},{d},{q})({0},{D},{0})[12]", mean, sd, score)
-    return best
+    level = z.mean() if with_mean else 0.0
+
+    def fitted(p: int, q: int, term: tuple[str, float] | None = None) -> tuple:
+        """AICc, orders, seasonal term and coefficients; all orders are scored on the same number of months, so units don't matter."""
+        x = _without_season(z - level, *term) if term else z
+        sse, phi, th, mu = _css_arma(x, p, q, with_mean and term is None)
+        m, k = len(z) - p, p + q + with_mean + (term is not None)
+        score = float(_aicc(np.array([sse * len(z) / m]), len(z), k)[0]) if np.isfinite(sse) else np.inf
+        return score, (p, q), term, (x, phi, th, mu, sse / max(m - k, 1))
+
+    orders = [(p, q) for p in (0, 1, 2) for q in (0, 1)]
+    best = min((fitted(*o) for o in orders), key=lambda f: f[0])
+    if len(z) >= 2 * SEASON + 6:
+        seasonal = min((fitted(*best[1], (kind, v)) for kind in ("AR", "MA") for v in SEASONAL_TERMS), key=lambda f: f[0])
+        if seasonal[0] < best[0] - SEASONAL_GAIN:
+            best = min((fitted(*o, seasonal[2]) for o in orders), key=lambda f: f[0])
+    score, (p, q), term, (x, phi, th, mu, sigma2) = best
+    if not np.isfinite(score):
+        return None
+    mean, sd = _arima_forecast(y, x, d, D, phi, th, mu, sigma2, h, term, level)
+    return Fit(f"ARIMA({p},{d},{q})({int(term is not None and term[0] == 'AR')},{D},{int(term is not None and term[0] == 'MA')})[12]", mean, sd, score,
+               params={"seasonal": term[1]} if term else None)
 
 
-def _arima_forecast(y, z, d, D, phi, th, mu, sigma2, h):
+def _arima_forecast(y, z, d, D, phi, th, mu, sigma2, h, term=None, level=0.0):
     p = len(phi)
     w = list(z - mu)
     e_last = 0.0
@@ -265,6 +332,8 @@ def _arima_forecast(y, z, d, D, phi, th, mu, sigma2, h):
         w.append(pred)
         fut.append(pred + mu)
     fc = np.array(fut)
+    if term:
+        fc = _with_season(np.array(w), *term)[-h:] + level
     # Undo the differences on the level series.
     hist = y.copy()
     levels = []
@@ -286,6 +355,8 @@ def _arima_forecast(y, z, d, D, phi, th, mu, sigma2, h):
         for i in range(min(p, j)):
             acc += phi[i] * psi[j - i - 1]
         psi[j] = acc
+    if term:
+        psi = _with_season(psi, *term)
     if d:
         psi = np.cumsum(psi)
     if D:
@@ -366,22 +437,17 @@ def fallback_prefixes(y: np.ndarray, h: int, chain: tuple[str, ...], lengths: li
 
 
 def _loess_trend(y: np.ndarray, w: np.ndarray, span: int) -> np.ndarray:
-    n = len(y)
-    half = span // 2
-    out = np.empty(n)
-    t = np.arange(n, dtype=float)
-    for i in range(n):
-        lo, hi = max(0, i - half), min(n, i + half + 1)
-        d = np.abs(t[lo:hi] - i) / (half + 1)
-        k = (1 - d ** 3) ** 3 * w[lo:hi]
-        if k.sum() <= 0:
-            out[i] = y[i]
-            continue
-        X = np.column_stack([np.ones(hi - lo), t[lo:hi] - i])
-        WX = X * k[:, None]
-        beta = np.linalg.lstsq(WX.T @ X, WX.T @ y[lo:hi], rcond=None)[0]
-        out[i] = beta[0]
-    return out
+    """Local-linear trend with tricube weights: a weighted line through the ``span`` months around each month."""
+    half, t = span // 2, np.arange(len(y), dtype=float)
+    away = t - t[:, None]
+    k = np.clip(1 - (np.abs(away) / (half + 1)) ** 3, 0, None) ** 3 * w
+    k0, k1, k2 = k.sum(axis=1), (k * away).sum(axis=1), (k * away ** 2).sum(axis=1)
+    y0, y1 = k @ y, (k * away) @ y
+    spread = k0 * k2 - k1 ** 2
+    line = spread > 1e-9 * k0 * k2
+    # A single month with weight has no slope.
+    flat = np.where(k0 > 0, y0 / np.where(k0 > 0, k0, 1), y)
+    return np.where(line, (k2 * y0 - k1 * y1) / np.where(line, spread, 1), flat)
 
 
 def stl(y: np.ndarray, trend_window: int = 7, robust: bool = True, outer: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -33,7 +33,7 @@ def test_ets_picks_a_seasonal_form_for_seasonal_data():
     t = np.arange(48)
     y = 100 + 30 * np.sin(2 * np.pi * t / 12) + np.random.default_rng(2).normal(0, 1, 48)
     fit = tm.ets(y, 12)
-    assert fit.model.endswith("A)")
+    assert fit.model.endswith(("A)", "M)"))  # the same at a constant level
     assert np.max(np.abs(fit.mean - (100 + 30 * np.sin(2 * np.pi * np.arange(48, 60) / 12)))) < 8
 
 
@@ -172,3 +172,57 @@ def test_arima_orders_do_not_depend_on_units_and_noise_is_not_differenced():
     assert sum(tm.differencing(y)[0] for y in walks) >= 28
     season = np.tile(np.arange(12.0) * 10, 4)
     assert all(tm.differencing(season + rng.normal(0, 5, 48))[1] == 1 for _ in range(10))
+
+
+def test_multiplicative_series_are_recognised():
+    rng = np.random.default_rng(21)
+    t = np.arange(72)
+    season = 1 + 0.5 * np.sin(2 * np.pi * t / 12)
+    scaled = [(100 + 4 * t) * season * (1 + rng.normal(0, 0.05, 72)) for _ in range(20)]
+    fits = [tm.ets(y, 24) for y in scaled]
+    assert sum(f.model.startswith("ETS(M,") and f.model.endswith(",M)") for f in fits) >= 17
+    added = [500 + 50 * np.sin(2 * np.pi * t / 12) + rng.normal(0, 20, 72) for _ in range(20)]
+    assert sum(tm.ets(y, 12).model.endswith(",A)") for y in added) >= 12
+    ahead = np.arange(72, 96)
+    truth = (100 + 4 * ahead) * (1 + 0.5 * np.sin(2 * np.pi * ahead / 12))
+    assert np.median([np.mean(np.abs(f.mean / truth - 1)) for f in fits]) < 0.1
+    # One value of zero leaves only additive forms.
+    y = scaled[0].copy()
+    y[40] = 0
+    assert tm.ets(y, 12).model.startswith("ETS(A,")
+
+
+@pytest.mark.parametrize("trend,season", [("N", "N"), ("Ad", "N"), ("A", "A"), ("A", "M")])
+def test_variance_of_relative_errors_equals_a_simulation(trend, season):
+    rng = np.random.default_rng(3)
+    al, be, ga, ph, sigma = 0.4, 0.1 * (trend != "N"), 0.2 * (season != "N"), 0.9 if trend == "Ad" else 1.0, 0.05
+    shape = np.sin(2 * np.pi * np.arange(12) / 12)
+    seas = {"N": np.zeros(12), "A": 20 * shape, "M": 1 + 0.2 * shape}[season]
+    mean, var = tm._ets_forecast(24, 14, "M", season, [100.0, 1.0 * (trend != "N"), seas], (al, be, ga, ph), sigma ** 2)
+    runs = 200_000
+    level, slope, s = np.full(runs, 100.0), np.full(runs, 1.0 * (trend != "N")), np.tile(seas, (runs, 1))
+    for step in range(14):
+        line, e, at = level + ph * slope, rng.normal(0, sigma, runs), step % 12
+        f = line * s[:, at] if season == "M" else line + s[:, at]
+        y = f * (1 + e)
+        scale = line if season == "M" else f
+        level, slope = line + al * scale * e, ph * slope + be * scale * e
+        s[:, at] = s[:, at] * (1 + ga * e) if season == "M" else s[:, at] + ga * f * e * (season == "A")
+        assert abs(y.mean() / mean[step] - 1) < 0.01
+        assert abs(y.var() / var[step] - 1) < 0.06
+
+
+@pytest.mark.parametrize("kind,value", [("AR", 0.7), ("MA", 0.7)])
+def test_arima_recovers_a_seasonal_term(kind, value):
+    rng = np.random.default_rng(17)
+    found = []
+    for _ in range(20):
+        x = rng.normal(0, 5, 180)
+        y = 100 + tm._with_season(x, kind, value)[60:]
+        fit = tm.arima(y, 24)
+        found.append((fit.model.endswith("(1,0,0)[12]" if kind == "AR" else "(0,0,1)[12]"), (fit.params or {}).get("seasonal", 0)))
+        assert np.isfinite(fit.mean).all() and (np.diff(fit.sd) >= -1e-9).all()
+    assert sum(f for f, _ in found) >= 14
+    assert abs(np.median([v for f, v in found if f]) - value) <= 0.15
+    w = rng.normal(0, 1, 40)
+    assert np.allclose(tm._with_season(tm._without_season(w, kind, value), kind, value), w)
