@@ -8,60 +8,108 @@ partitioned by ``calmonth``:
 * only the months the batch touches are read back, unioned with the batch,
   cleared of exact repeats and reduced to the highest restatement level per
   month (see :mod:`demandlake.sources.sales`);
-* those partitions are written back with dynamic partition overwrite, so a
-  restated month replaces only its own partition.
+* the merged months are written as new folders beside the old ones, and one small
+  version file then names the current folder of every month. It appears in a
+  single rename, so a reader, or a run stopped between any two steps, sees a
+  month either before or after a batch and never in between.
 
 The merge is idempotent: replaying a batch after a failure gives the same
 table. Together with the stream checkpoint, which records the files already
-taken, a stop and restart neither loses nor repeats a file.
+taken, a stop and restart neither loses nor repeats a file. One stream at a time
+may write a table. Folders that no version names any more stay for readers that
+still use them; :func:`superseded` lists them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.calendar import yyyymm
 from ..functions.keys import customer_id, material_id
-from ..session import checkpoint_dir
 from ..sources.sales import current_sales_rows
 from ..sources.schemas import SCHEMAS
 
 RAW_SCHEMA = SCHEMAS["daily_sales"]
 RAW_COLUMNS = RAW_SCHEMA.fieldNames()
-# Stored layout: the raw columns plus the partition column, declared so the
-# month is never inferred as a number from the folder names.
+# The raw columns plus the month as text.
 TABLE_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField("calmonth", StringType(), True)])
 OUTPUT_COLUMNS = ["material", "soldto", "plant", "salesorg", "calday", "calmonth", "sls_qt_so", "sls_qt_foc", "src_file"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _folder(spark: SparkSession, path: str):
+    """Hadoop file system and path object of a folder, whatever storage holds it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _folder(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def _versions(spark: SparkSession, table_path: str) -> list[str]:
+    return [n for n in _names(spark, f"{table_path}/versions") if n.endswith(".json")]
+
+
+def current_months(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The current data folder of each month, by the latest version; empty before the first."""
+    versions = _versions(spark, table_path)
+    if not versions:
+        return {}
+    return json.loads(spark.read.text(f"{table_path}/versions/{versions[-1]}", wholetext=True).first()[0])
+
+
+def publish(spark: SparkSession, table_path: str, months: dict[str, str]) -> None:
+    """Make ``months`` the current version: written under a hidden name, then renamed."""
+    versions = _versions(spark, table_path)
+    number = int(versions[-1].partition(".")[0]) + 1 if versions else 1
+    fs, hidden = _folder(spark, f"{table_path}/versions/_{uuid.uuid4().hex}")
+    out = fs.create(hidden)
+    out.write(bytearray(json.dumps(months, sort_keys=True), "utf-8"))
+    out.close()
+    if not fs.rename(hidden, _folder(spark, f"{table_path}/versions/{number:012d}.json")[1]):
+        raise RuntimeError(f"version {number} of {table_path} was published by another writer")
+
+
+def superseded(spark: SparkSession, table_path: str) -> list[str]:
+    """Month folders that the current version doesn't use: replaced ones and leftovers of stopped runs."""
+    used = set(current_months(spark, table_path).values())
+    found = [f"{load}/{month}" for load in _names(spark, f"{table_path}/data")
+             for month in _names(spark, f"{table_path}/data/{load}") if month.startswith("calmonth=")]
+    return [f for f in found if f not in used]
+
+
+def _stored(spark: SparkSession, table_path: str, folders: dict[str, str]) -> DataFrame:
+    """Rows of the given months; only their folders are listed and read."""
+    if not folders:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    # Months come from the days, since each folder is read as a root of its own.
+    paths = [f"{table_path}/data/{f}" for _, f in sorted(folders.items())]
+    return spark.read.schema(RAW_SCHEMA).parquet(*paths).withColumn("calmonth", yyyymm("calday"))
 
 
 def merge_batch(batch: DataFrame, table_path: str) -> None:
-    """Merge one batch of raw rows into the month-partitioned table."""
+    """Merge one batch of raw rows into the month-partitioned table; rows without a day belong to no month and are left out."""
     spark = batch.sparkSession
     batch = batch.select(*RAW_COLUMNS).withColumn("calmonth", yyyymm("calday"))
     # The months a batch touches: bounded by the calendar, not by the data.
-    months = [r[0] for r in batch.select("calmonth").distinct().collect()]
+    months = {r[0] for r in batch.select("calmonth").distinct().collect()}
     if not months:
         return
-    rows = batch
-    if _path_exists(spark, table_path):
-        stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path).where(F.col("calmonth").isin(months))
-        rows = stored.unionByName(rows)
+    current = current_months(spark, table_path)
+    touched = {m: f for m, f in current.items() if m in months}
+    rows = _stored(spark, table_path, touched).unionByName(batch)
     merged = current_sales_rows(rows.drop("calmonth")).withColumn("calmonth", yyyymm("calday"))
-    # Cut the lineage: the merged rows are written over the partitions they were read from.
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    load = uuid.uuid4().hex
     # Rebalanced, not repartitioned, so a large month is written by several tasks.
-    (merged.hint("rebalance", "calmonth").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("calmonth").parquet(table_path))
+    merged.hint("rebalance", "calmonth").write.partitionBy("calmonth").parquet(f"{table_path}/data/{load}")
+    new = {n.partition("=")[2]: f"{load}/{n}" for n in _names(spark, f"{table_path}/data/{load}") if n.startswith("calmonth=")}
+    publish(spark, table_path, {m: f for m, f in current.items() if m not in touched} | new)
 
 
 def run_stream(spark: SparkSession, landing_dir: str, table_path: str, progress_dir: str,
@@ -76,7 +124,7 @@ def run_stream(spark: SparkSession, landing_dir: str, table_path: str, progress_
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested daily sales with padded ids, as the downstream jobs read them."""
-    t = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    t = _stored(spark, table_path, current_months(spark, table_path))
     return t.select(material_id("material").alias("material"), customer_id("customer").alias("soldto"),
                     "plant", "salesorg", "calday", "calmonth",
                     "sls_qt_so", "sls_qt_foc", "src_file")
