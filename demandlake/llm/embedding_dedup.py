@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -196,25 +197,34 @@ def _cell_links(index: MultiIndex, cosine: float):
 def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``(id, n_links, component_id, kept)`` per row: links of at least ``cosine``.
 
-    Null and zero vectors, and those with null or non-finite components or
-    another length than most, link with nothing. Equal vectors are compared
-    once and all count as links of each other. A row without an id has a null
-    component and is kept. ``component_id`` is the smallest id reachable.
+    Null and zero vectors, and those with null or non-finite components, link
+    with nothing. Vectors are compared with all others of their length, each
+    length by an index of its own. Equal vectors are compared once and all count
+    as links of each other. A row without an id has a null component and is
+    kept. ``component_id`` is the smallest id reachable.
     """
     kind = "float" if "float" in dict(table.dtypes)[vector] else "double"
     rows = written(table.select(F.col(id).cast("long").alias("id"), F.col(vector).cast(f"array<{kind}>").alias("vector")), "vectors")
     finite = lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)
     sound = rows.where(F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda v: v != 0))
-    length = sound.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None or length["count"] < 2:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    sound = sound.where(F.size("vector") == length["n"])
+    # A table holds few lengths: one for each model that made its vectors.
+    lengths = sound.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()
+    known = [_classes(sound.where(F.size("vector") == length["n"]), length["n"], cosine) for length in lengths]
+    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    if known:
+        found = reduce(DataFrame.unionByName, known)
+        alone = found.unionByName(alone.join(found.select("id").distinct(), "id", "left_anti"))
+    return alone.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
+
+
+def _classes(sound: DataFrame, length: int, cosine: float) -> DataFrame:
+    """``(id, n_links, component_id)`` of sound vectors of one length."""
     distinct = written(sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
     n = distinct.count()
     share = min(1.0, SAMPLE / n)
     sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("id").select("vector").toPandas()
     sample = np.stack(sample["vector"]) if len(sample) else np.stack(distinct.limit(100).toPandas()["vector"])
-    if length["n"] == 1:
+    if length == 1:
         sample, distinct = np.repeat(sample, 2, axis=1), distinct.withColumn("vector", F.array_repeat(F.col("vector")[0], 2))
     index = MultiIndex.fit(sample, n, cosine)
 
@@ -234,8 +244,6 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, id: str = "vec
     classes = (distinct.select(F.col("vector"), F.col("id").alias("first"), "copies").join(links.withColumnRenamed("id", "first"), "first", "left")
                .join(component, "first", "left")
                .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")))
-    if length["n"] == 1:
+    if length == 1:
         classes = classes.withColumn("vector", F.slice("vector", 1, 1))
-    known = sound.select("id", "vector").join(classes, "vector").select("id", "n_links", "component_id")
-    rest = rows.join(known.select("id").distinct(), "id", "left_anti").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return known.unionByName(rest).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
+    return sound.select("id", "vector").join(classes, "vector").select("id", "n_links", "component_id")

@@ -35,6 +35,15 @@ def test_embedding_links_match_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_vectors_are_compared_at_every_length(spark):
+    rng = np.random.default_rng(2)
+    long, short = rng.standard_normal((40, 16)), rng.standard_normal((3, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(long)] + [(100 + i, v.tolist()) for i, v in enumerate([*short, 2 * short[1], short[2]])] + [(200, [3.0]), (201, [5.0]), (202, [-1.0])]
+    got = {r.id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    linked = {101: (1, 101), 103: (1, 101), 102: (1, 102), 104: (1, 102), 200: (1, 200), 201: (1, 200)}
+    assert {i: got[i] for i in got if got[i][0]} == linked and len(got) == 48
+
+
 TEXTS = [(3, "Hello, World! It's <|endoftext|> fine."), (1, None), (2, ""), (7, "ÉLAN é́ naïve x 12.5% a—b \x1c c don't"), (7, "again"), (None, "no key"), (9, "word " * 20_000)]
 
 
