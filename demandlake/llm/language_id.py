@@ -16,12 +16,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Training reads about this many labelled texts and keeps this many words.
+#: Training reads about this many labelled texts and keeps this many words of each language.
 SAMPLE_TEXTS = 8_000
-WORDS = 60_000
+WORDS = 20_000
 GRAMS = (4, 3, 2, 1)
 UNDETERMINED = "und"
 CACHED_WORDS = 400_000
@@ -90,8 +90,8 @@ def fit(texts: DataFrame, text: str = "text", lang: str = "lang", sample: int =
     share = min(1.0, sample / max(1, rows.count()))
     rows = rows.where((F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
     words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    top = (words.groupBy("lang", "word").agg(F.count("*").alias("n"))
-           .orderBy(F.desc("n"), "word", "lang").limit(WORDS).collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = words.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("place", place).where(F.col("place") <= WORDS).orderBy("lang", "place").collect()
     languages = sorted({r.lang for r in top})
     place = {name: i for i, name in enumerate(languages)}
     by_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
