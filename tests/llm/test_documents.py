@@ -194,4 +194,21 @@ def test_ordinary_short_lines_and_rows_of_numbers_stay(spark):
     rng = random.Random(14)
     texts = [f"it was one of {'abcdefghijkl'[i]}s\nthis is how we {'abcdefghijkl'[i]}o {'abcdefghijkl'[i]}a\n{i}\n{i} 2.5 {i * 7}\n| {i} | {i + 3} |\nPage {i}\n---" for i in range(12)]
     got = line_templates.without_boilerplate(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)).collect()
-    assert {r.doc_id: r.text for r in got} == {i: "\n".join(t.split("\n")[:5]) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(texts))
+
+
+def test_code_and_dialogue_stay_and_short_lines_go_with_the_footer_beside_them(spark):
+    rng = random.Random(15)
+    code = "def {0}(x):\n    if x > 3:\n        return None\n    else:\n        return {0}(x - 1)\n}}"
+    footer = "Page {0}\nThis page was printed from the archive of our society\n---"
+    rows = [code.format(words(rng, 1)) for _ in range(8)] + [f"{words(rng, 9)}\nThank you very much.\n{words(rng, 8)}" for _ in range(8)]
+    rows += [f"{words(rng, 12)}\nThank you very much.\n{words(rng, 12)}\n{footer.format(i)}" for i in range(8)]
+    got = {r.doc_id: r.text for r in line_templates.without_boilerplate(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(rows)], DOCS)).collect()}
+    assert got == {i: t if i < 16 else "\n".join(t.split("\n")[:3]) for i, t in enumerate(rows)}
+
+
+def test_a_text_of_very_many_boilerplate_lines(spark):
+    line = "All rights reserved by the authors of this page and their heirs"
+    rows = [(i, "\n".join(f"{i}x{n}\n{line}" for n in range(50_000)), "s", "x") for i in range(5)]
+    got = line_templates.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in got} == {i: ("\n".join(f"{i}x{n}" for n in range(50_000)), 50_000) for i in range(5)}
