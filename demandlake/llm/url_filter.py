@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_URLS = 20_000
-SUFFIXES = 2_000
 TREES, DEPTH, RATE, BINS, LEAST = 40, 3, 0.2, 32, 20
 
 
@@ -55,15 +54,20 @@ class Rules:
         return best
 
 
-def features(url: str | None, host: str, path: str, suffix_rate: dict[str, float], mean: float) -> list[float]:
+def lexical(url: str | None, host: str, path: str) -> list[float]:
+    """Features of a whole URL that need no training."""
     url = url or ""
     n = max(1, len(url))
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(url).values())
     query = url.partition("#")[0].partition("?")[2]
     parts = host.split(".")
     return [len(url), len(host), len(parts), len(path), path.count("/"), sum(map(str.isdigit, url)) / n, entropy,
-            query.count("=") or bool(query), host.count("-"), sum(map(str.isdigit, host)), max(map(len, parts)),
-            suffix_rate.get(parts[-1], mean), suffix_rate.get(".".join(parts[-2:]), mean)]
+            query.count("=") or bool(query), host.count("-"), sum(map(str.isdigit, host)), max(map(len, parts))]
+
+
+def _suffixes(host: str) -> tuple[str, str]:
+    labels = host.split(".")
+    return labels[-1], ".".join(labels[-2:])
 
 
 @dataclass
@@ -136,11 +140,15 @@ class UrlModel:
 
     def blocked(self, urls: Sequence[tuple[str | None, str, str]]) -> np.ndarray:
         """Probability that each ``(url, host, path)`` is to be blocked."""
-        return self.trees.probability(np.array([features(*u, self.suffix_rate, self.mean) for u in urls], dtype=float).reshape(len(urls), -1))
+        return self.trees.probability(self.features([lexical(*u) for u in urls], [u[1] for u in urls]))
+
+    def features(self, known: Sequence[Sequence[float]], hosts: Sequence[str]) -> np.ndarray:
+        """Lexical features with how often the suffixes of each host were blocked."""
+        return np.array([[*x, *(self.suffix_rate.get(s, self.mean) for s in _suffixes(h))] for x, h in zip(known, hosts)], dtype=float)
 
 
 def fit(labelled: DataFrame, url: str = "url", blocked: str = "blocked", sample: int = SAMPLE_URLS) -> UrlModel:
-    """Train on about ``sample`` labelled URLs, chosen by their hash.
+    """Train on about ``sample`` labelled URLs, chosen by their hash and read whole.
 
     Rows with a null URL or label are ignored. Without both labels the model
     returns the share of blocked URLs it saw (one half without any row).
@@ -148,18 +156,30 @@ def fit(labelled: DataFrame, url: str = "url", blocked: str = "blocked", sample:
     rows = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("int").alias("y")).dropna()
     share = min(1.0, sample / max(1, rows.count()))
     rows = rows.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)
-    got = rows.select(F.substring("url", 1, 2_000).alias("url"), "y").orderBy("url").toPandas()
-    parts = [split_url(u) for u in got.url]
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [split_url(u) for u in batch.url]
+            yield pd.DataFrame({"host": [h for h, _ in parts], "x": [lexical(u, *p) for u, p in zip(batch.url, parts)], "y": batch.y})
+
+    # Only features and hosts reach the driver, so the length of a URL doesn't matter.
+    got = rows.mapInPandas(work, "host string, x array<double>, y int").orderBy("host", "x", "y").toPandas()
     mean = (got.y.sum() + 1) / (len(got) + 2)
-    seen: dict[str, list[int]] = defaultdict(list)
-    for (host, _), y in zip(parts, got.y):
-        labels = host.split(".")
-        for suffix in {labels[-1], ".".join(labels[-2:])}:
-            seen[suffix].append(y)
-    top = sorted(seen, key=lambda s: (-len(seen[s]), s))[:SUFFIXES]
-    rate = {s: (sum(seen[s]) + 10 * mean) / (len(seen[s]) + 10) for s in top}
-    x = np.array([features(u, *p, rate, mean) for u, p in zip(got.url, parts)], dtype=float).reshape(len(got), -1)
-    return UrlModel(BoostedTrees().fit(x, got.y.to_numpy(dtype=float)), rate, mean)
+    if got.empty:
+        return UrlModel(BoostedTrees(), {}, mean)
+
+    def rates(part: pd.DataFrame) -> dict[str, float]:
+        seen: dict[str, list[int]] = defaultdict(list)
+        for host, y in zip(part.host, part.y):
+            for suffix in set(_suffixes(host)):
+                seen[suffix].append(y)
+        return {s: (sum(ys) + 10 * mean) / (len(ys) + 10) for s, ys in seen.items()}
+
+    # Each half sees the suffixes of the other, or rare suffixes would give away the labels.
+    halves = [got.iloc[::2], got.iloc[1::2]]
+    x = [UrlModel(BoostedTrees(), rates(other), mean).features(own.x, own.host) for own, other in zip(halves, halves[::-1]) if len(own)]
+    trees = BoostedTrees().fit(np.concatenate(x), pd.concat(halves).y.to_numpy(dtype=float))
+    return UrlModel(trees, rates(got), mean)
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], model: UrlModel | None = None, url: str = "url",

@@ -165,3 +165,14 @@ def test_tagger_finds_held_out_spellings():
     assert np.mean([m == [("card", 18, 37)] for _, m in found]) > 0.8
     clean = pii.find_spans([filler(40), "", "x" * 50_000], tagger)
     assert clean == [([], [])] * 3 and pii.fit([]) is None
+
+
+def test_long_urls_and_rare_suffixes_count_in_full(spark):
+    tail = "a" * 3_000
+    rows = [(f"http://site{i}.net/{tail}{'7' * 2_000 if i % 2 else 'b' * 2_000}", i % 2 == 1) for i in range(400)]
+    model = url_filter.fit(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert len(model.suffix_rate) == 401
+    unseen = [(u, *url_filter.split_url(u)) for u in (f"http://other.org/{tail}{c * 2_000}" for c in "7b")]
+    blocked = model.blocked(unseen)
+    assert blocked[0] > 0.9 and blocked[1] < 0.1
+    assert url_filter.fit(spark.createDataFrame([], "url string, blocked boolean")).blocked(unseen).tolist() == [0.5, 0.5]
