@@ -2,34 +2,42 @@
 
 Each half of the normalised vectors gets a codebook of its own; a pair of
 centroids is a cell of the product grid. A vector is stored in its nearest cell
-and searches cells in order of summed distance, up to a margin over the nearest
+and searches the cells whose summed distance is within a margin of the nearest
 one. The margin is measured: made-up neighbours at exactly the wanted cosine,
 in random directions around sampled vectors, must land in searched cells at the
-target recall. Every pair that meets in a cell is then compared in double
-precision.
+target recall.
 
-Tasks return one row per vector they saw, never pairs. Cells too large for one
-task are cut into blocks.
+Vectors are written once, in blocks of neighbouring cells. A task reads two
+blocks from the shared folder and compares, in double precision, the vectors of
+one with those in searched cells of the other. So what is stored grows with the
+table alone, however many cells a vector searches. Tasks return one row per
+linked vector, never pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components, merge_labels
-from .scratch import spread, written
+from .scratch import written
 
 SAMPLE = 20_000
 VECTORS_PER_CELL, MOST_CENTROIDS = 100, 256
 TARGET_RECALL = 0.999
-BLOCK, QUERIES_AT_ONCE = 2_000, 512
+QUERIES_AT_ONCE = 512
+# A block is what one side of a task holds; small tables are cut finer, so that all cores have pairs of blocks.
+LARGEST_BLOCK, SMALLEST_BLOCK, FEWEST_BLOCKS = 20_000, 2_000, 8
+MOST_TASKS = 2_000
 
 
 def _distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -83,115 +91,79 @@ class MultiIndex:
         a, b = self.distances(x)
         return a.argmin(axis=1), b.argmin(axis=1)
 
-    def search(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Cells within the margin for one vector, from its distances to both codebooks.
-
-        Walks the grid by multi-sequence order: per left centroid, nearest
-        first, the right centroids that still fit form a shrinking run.
-        """
-        order_a, order_b = a.argsort(), b.argsort()
-        fits = np.searchsorted(b[order_b], a.min() + b.min() + self.margin - a[order_a], side="right")
-        fits = fits[:np.count_nonzero(fits)]
-        left = np.repeat(order_a[:len(fits)], fits)
-        right = order_b[np.arange(len(left)) - np.repeat(np.cumsum(fits) - fits, fits)]
-        return left * len(self.right) + right
+    def searched(self, x: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of the cells ``(left, right)`` at least one of the vectors ``x`` may search."""
+        a, b = ((d - d.min(axis=1, keepdims=True)).min(axis=0) for d in self.distances(x))
+        return a[left] + b[right] <= self.margin
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Rows of numbers; a single number is doubled, so that every row has two halves."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    x = column.flatten().to_numpy().reshape(len(column), -1)
+    return x if x.shape[1] > 1 else np.repeat(x, 2, axis=1)
 
 
-def _routed(vectors: DataFrame, index: MultiIndex) -> DataFrame:
-    """Rows ``(cell, query, home, id, copies, vector)``: one to store and one per searched cell."""
+def _with_cell(vectors: DataFrame, index: MultiIndex) -> DataFrame:
+    """Adds the nearest cell of every ``vector``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, QUERIES_AT_ONCE):
-                batch = whole.slice(at, QUERIES_AT_ONCE)
-                a, b = index.distances(unit(_matrix(batch.column("vector"))))
-                home = a.argmin(axis=1) * len(index.right) + b.argmin(axis=1)
-                found = [index.search(*d) for d in zip(a, b)]
-                rows = np.arange(len(home))
-                take = np.concatenate([rows, np.repeat(rows, [len(f) for f in found])])
-                picked = batch.take(pa.array(take))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([home, *found])), pa.array(np.arange(len(take)) >= len(rows)), pa.array(home[take]), *picked.columns],
-                    names=["cell", "query", "home", "id", "copies", "vector"])
-
-    kind = dict(vectors.dtypes)["vector"]
-    return vectors.select("id", "copies", "vector").mapInArrow(work, f"cell long, query boolean, home long, id long, copies long, vector {kind}")
+        for batch in batches:
+            if batch.num_rows:
+                i, j = index.cell(unit(_matrix(batch.column("vector"))))
+                yield pa.RecordBatch.from_arrays([pa.array((i * len(index.right) + j).astype(np.int64)), *batch.columns], names=["cell", *batch.schema.names])
+
+    return vectors.mapInArrow(work, "cell long, " + ", ".join(f"{c} {kind}" for c, kind in vectors.dtypes))
 
 
 class _Block:
-    """Stored vectors of one block; counts the links of queries and joins what they link."""
-
-    def __init__(self, index: MultiIndex, cosine: float) -> None:
-        self.index, self.cosine, self.parts = index, cosine, []
-
-    def store(self, rows: pa.Table) -> None:
-        self.parts.append(rows)
-
-    def _close(self) -> None:
-        rows = pa.concat_tables(self.parts)
-        self.parts = []
-        self.ids, self.copies = (rows.column(c).to_numpy() for c in ("id", "copies"))
-        self.x = unit(_matrix(rows.column("vector")))
-        self.a, self.b = self.index.distances(self.x)
-        self.limit = self.a.min(axis=1) + self.b.min(axis=1) + self.index.margin
-        self.labels, self.credit = np.arange(len(self.ids)), np.zeros(len(self.ids), dtype=np.int64)
-
-    def query(self, rows: pa.Table) -> pa.RecordBatch:
-        """Links of each query to stored vectors, and one linked id.
-
-        A stored vector that doesn't search the query's home cell can't count
-        the link itself, so it is credited here.
-        """
-        if self.parts:
-            self._close()
-        ids, copies, home = (rows.column(c).to_numpy() for c in ("id", "copies", "home"))
-        q, s = np.nonzero(unit(_matrix(rows.column("vector"))) @ self.x.T >= self.cosine)
-        other = ids[q] != self.ids[s]
-        q, s = q[other], s[other]
-        i, j = np.divmod(home[q], len(self.index.right))
-        unseen = self.a[s, i] + self.b[s, j] > self.limit[s]
-        np.add.at(self.credit, s[unseen], copies[q[unseen]])
-        linked, first = np.unique(q, return_index=True)
-        self.labels = merge_labels(self.labels, s, np.repeat(s[first], np.diff(np.append(first, len(q)))))
-        return _found(ids[linked], np.bincount(q, self.copies[s], len(ids))[linked].astype(np.int64), self.ids[s[first]])
-
-    def rest(self) -> pa.RecordBatch:
-        if self.parts:
-            self._close()
-        own = (self.credit > 0) | (self.labels != np.arange(len(self.labels)))
-        return _found(self.ids[own], self.credit[own], self.ids[self.labels[own]])
-
-
-def _found(ids: np.ndarray, links: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(other)], names=["id", "links", "other"])
-
-
-def _cell_links(index: MultiIndex, cosine: float):
+    """Vectors of one file, ordered by cell."""
+
+    def __init__(self, file: str, index: MultiIndex) -> None:
+        files, path = fs.FileSystem.from_uri(file)
+        with files.open_input_file(path) as source:
+            rows = pq.read_table(source, columns=["cell", "id", "copies", "vector"])
+        cell, ids, copies = (rows.column(c).to_numpy() for c in ("cell", "id", "copies"))
+        order = np.lexsort((ids, cell))
+        self.ids, self.copies, self.x = ids[order], copies[order], unit(_matrix(rows.column("vector")))[order]
+        self.left, self.right = np.divmod(cell[order], len(index.right))
+
+
+def _links(a: _Block, b: _Block, index: MultiIndex, cosine: float) -> pa.RecordBatch:
+    """``(id, links, other)`` per linked vector of two blocks: its links between them and one vector that they lead to."""
+    same = a is b
+    ids, after = (a.ids, 0) if same else (np.concatenate([a.ids, b.ids]), len(a.ids))
+    links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+    for at in range(0, len(a.ids), QUERIES_AT_ONCE):
+        x = a.x[at:at + QUERIES_AT_ONCE]
+        stored = np.flatnonzero(index.searched(x, b.left, b.right))
+        if same:
+            stored = stored[stored > at]
+        q, s = np.nonzero(x @ b.x[stored].T >= cosine)
+        q, s = q + at, stored[s]
+        if same:
+            q, s = q[s > q], s[s > q]
+        if len(q):
+            links += np.bincount(q, b.copies[s], len(ids)).astype(np.int64) + np.bincount(s + after, a.copies[q], len(ids)).astype(np.int64)
+            labels = merge_labels(labels, q, s + after)
+    linked = np.flatnonzero(links)
+    return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[labels[linked]])], names=["id", "links", "other"])
+
+
+def _block_links(blocks: DataFrame, index: MultiIndex, cosine: float) -> DataFrame:
+    """:func:`_links` of every pair of blocks, a block with itself included."""
+    names = sorted(blocks.inputFiles())
+    pairs = len(names) * (len(names) + 1) // 2
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = last = None
+        first, second = np.triu_indices(len(names))
+        held = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, QUERIES_AT_ONCE):
-                rows = pa.Table.from_batches([batch.slice(at, QUERIES_AT_ONCE)])
-                keys = np.stack([rows.column(c).to_numpy() for c in ("cell", "part", "query")], axis=1).astype(np.int64)
-                cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    if last != (group := tuple(keys[a, :2])):
-                        if block:
-                            yield block.rest()
-                        block, last = None, group
-                    if not keys[a, 2]:
-                        block = block or _Block(index, cosine)
-                        block.store(rows.slice(a, b - a))
-                    elif block:
-                        yield block.query(rows.slice(a, b - a))
-        if block:
-            yield block.rest()
-
-    return work
+            for pair in batch.column(0).to_pylist():
+                wanted = first[pair], second[pair]
+                held = {k: held[k] if k in held else _Block(names[k], index) for k in wanted}
+                yield _links(*[held[k] for k in wanted], index, cosine)
+
+    return blocks.sparkSession.range(0, pairs, 1, min(pairs, MOST_TASKS)).mapInArrow(work, "id long, links long, other long")
 
 
 def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -201,49 +173,46 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, id: str = "vec
     with nothing. Vectors are compared with all others of their length, each
     length by an index of its own. Equal vectors are compared once and all count
     as links of each other. A row without an id has a null component and is
-    kept. ``component_id`` is the smallest id reachable.
+    kept. ``component_id`` is the smallest id reachable. ``table`` is read
+    several times.
     """
     kind = "float" if "float" in dict(table.dtypes)[vector] else "double"
-    rows = written(table.select(F.col(id).cast("long").alias("id"), F.col(vector).cast(f"array<{kind}>").alias("vector")), "vectors")
+    # Adding zero turns -0.0 into 0.0, so that equal vectors also have equal texts.
+    numbers = F.transform(F.col(vector).cast(f"array<{kind}>"), lambda v: v + F.lit(0).cast(kind))
+    rows = table.select(F.col(id).cast("long").alias("id"), numbers.alias("vector"))
     finite = lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)
-    sound = rows.where(F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda v: v != 0))
+    sound = F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda v: v != 0)
     # A table holds few lengths: one for each model that made its vectors.
-    lengths = sound.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()
-    known = [_classes(sound.where(F.size("vector") == length["n"]), length["n"], cosine) for length in lengths]
-    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    lengths = (rows.where(sound).groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("vector")).alias("different"))
+               .where("rows > 1").orderBy("n").collect())
+    known = [_classes(rows.where(sound & (F.size("vector") == length["n"])), length["different"], cosine) for length in lengths]
     if known:
-        found = reduce(DataFrame.unionByName, known)
-        alone = found.unionByName(alone.join(found.select("id").distinct(), "id", "left_anti"))
-    return alone.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
-
-
-def _classes(sound: DataFrame, length: int, cosine: float) -> DataFrame:
-    """``(id, n_links, component_id)`` of sound vectors of one length."""
-    distinct = written(sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
-    n = distinct.count()
-    share = min(1.0, SAMPLE / n)
-    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("id").select("vector").toPandas()
-    sample = np.stack(sample["vector"]) if len(sample) else np.stack(distinct.limit(100).toPandas()["vector"])
-    if length == 1:
-        sample, distinct = np.repeat(sample, 2, axis=1), distinct.withColumn("vector", F.array_repeat(F.col("vector")[0], 2))
-    index = MultiIndex.fit(sample, n, cosine)
-
-    routed = written(_routed(distinct, index), "routed")
-    cells = routed.where("not query").groupBy("cell").agg(F.count("*").alias("stored"))
-    parts = F.ceil(F.col("stored") / BLOCK)
-    turns = F.ceil(F.col("stored") / (10 * BLOCK))
-    salt = F.xxhash64("id")
-    part = F.when(F.col("query"), F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: p * turns + F.pmod(salt, turns))).otherwise(
-        F.transform(F.sequence(F.lit(0).cast("long"), turns - 1), lambda t: F.pmod(salt, parts) * turns + t))
-    placed = routed.join(cells, "cell").select("cell", F.explode(part).alias("part"), "query", "home", "id", "copies", "vector")
-    found = written(spread(placed, "cell", "part").sortWithinPartitions("cell", "part", "query")
-                    .mapInArrow(_cell_links(index, cosine), "id long, links long, other long"), "found")
+        keyed = rows.select("id", F.when(sound, _content("vector")).alias("content"))
+        out = keyed.join(reduce(DataFrame.unionByName, known), "content", "left").select(
+            "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    else:
+        out = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    return out.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
+
+
+def _content(vector: str) -> Column:
+    """Short key of a vector's numbers, which moves through joins in its place."""
+    return F.unhex(F.sha2(F.col(vector).cast("string").cast("binary"), 256))
+
+
+def _classes(sound: DataFrame, different: int, cosine: float) -> DataFrame:
+    """``(content, n_links, component_id)`` of the ``different`` sound vectors, about so many, of one length."""
+    share = min(1.0, SAMPLE / different)
+    sample = sound.select("vector").where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+    sample = sample.orderBy("vector").toPandas()["vector"]
+    index = MultiIndex.fit(np.array([[*v] * (2 if len(v) == 1 else 1) for v in sample]), different, cosine)
+
+    distinct = sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("content", _content("vector"))
+    size = min(LARGEST_BLOCK, max(SMALLEST_BLOCK, different / FEWEST_BLOCKS))
+    blocks = written(_with_cell(distinct, index).repartitionByRange(math.ceil(different / size), "cell", F.xxhash64("id")), "blocks")
+    found = written(_block_links(blocks, index, cosine), "found")
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    component = connected_components(found.where("id <> other"), "id", "other").withColumnRenamed("id", "first")
-    classes = (distinct.select(F.col("vector"), F.col("id").alias("first"), "copies").join(links.withColumnRenamed("id", "first"), "first", "left")
-               .join(component, "first", "left")
-               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")))
-    if length == 1:
-        classes = classes.withColumn("vector", F.slice("vector", 1, 1))
-    return sound.select("id", "vector").join(classes, "vector").select("id", "n_links", "component_id")
+    component = connected_components(found.where("id <> other"), "id", "other")
+    return blocks.select("id", "copies", "content").join(links, "id", "left").join(component, "id", "left").select(
+        "content", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from demandlake.llm import embedding_dedup, mixing, pii, token_store, url_filter, warc, word_ids
+from demandlake.llm import embedding_dedup, mixing, pii, scratch, token_store, url_filter, warc, word_ids
 from demandlake.llm.scratch import new_folder, written, written_order
 
 
@@ -44,6 +44,15 @@ def test_vectors_are_compared_at_every_length(spark):
     assert {i: got[i] for i in got if got[i][0]} == linked and len(got) == 48
 
 
+def test_vectors_are_stored_once_however_many_cells_they_search(spark, tmp_path, monkeypatch):
+    """Random vectors search most cells, yet the tables in between take little more room than the vectors."""
+    monkeypatch.setattr(scratch, "checkpoint_dir", lambda _: str(tmp_path))
+    x = np.random.default_rng(3).standard_normal((4_000, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert embedding_dedup.near_duplicate_vectors(rows).where("kept").count() == 4_000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 2 * x.nbytes
+
+
 TEXTS = [(3, "Hello, World! It's <|endoftext|> fine."), (1, None), (2, ""), (7, "ÉLAN é́ naïve x 12.5% a—b \x1c c don't"), (7, "again"), (None, "no key"), (9, "word " * 20_000)]
 
 
