@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from demandlake.operators import crossed
 from demandlake.operators.crossed import crossed_least_squares, crossed_sums
 from demandlake.plans.crossed import reconcile_crossed
 from table_checks import duck_rows
@@ -24,7 +25,8 @@ def dense(leaves):
     return dict(zip(rows, s @ np.linalg.lstsq(s, np.array(base), rcond=None)[0]))
 
 
-def test_equals_a_dense_solve_per_problem(spark):
+@pytest.mark.parametrize("leaves_in_a_task", [0, 10, 1_000])
+def test_equals_a_dense_solve_per_problem(spark, leaves_in_a_task):
     rng = random.Random(5)
     problems = {}
     for g in ("g1", "g2"):
@@ -34,13 +36,20 @@ def test_equals_a_dense_solve_per_problem(spark):
     problems["one"] = {("x", "x1", "u", "1", None): (4.0, 16.0)}
     rows = [(g, *k, *v) for g, leaves in problems.items() for k, v in leaves.items()]
     leaves = spark.createDataFrame(rows, "g string, a1 string, a2 string, b1 string, b2 string, b3 string, own double, node double")
-    got = crossed_sums(crossed_least_squares(leaves, FIRST, SECOND, ["g"], "own", "node"), FIRST, SECOND, ["g"], "x").collect()
+    got = crossed_sums(crossed_least_squares(leaves, FIRST, SECOND, ["g"], "own", "node", leaves_in_a_task=leaves_in_a_task), FIRST, SECOND, ["g"], "x").collect()
     want = {(g, *k): v for g, leaves in problems.items() for k, v in dense(leaves).items()}
     found = {(r.g, r.first_depth, r.second_depth, (r.a1, r.a2)[:r.first_depth], (r.b1, r.b2, r.b3)[:r.second_depth]): r.x for r in got}
     assert found.keys() == want.keys() and len(got) == len(want)
     assert all(found[k] == pytest.approx(v, abs=1e-7) for k, v in want.items())
 
 
+def test_steps_of_a_problem_that_fits_a_task_need_no_jobs(spark, monkeypatch):
+    monkeypatch.setattr(crossed, "_solved_across_tasks", None)
+    rows = [("g", "x", str(i % 7), str(i % 3), str(i % 5), str(i), float(i), float(i * i % 11)) for i in range(50)]
+    leaves = spark.createDataFrame(rows, "g string, a1 string, a2 string, b1 string, b2 string, b3 string, own double, node double")
+    assert crossed_least_squares(leaves, FIRST, SECOND, ["g"], "own", "node").count() == 50
+
+
 def test_stored_forecasts_add_up_and_cover_all_nodes(spark, sf0001):
     got = reconcile_crossed(spark, sf0001).toPandas()
     by = got.groupby(["pdepth", "cdepth", "versmon", "calmonth"])["q"].sum().unstack(["pdepth", "cdepth"])
