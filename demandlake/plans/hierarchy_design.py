@@ -18,6 +18,7 @@ on the same series over the last months of the panel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,15 +57,13 @@ def leaf_panel(spark: SparkSession, data_dir: str) -> DataFrame:
                     "idx", F.col("q").alias("y")))
 
 
-def design_forecasts(leaves: DataFrame, levels: Sequence[str], groups: Sequence[str], cut_idx: int,
-                     horizon: int, methods: Sequence[str] = METHODS) -> DataFrame:
-    """Reconciled forecasts of one design at material-customer grain: ``groups, grain, method, step, fct``.
+def base_forecasts(train: DataFrame, levels: Sequence[str], groups: Sequence[str], horizon: int) -> DataFrame:
+    """Exponential smoothing forecast ``y`` and leaf count ``w`` of every node and step, stored for several uses.
 
     ``groups`` index independent trees (a design, a group subset and a group
-    value); all of them are fitted, reconciled and split in the same passes.
+    value); all of them are fitted in the same passes.
     """
     levels, groups = list(levels), list(groups)
-    train = leaves.where(F.col("idx") < cut_idx)
     nodes = rec.node_rollup(train, levels, [*groups, "idx"], {"y": F.sum("y"), "leaves": F.count(F.lit(1))})
     key = [*groups, "depth", *levels]
     # The per-node fit takes text keys; the depth goes through as text and comes back as a number.
@@ -72,8 +71,21 @@ def design_forecasts(leaves: DataFrame, levels: Sequence[str], groups: Sequence[
     base = base.withColumn("depth", F.col("depth").cast("int"))
     counts = nodes.groupBy(*key).agg(F.max("leaves").cast("double").alias("w"))
     nid = [F.col(f"b.{c}").eqNullSafe(F.col(f"c.{c}")) for c in key]
-    node_fc = rec.cut(base.alias("b").join(counts.alias("c"), nid)
-                      .select(*[F.col(f"b.{c}") for c in key], "b.step", F.col("b.mean").alias("y"), "c.w"))
+    return rec.cut(base.alias("b").join(counts.alias("c"), nid)
+                   .select(*[F.col(f"b.{c}") for c in key], "b.step", F.col("b.mean").alias("y"), "c.w"))
+
+
+def design_forecasts(leaves: DataFrame, levels: Sequence[str], groups: Sequence[str], cut_idx: int,
+                     horizon: int, methods: Sequence[str] = METHODS) -> DataFrame:
+    """Forecasts of one design from the months before ``cut_idx``: ``groups, grain, method, step, fct``."""
+    train = leaves.where(F.col("idx") < cut_idx)
+    return split_forecasts(train, base_forecasts(train, levels, groups, horizon), levels, groups, methods)
+
+
+def split_forecasts(train: DataFrame, node_fc: DataFrame, levels: Sequence[str], groups: Sequence[str],
+                    methods: Sequence[str] = METHODS) -> DataFrame:
+    """Base forecasts reconciled and split to material-customer grain: ``groups, grain, method, step, fct``."""
+    levels, groups = list(levels), list(groups)
     group = [*groups, "step"]
     runs = {
         "bottom_up": lambda: rec.bottom_up(node_fc.where(F.col("depth") == len(levels)), levels, group, "y"),
@@ -120,21 +132,33 @@ def stacked_designs(leaves: DataFrame, designs: dict[str, list[str]], subsets: S
     return stacks
 
 
-def _runs(spark: SparkSession, data_dir: str, test_periods: int, group_options: Sequence[str],
-          max_group_cols: int, designs: dict[str, list[str]] | None = None):
-    """Holdout forecasts of every design and group subset: ``design, group_cols, grain, method, step, fct``."""
+#: By tree depth: the training rows of the stacked designs and their base forecasts.
+Fits = dict[int, tuple[DataFrame, DataFrame]]
+
+
+def _fits(spark: SparkSession, data_dir: str, test_periods: int, group_options: Sequence[str],
+          max_group_cols: int) -> tuple[Fits, DataFrame, int]:
+    """Base forecasts of every design and group subset, the leaf panel and the first holdout month."""
     leaves = rec.cut(leaf_panel(spark, data_dir))
     last = leaves.agg(F.max("idx")).first()[0]
     cut_idx = last - test_periods + 1
     subsets = [list(c) for k in range(min(max_group_cols, len(group_options)) + 1)
                for c in combinations(group_options, k)]
-    out = None
-    for k, stacked in stacked_designs(leaves, designs or DESIGNS, subsets).items():
-        fc = design_forecasts(stacked, [f"l{i + 1}" for i in range(k)], DESIGN_KEYS, cut_idx, test_periods)
-        out = fc if out is None else out.unionByName(fc)
+    fits = {}
+    for k, stacked in stacked_designs(leaves.where(F.col("idx") < cut_idx), DESIGNS, subsets).items():
+        fits[k] = stacked, base_forecasts(stacked, _levels(k), DESIGN_KEYS, test_periods)
+    return fits, leaves, cut_idx
+
+
+def _levels(depth: int) -> list[str]:
+    return [f"l{i + 1}" for i in range(depth)]
+
+
+def _holdout_forecasts(fits: Fits, methods: Sequence[str] = METHODS) -> DataFrame:
+    """``design, group_cols, grain, method, step, fct`` of every fitted design and group subset."""
+    out = reduce(DataFrame.unionByName, [split_forecasts(train, base, _levels(k), DESIGN_KEYS, methods) for k, (train, base) in fits.items()])
     # Forecasts of a design built within groups are summed back to the common grain.
-    fc = out.groupBy("design", "group_cols", *GRAIN, "method", "step").agg(F.sum("fct").alias("fct"))
-    return fc, leaves, cut_idx
+    return out.groupBy("design", "group_cols", *GRAIN, "method", "step").agg(F.sum("fct").alias("fct"))
 
 
 def compare_hierarchies(spark: SparkSession, data_dir: str, test_periods: int = 6,
@@ -144,7 +168,11 @@ def compare_hierarchies(spark: SparkSession, data_dir: str, test_periods: int =
     Each actual of the holdout at material-customer grain is paired with the
     forecast every design and method made for it.
     """
-    fc, leaves, cut_idx = _runs(spark, data_dir, test_periods, group_options, max_group_cols)
+    return _scores(*_fits(spark, data_dir, test_periods, group_options, max_group_cols))
+
+
+def _scores(fits: Fits, leaves: DataFrame, cut_idx: int) -> DataFrame:
+    fc = _holdout_forecasts(fits)
     actual = (leaves.where(F.col("idx") >= cut_idx).groupBy(*GRAIN, "idx").agg(F.sum("y").alias("act"))
               .withColumn("step", (F.col("idx") - cut_idx + 1).cast("int")))
     on = [F.col(f"a.{c}").eqNullSafe(F.col(f"f.{c}")) for c in GRAIN] + [F.col("a.step") == F.col("f.step")]
@@ -158,16 +186,21 @@ def compare_hierarchies(spark: SparkSession, data_dir: str, test_periods: int =
 
 def select_hierarchy(spark: SparkSession, data_dir: str, test_periods: int = 6,
                      group_options: Sequence[str] = ("salesorg",)) -> DataFrame:
-    """Leaf forecasts (material, customer group) of the design and method with the lowest mean RMSE."""
-    scores = rec.cut(compare_hierarchies(spark, data_dir, test_periods, group_options))
+    """Leaf forecasts (material, customer group) of the design and method with the lowest mean RMSE.
+
+    They come from the base forecasts that were scored; no series is fitted twice.
+    """
+    fits, leaves, cut_idx = _fits(spark, data_dir, test_periods, group_options, 3)
+    scores = rec.cut(_scores(fits, leaves, cut_idx))
     ranked = scores.groupBy("design", "method").agg(F.avg("rmse").alias("rmse"), F.avg("mae").alias("mae"),
                                                      F.avg("mape").alias("mape"))
     # Designs times methods: a dozen rows.
     best = ranked.orderBy("rmse", "design", "method").first()
     if best is None:
         raise ValueError("no design was scored")
-    fc, _, cut_idx = _runs(spark, data_dir, test_periods, (), 0, {best["design"]: DESIGNS[best["design"]]})
-    chosen = fc.where(F.col("method") == best["method"])
+    depth, whole = len(DESIGNS[best["design"]]), (F.col("design") == best["design"]) & (F.col("group_cols") == "none")
+    train, base = fits[depth]
+    chosen = _holdout_forecasts({depth: (train.where(whole), base.where(whole))}, [best["method"]])
     return chosen.select(F.lit(best["design"]).alias("design"), "method", *GRAIN, "step",
                          index_to_yyyymm(F.lit(cut_idx - 1) + F.col("step")).alias("calmonth"),
                          F.col("fct").alias("mean"), F.lit(best["rmse"]).alias("design_rmse"))
