@@ -5,11 +5,12 @@ restatements ``sales_day_YYYYMM_rN.csv``, here already typed as Parquet). A
 file stream picks them up; every micro-batch is merged into a table
 partitioned by ``calmonth``:
 
-* only the months the batch touches are read back, unioned with the batch,
-  cleared of exact repeats and reduced to the highest restatement level per
-  month (see :mod:`demandlake.sources.sales`);
-* the merged months are written as new folders beside the old ones, and one small
-  version file then names the current folder of every month. It appears in a
+* rows of a month that a later restatement has already replaced are left out; a
+  new restatement replaces the month's rows (see :mod:`demandlake.sources.sales`);
+  other rows are added to the month, unless they repeat rows of the same file
+  that it already holds. So a few late rows never rewrite a month;
+* the new rows are written as new folders beside the old ones, and one small
+  version file then names the current folders of every month. It appears in a
   single rename, so a reader, or a run stopped between any two steps, sees a
   month either before or after a batch and never in between.
 
@@ -31,7 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.calendar import yyyymm
 from ..functions.keys import customer_id, material_id
-from ..sources.sales import current_sales_rows
+from ..sources.sales import current_sales_rows, restatement_level
 from ..sources.schemas import SCHEMAS
 
 RAW_SCHEMA = SCHEMAS["daily_sales"]
@@ -56,15 +57,19 @@ def _versions(spark: SparkSession, table_path: str) -> list[str]:
     return [n for n in _names(spark, f"{table_path}/versions") if n.endswith(".json")]
 
 
-def current_months(spark: SparkSession, table_path: str) -> dict[str, str]:
-    """The current data folder of each month, by the latest version; empty before the first."""
+#: By month: the restatement level of its rows and the folders that hold them.
+Months = dict[str, dict]
+
+
+def current_months(spark: SparkSession, table_path: str) -> Months:
+    """``level`` and data ``folders`` of each month, by the latest version; empty before the first."""
     versions = _versions(spark, table_path)
     if not versions:
         return {}
     return json.loads(spark.read.text(f"{table_path}/versions/{versions[-1]}", wholetext=True).first()[0])
 
 
-def publish(spark: SparkSession, table_path: str, months: dict[str, str]) -> None:
+def publish(spark: SparkSession, table_path: str, months: Months) -> None:
     """Make ``months`` the current version: written under a hidden name, then renamed."""
     versions = _versions(spark, table_path)
     number = int(versions[-1].partition(".")[0]) + 1 if versions else 1
@@ -78,18 +83,18 @@ def publish(spark: SparkSession, table_path: str, months: dict[str, str]) -> Non
 
 def superseded(spark: SparkSession, table_path: str) -> list[str]:
     """Month folders that the current version doesn't use: replaced ones and leftovers of stopped runs."""
-    used = set(current_months(spark, table_path).values())
+    used = {f for month in current_months(spark, table_path).values() for f in month["folders"]}
     found = [f"{load}/{month}" for load in _names(spark, f"{table_path}/data")
              for month in _names(spark, f"{table_path}/data/{load}") if month.startswith("calmonth=")]
     return [f for f in found if f not in used]
 
 
-def _stored(spark: SparkSession, table_path: str, folders: dict[str, str]) -> DataFrame:
+def _stored(spark: SparkSession, table_path: str, months: Months) -> DataFrame:
     """Rows of the given months; only their folders are listed and read."""
-    if not folders:
+    if not months:
         return spark.createDataFrame([], TABLE_SCHEMA)
     # Months come from the days, since each folder is read as a root of its own.
-    paths = [f"{table_path}/data/{f}" for _, f in sorted(folders.items())]
+    paths = [f"{table_path}/data/{f}" for _, month in sorted(months.items()) for f in month["folders"]]
     return spark.read.schema(RAW_SCHEMA).parquet(*paths).withColumn("calmonth", yyyymm("calday"))
 
 
@@ -97,19 +102,27 @@ def merge_batch(batch: DataFrame, table_path: str) -> None:
     """Merge one batch of raw rows into the month-partitioned table; rows without a day belong to no month and are left out."""
     spark = batch.sparkSession
     batch = batch.select(*RAW_COLUMNS).withColumn("calmonth", yyyymm("calday"))
-    # The months a batch touches: bounded by the calendar, not by the data.
-    months = {r[0] for r in batch.select("calmonth").distinct().collect()}
-    if not months:
+    # A few rows for each delivered file, which holds one month and late rows of some others.
+    parts = batch.select("calmonth", "src_file", restatement_level().alias("level")).where("calmonth is not null and level is not null").distinct().collect()
+    current, levels = current_months(spark, table_path), {}
+    for part in parts:
+        levels[part.calmonth] = max(levels.get(part.calmonth, 0), part.level)
+    levels = {m: level for m, level in levels.items() if m not in current or level >= current[m]["level"]}
+    if not levels:
         return
-    current = current_months(spark, table_path)
-    touched = {m: f for m, f in current.items() if m in months}
-    rows = _stored(spark, table_path, touched).unionByName(batch)
-    merged = current_sales_rows(rows.drop("calmonth")).withColumn("calmonth", yyyymm("calday"))
+    rows = current_sales_rows(batch.where(F.col("calmonth").isin(*levels)).drop("calmonth"))
+    added_to = {m: current[m] for m, level in levels.items() if m in current and level == current[m]["level"]}
+    known = _stored(spark, table_path, added_to).where(F.col("src_file").isin(*{p.src_file for p in parts})).select(*RAW_COLUMNS)
+    if known.limit(1).count():
+        rows = rows.subtract(known)
     load = uuid.uuid4().hex
     # Rebalanced, not repartitioned, so a large month is written by several tasks.
-    merged.hint("rebalance", "calmonth").write.partitionBy("calmonth").parquet(f"{table_path}/data/{load}")
-    new = {n.partition("=")[2]: f"{load}/{n}" for n in _names(spark, f"{table_path}/data/{load}") if n.startswith("calmonth=")}
-    publish(spark, table_path, {m: f for m, f in current.items() if m not in touched} | new)
+    (rows.withColumn("calmonth", yyyymm("calday")).hint("rebalance", "calmonth")
+     .write.partitionBy("calmonth").parquet(f"{table_path}/data/{load}"))
+    written = [n.partition("=")[2] for n in _names(spark, f"{table_path}/data/{load}") if n.startswith("calmonth=")]
+    new = {m: {"level": levels[m], "folders": [*(added_to[m]["folders"] if m in added_to else []), f"{load}/calmonth={m}"]} for m in written}
+    if new:
+        publish(spark, table_path, current | new)
 
 
 def run_stream(spark: SparkSession, landing_dir: str, table_path: str, progress_dir: str,

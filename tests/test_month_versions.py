@@ -54,3 +54,18 @@ def test_a_stop_between_two_steps_leaves_the_old_month(spark, tmp_path, monkeypa
     di.merge_batch(restated, table)
     di.merge_batch(restated, table)
     assert _rows(spark, table) == [("A", "202401", 5.0)]
+
+
+def test_late_rows_are_added_without_rewriting_their_month(spark, tmp_path):
+    table = str(tmp_path / "table")
+    di.merge_batch(_batch(spark, [("A", JAN, 1.0, "sales_day_202401.csv"), ("B", JAN, 2.0, "sales_day_202401.csv")]), table)
+    january = di.current_months(spark, table)["202401"]["folders"]
+    late = _batch(spark, [("A", JAN, 1.0, "sales_day_202402.csv"), ("A", FEB, 3.0, "sales_day_202402.csv")])
+    for _ in range(2):
+        di.merge_batch(late, table)
+        assert _rows(spark, table) == [("A", "202401", 1.0), ("A", "202401", 1.0), ("A", "202402", 3.0), ("B", "202401", 2.0)]
+        assert di.current_months(spark, table)["202401"]["folders"][:-1] == january
+    di.merge_batch(_batch(spark, [("C", JAN, 7.0, "sales_day_202401_r2.csv")]), table)
+    di.merge_batch(_batch(spark, [("D", JAN, 8.0, "sales_day_202401_r1.csv"), ("D", FEB, 8.0, "sales_day_202402.csv")]), table)
+    assert _rows(spark, table) == [("A", "202402", 3.0), ("C", "202401", 7.0), ("D", "202402", 8.0)]
+    assert di.superseded(spark, table) and di.current_months(spark, table)["202401"]["level"] == 2
