@@ -31,17 +31,19 @@ def restatement_level(src_file: str | Column = "src_file") -> Column:
 def current_sales_rows(daily: DataFrame) -> DataFrame:
     """Keep the current rows of the raw daily feed (all raw columns kept).
 
-    Exact repeats are dropped with one hash aggregate over all columns (map-side
-    partial dedupe, evenly spread since ``calday`` and the quantities are part
-    of the key). The highest restatement level per calendar month comes from a
-    tiny aggregate (one row per month) that is broadcast back.
+    The highest restatement level per calendar month comes from a tiny aggregate
+    (one row per month) that is broadcast back; replaced rows go before
+    anything is shuffled. Exact repeats are then dropped within shuffle
+    partitions. Hardly any row repeats, so looking for repeats before the shuffle
+    would only hold all rows of a file split in memory.
     """
-    rows = daily.dropDuplicates().withColumn("_rlevel", restatement_level())
-    rows = rows.withColumn("_cm", yyyymm("calday"))
-    levels = (daily.select(yyyymm("calday").alias("_cm"), restatement_level().alias("_rlevel"))
-              .groupBy("_cm").agg(F.max("_rlevel").alias("_rlevel")))
+    placed = daily.withColumns({"_cm": yyyymm("calday"), "_rlevel": restatement_level()})
+    levels = placed.groupBy("_cm").agg(F.max("_rlevel").alias("_rlevel"))
     # One row per calendar month: bounded by the calendar, safe to broadcast.
-    return rows.join(F.broadcast(levels), ["_cm", "_rlevel"], "left_semi").drop("_cm", "_rlevel")
+    current = placed.join(F.broadcast(levels), ["_cm", "_rlevel"], "left_semi").select(*daily.columns)
+    # Spark groups by normalised floating-point numbers, so only a deal by other columns spares it a second shuffle.
+    exact = [c for c, kind in daily.dtypes if kind not in ("double", "float")]
+    return current.repartition(*exact).dropDuplicates()
 
 
 def sales_value(so: str = "sls_qt_so", foc: str = "sls_qt_foc") -> Column:

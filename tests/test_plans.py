@@ -2,7 +2,7 @@
 
 import pytest
 
-from demandlake.plans import accuracy, aggregates, classification, panels, queries
+from demandlake.plans import accuracy, aggregates, classification, ingestion, panels, queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -111,3 +111,14 @@ def test_grouped_fits_read_an_explicit_count_bucket_exchange(spark, sf0001):
     fit = plan[plan.index("FlatMapGroupsInPandas"):]
     first_exchange = fit[fit.index("Exchange"):].split("\n")[0]
     assert "_bucket" in first_exchange, first_exchange
+
+
+REPEATS_DROPPED = [queries.source_reconciliation]
+
+
+@pytest.mark.parametrize("job", REPEATS_DROPPED)
+def test_repeats_of_daily_rows_are_dropped_after_the_shuffle(spark, sf001, job):
+    """Before it, a hash table would hold every row of a file split; then the shuffle is by all columns."""
+    plan = _plan(job(spark, sf001))
+    deals = [line for line in plan.splitlines() if "hashpartitioning" in line and "load_id" in line]
+    assert deals and not any("msqtbuo" in line for line in deals)
