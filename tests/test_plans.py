@@ -113,7 +113,7 @@ def test_grouped_fits_read_an_explicit_count_bucket_exchange(spark, sf0001):
     assert "_bucket" in first_exchange, first_exchange
 
 
-REPEATS_DROPPED = [queries.source_reconciliation, ingestion.ingest_daily_sales]
+REPEATS_DROPPED = [queries.source_reconciliation, ingestion.ingest_daily_sales, panels.to_panel]
 
 
 @pytest.mark.parametrize("job", REPEATS_DROPPED)
