@@ -12,7 +12,7 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import next_yyyymm, yyyymm
@@ -34,8 +34,8 @@ def current_sales_rows(daily: DataFrame) -> DataFrame:
     The highest restatement level per calendar month comes from a tiny aggregate
     (one row per month) that is broadcast back; replaced rows go before
     anything is shuffled. Exact repeats are then dropped within shuffle
-    partitions. Hardly any row repeats, so looking for repeats before the shuffle
-    would only hold all rows of a file split in memory.
+    partitions, by a sort: hardly any row repeats, so ``dropDuplicates`` would
+    hold all rows of a partition in two hash tables, a sort holds them once.
     """
     placed = daily.withColumns({"_cm": yyyymm("calday"), "_rlevel": restatement_level()})
     levels = placed.groupBy("_cm").agg(F.max("_rlevel").alias("_rlevel"))
@@ -43,7 +43,12 @@ def current_sales_rows(daily: DataFrame) -> DataFrame:
     current = placed.join(F.broadcast(levels), ["_cm", "_rlevel"], "left_semi").select(*daily.columns)
     # Spark groups by normalised floating-point numbers, so only a deal by other columns spares it a second shuffle.
     exact = [c for c, kind in daily.dtypes if kind not in ("double", "float")]
-    return current.repartition(*exact).dropDuplicates()
+    # Rows that differ only in the sign of a zero are repeats; adding 0.0 makes -0.0 a plain zero.
+    plain = {c: (F.col(c) + F.lit(0.0)).cast(kind) for c, kind in daily.dtypes if c not in exact}
+    # The hash comes first so that the sort compares numbers; the columns decide what is a repeat.
+    same = Window.partitionBy(F.xxhash64(*exact), *daily.columns).orderBy(exact[0])
+    dealt = current.withColumns(plain).repartition(*exact)
+    return dealt.withColumn("_nth", F.row_number().over(same)).where("_nth = 1").drop("_nth")
 
 
 def sales_value(so: str = "sls_qt_so", foc: str = "sls_qt_foc") -> Column:

@@ -94,6 +94,15 @@ def test_current_rows_restatement_and_repeats(spark):
     assert sorted((r.calday.month, r.sls_qt_so) for r in got) == [(7, 2.0), (7, 6.0), (8, 7.0)]
 
 
+def test_rows_that_differ_in_the_sign_of_a_zero_are_repeats(spark):
+    # Made-up feed.
+    schema = "material string, calday date, sls_qt_so double, src_file string"
+    rows = [(m, dt.date(2023, 7, 3), q, "sales_day_202307.csv") for m, q in
+            [("1", -0.0), ("1", 0.0), ("2", -0.0), ("3", None), ("3", None), ("3", 1.0)]]
+    got = current_sales_rows(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.material, str(r.sls_qt_so)) for r in got) == [("1", "0.0"), ("2", "0.0"), ("3", "1.0"), ("3", "None")]
+
+
 def test_classify_demand_matches_reference_sql(spark, sf001):
     assert_same_rows(classify_demand(spark, sf001), DEMAND_CLASSES_SQL, sf001)
 

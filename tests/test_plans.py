@@ -122,3 +122,11 @@ def test_repeats_of_daily_rows_are_dropped_after_the_shuffle(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     deals = [line for line in plan.splitlines() if "hashpartitioning" in line and "load_id" in line]
     assert deals and not any("msqtbuo" in line for line in deals)
+
+
+@pytest.mark.parametrize("job", [ingestion.ingest_daily_sales, panels.to_panel, classification.class_crosstab,
+                                 classification.pattern_by_length, classification.pattern_length_grid,
+                                 classification.pattern_summary])
+def test_no_hash_table_holds_all_daily_rows_of_a_partition(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert not any("Aggregate(keys=" in line and "load_id" in line for line in plan.splitlines())
