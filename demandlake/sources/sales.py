@@ -12,6 +12,8 @@ once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from ..functions.keys import customer_id, material_id
 from ..functions.quantities import parse_signed_text
 from .schemas import INVOICE_QUANTITIES, SALES_QUANTITIES
 
+#: Daily rows that one task sorts to find repeats, about 150 MB.
+ROWS_IN_TASK = 500_000
+
 
 def restatement_level(src_file: str | Column = "src_file") -> Column:
     """``N`` of a ``..._rN.csv`` file name, 0 for a regular file."""
@@ -35,7 +40,9 @@ def current_sales_rows(daily: DataFrame) -> DataFrame:
     (one row per month) that is broadcast back; replaced rows go before
     anything is shuffled. Exact repeats are then dropped within shuffle
     partitions, by a sort: hardly any row repeats, so ``dropDuplicates`` would
-    hold all rows of a partition in two hash tables, a sort holds them once.
+    hold all rows of a partition in two hash tables, a sort holds them once. The
+    number of partitions follows the number of rows, so a task's memory, here and
+    in the sums that callers take over its rows, doesn't grow with the feed.
     """
     placed = daily.withColumns({"_cm": yyyymm("calday"), "_rlevel": restatement_level()})
     levels = placed.groupBy("_cm").agg(F.max("_rlevel").alias("_rlevel"))
@@ -47,7 +54,8 @@ def current_sales_rows(daily: DataFrame) -> DataFrame:
     plain = {c: (F.col(c) + F.lit(0.0)).cast(kind) for c, kind in daily.dtypes if c not in exact}
     # The hash comes first so that the sort compares numbers; the columns decide what is a repeat.
     same = Window.partitionBy(F.xxhash64(*exact), *daily.columns).orderBy(exact[0])
-    dealt = current.withColumns(plain).repartition(*exact)
+    tasks = max(daily.sparkSession.sparkContext.defaultParallelism, math.ceil(daily.count() / ROWS_IN_TASK))
+    dealt = current.withColumns(plain).repartition(tasks, *exact)
     return dealt.withColumn("_nth", F.row_number().over(same)).where("_nth = 1").drop("_nth")
 
 

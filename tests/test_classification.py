@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from demandlake.operators.classify import abc_by_key, class_table
 from demandlake.plans.classification import classify_demand
 from demandlake.plans.oracle_sql import DEMAND_CLASSES_SQL
+from demandlake.sources import sales
 from demandlake.sources.sales import current_sales_rows
 
 from table_checks import assert_same_rows
@@ -103,6 +104,15 @@ def test_rows_that_differ_in_the_sign_of_a_zero_are_repeats(spark):
     assert sorted((r.material, str(r.sls_qt_so)) for r in got) == [("1", "0.0"), ("2", "0.0"), ("3", "1.0"), ("3", "None")]
 
 
+def test_rows_of_one_task_do_not_grow_with_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_IN_TASK", 100)
+    # Made-up feed.
+    rows = [(str(i), dt.date(2023, 7, 1 + i % 28), 1.0, "sales_day_202307.csv") for i in range(4000)]
+    daily = spark.createDataFrame(rows, "material string, calday date, sls_qt_so double, src_file string")
+    got = [r["count"] for r in current_sales_rows(daily).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(got) == 4000 and max(got) < 200
+
+
 def test_classify_demand_matches_reference_sql(spark, sf001):
     assert_same_rows(classify_demand(spark, sf001), DEMAND_CLASSES_SQL, sf001)
 
